@@ -64,9 +64,13 @@ class Books:
     def accounts(self) -> DataFrame:
         return self.table("erp_accounts")
 
+    @property
+    def exports(self) -> DataFrame:
+        return self.table("erp_exports")
+
     @property
     def workbook_location(self) -> str:
-        """The `workbooks` table if there is one, or else the folder, which then holds xlsx files."""
+        """The `workbooks` table if there is one, or else the folder, for its xlsx files."""
         table = table_path(self.data_dir, "workbooks")
         return table if SharedPath(self.spark, table).exists() else self.data_dir
 

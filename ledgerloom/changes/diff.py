@@ -1,6 +1,7 @@
 """What a batch of changes does to the reported actuals, line by line."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ledgerloom.changes.feed import live_lines
 from ledgerloom.ledger.actuals import classify_actuals
@@ -17,18 +18,18 @@ def diff_actuals(journal: DataFrame, states: DataFrame, mapping: DataFrame) -> D
     """
 
     def side(lines: DataFrame, name: str) -> DataFrame:
-        actuals = classify_actuals(lines, mapping)
-        return actuals.selectExpr("id", f"struct({', '.join(_COMPARED)}) AS {name}")
+        return classify_actuals(lines, mapping).select(F.struct("id", *_COMPARED).alias(name))
 
+    side_by_side = [f"{age}.{name} AS {age}_{name}" for name in _COMPARED for age in ("old", "new")]
     old = side(journal.join(join_side(states.select("id")), "id", "semi"), "old").distinct()
     return (
-        old.join(side(live_lines(states), "new"), "id", "full")
+        old.join(side(live_lines(states), "new"), F.expr("old.id = new.id"), "full")
         .where("old IS DISTINCT FROM new")
         .selectExpr(
-            "id",
+            "coalesce(old.id, new.id) AS id",
             """CASE WHEN old IS NULL THEN 'added'
                     WHEN new IS NULL THEN 'removed' ELSE 'changed' END AS change_kind""",
-            *[f"{name}.{value} AS {name}_{value}" for value in _COMPARED for name in ("old", "new")],
+            *side_by_side,
             f"CAST(nvl(new.balance, 0) - nvl(old.balance, 0) AS {TOTAL}) AS delta",
         )
     )

@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.codes import PREFIX_DEPTHS, code_stem, is_unusable, prefix_number
@@ -46,7 +46,8 @@ def dropped_plan_lines(sheets: Mapping[str, DataFrame], mapping: DataFrame) -> D
         ).withColumn("version", F.lit(version))
         for version, sheet in sheets.items()
     ]
-    mapped = join_side(mapping.selectExpr("account_number", "isnotnull(statement) AS has_statement"))
+    has_statement = F.isnotnull("statement").alias("has_statement")
+    mapped = join_side(mapping.select("account_number", has_statement))
     reason = """CASE WHEN account_number IS NULL THEN 'no_number'
                      WHEN has_statement IS NULL THEN 'no_match' ELSE 'no_statement' END"""
     dropped = (
@@ -124,3 +125,22 @@ def plan_label_conflicts(plans: DataFrame, mapping: DataFrame) -> DataFrame:
             "amount",
         )
     )
+
+
+def label_variants(ledger: DataFrame) -> DataFrame:
+    """The labels that differ from a commoner one only in case, accents or outer spaces.
+
+    Reports compare labels exactly, so each variant splits a figure or misses its statement.
+    """
+    kinds = ["statement", "category", "sub_category"]
+    spellings = (
+        ledger.groupBy(*kinds)
+        .agg(F.count("*").alias("rows"), F.sum(F.abs("balance")).alias("gross"))
+        .unpivot(["rows", "gross"], kinds, "label", "spelling")
+        .where("trim(spelling) != ''")
+        .groupBy("label", "spelling")
+        .agg(F.sum("rows").alias("row_count"), total("gross").alias("gross_amount"))
+    )
+    alike = Window.partitionBy("label", F.collate(F.trim("spelling"), "UNICODE_CI_AI"))
+    commonest = F.first("spelling").over(alike.orderBy(F.desc("row_count"), "spelling"))
+    return spellings.withColumn("usual_spelling", commonest).where("spelling != usual_spelling")

@@ -39,30 +39,21 @@ def duplicate_postings(journal: DataFrame, within_days: int = 3) -> DataFrame:
     date, and then reads off the announcements that earlier entries made for its own date. The
     work is linear even if most of the journal is the same posting.
     """
-    likeness = F.sha2(F.concat_ws("|", "account_id", "balance", wording()), 256)
-    lines = (
-        journal.where(wording().isNotNull())
-        .where("account_id IS NOT NULL AND balance != 0")
-        .select(
-            "id",
-            "move_id",
-            "account_id",
-            "balance",
-            parse_date("date").alias("date"),
-            F.unhex(likeness).alias("likeness"),
-        )
-        .where("date IS NOT NULL")
-    )
+    alike = ["account_id", "balance", "wording"]
+    lines = journal.where("balance != 0").withColumn("wording", wording())
+    # Most postings occur in one entry only. The others are known by the id of their first line.
     recurring = (
-        lines.groupBy(F.xxhash64("likeness").alias("digest"))
-        .agg((F.min("move_id") < F.max("move_id")).alias("in_several_entries"))
-        .where("in_several_entries")
+        lines.groupBy(*alike)
+        .agg(F.min("id").alias("posting"), F.expr("min(move_id) < max(move_id) AS recurs"))
+        .where("recurs")
+    )
+    repeats = lines.join(join_side(recurring), alike).select(
+        "posting", "id", "move_id", "account_id", "balance", parse_date("date").alias("date")
     )
-    is_recurring = F.xxhash64("likeness") == F.col("digest")
-    suspects = stage(lines.join(join_side(recurring), is_recurring, "semi").distinct())
+    suspects = stage(repeats.distinct()).where("date IS NOT NULL")
 
     announcements = suspects.selectExpr(
-        "likeness",
+        "posting",
         f"explode(sequence(date - {within_days}, date + {within_days})) AS date",
         "move_id",
         "id AS announced_id",
@@ -72,7 +63,7 @@ def duplicate_postings(journal: DataFrame, within_days: int = 3) -> DataFrame:
     readings = suspects.withColumn("announced", F.lit(0))
     counted = cumulate(
         readings.unionByName(announcements, allowMissingColumns=True),
-        by=["likeness", "date"],
+        by=["posting", "date"],
         order_by=["move_id", "announced"],
         original_id=running_min("announced_id"),
         twin_count=running_sum("announced"),
@@ -88,27 +79,17 @@ def posting_outliers(journal: DataFrame, min_lines: int = 20, spreads: int = 10)
     Both medians are exact. Accounts with fewer than `min_lines` lines, or whose lines are mostly
     of one size, are not judged.
     """
-    lines = journal.where("account_id IS NOT NULL AND balance != 0").selectExpr(
-        "id", "account_id", "balance", "abs(balance) AS size"
-    )
-    sizes = stage(lines.distinct().groupBy("account_id", "size").count())
-    usual = lower_median(sizes, ["account_id"], "size", "count").where(F.col("count") >= min_lines)
-    distances = sizes.join(
-        join_side(usual.selectExpr("account_id", "size AS usual_size")), "account_id"
-    ).withColumn("spread", F.expr(f"CAST(abs(size - usual_size) AS {MONEY})"))
-    norms = lower_median(distances, ["account_id", "usual_size"], "spread", "count")
+    judged = journal.where("account_id IS NOT NULL AND balance != 0")
+    lines = stage(judged.select("id", "account_id", "balance").distinct())
+    size = F.abs("balance")
+    excess = (size - F.col("usual_size")).cast(MONEY)
 
-    excess = F.col("size") - F.col("usual_size")
+    usual = lower_median(lines.withColumn("usual_size", size), ["account_id"], "usual_size")
+    compared = lines.join(join_side(usual.where(F.col("count") >= min_lines)), "account_id")
+    distances = compared.withColumn("spread", F.abs(excess))
+    norms = lower_median(distances, ["account_id", "usual_size"], "spread")
     return (
         lines.join(join_side(norms.where("spread > 0")), "account_id")
         .where(excess > spreads * F.col("spread"))
-        .select(
-            "id",
-            "account_id",
-            "balance",
-            "usual_size",
-            "spread",
-            ratio(excess, "spread").alias("score"),
-        )
-        .distinct()
+        .select(*lines.columns, "usual_size", "spread", ratio(excess, "spread").alias("score"))
     )

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerloom.books import Books
 from ledgerloom.controls import (
     coverage,
+    integrity,
     postings,
     reclassifications,
     reconciliation,
@@ -55,6 +56,27 @@ def plan_label_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return coverage.plan_label_conflicts(books.plans(), books.mapping)
 
 
+def label_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the misspelt labels that split a figure in two, with the money under each spelling."""
+    return coverage.label_variants(Books(spark, data_dir).ledger())
+
+
+def entry_number_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the gaps in the numbering of entries, which point to deleted or unextracted ones."""
+    return integrity.entry_number_gaps(Books(spark, data_dir).journal)
+
+
+def stale_account_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the accounts whose code or name on journal lines differs from the ERP's account list."""
+    books = Books(spark, data_dir)
+    return integrity.stale_account_fields(books.journal, books.accounts)
+
+
+def date_formats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the shapes of the journal's date texts, and which of them leave lines undated."""
+    return integrity.date_formats(Books(spark, data_dir).journal)
+
+
 def template_conformance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match every ERP account to its closest template, to expose those that fit no chart."""
     books = Books(spark, data_dir)
@@ -67,7 +89,7 @@ def unbalanced_entries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_postings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the lines probably keyed in twice: same account, amount and wording within three days."""
+    """Find lines probably keyed in twice: same account, amount and wording within three days."""
     return postings.duplicate_postings(Books(spark, data_dir).journal)
 
 

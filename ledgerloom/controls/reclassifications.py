@@ -28,9 +28,8 @@ def account_groups(actuals: DataFrame) -> DataFrame:
         join_side(reclassifications), "move_id"
     )
     amounts = lines.groupBy("account_id").agg(total("balance").alias("amount"))
-    members = stage(
-        connected_components(links).withColumnRenamed("node", "account_id").join(amounts, "account_id")
-    )
+    linked = connected_components(links).withColumnRenamed("node", "account_id")
+    members = stage(linked.join(amounts, "account_id"))
     groups = members.groupBy("component").agg(
         F.min("account_id").alias("group_id"),
         F.count("*").alias("group_size"),

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.dates import month_of
-from ledgerloom.functions.labels import statement_table
+from ledgerloom.functions.labels import in_statement, statement_table
 from ledgerloom.functions.money import total, version_total
 from ledgerloom.ledger.statements import report_rows
 from ledgerloom.schemas import ACTUALS, FORECAST
@@ -16,7 +16,8 @@ def reconcile(actuals: DataFrame, plans: DataFrame) -> DataFrame:
     Besides the four statements, a row may stay in the 'ledger_only' or be 'dropped' from it.
     """
     columns = ("version", "statement", "balance")
-    rows = actuals.selectExpr(*columns, "-balance AS source").union(plans.select(*columns, "balance"))
+    booked = actuals.selectExpr(*columns, "-balance AS source")
+    rows = booked.union(plans.selectExpr(*columns, "balance AS source"))
     in_ledger = F.isnotnull("statement")
     destination = F.coalesce(statement_table(), F.when(in_ledger, "ledger_only"), F.lit("dropped"))
     return rows.groupBy("version", destination.alias("destination")).agg(
@@ -31,7 +32,7 @@ def forecast_overlap(ledger: DataFrame) -> DataFrame:
     """The months in which summing `actuals_forecast` adds a forecast on top of actuals."""
     last_actual_date = F.max(F.when(F.col("version") == ACTUALS, F.col("date")))
     return (
-        report_rows(ledger)
+        report_rows(ledger, in_statement())
         .where(F.col("version").isin(ACTUALS, FORECAST))
         .where("balance IS NOT NULL")
         .groupBy("statement", "category", month_of())

@@ -1,7 +1,5 @@
 """Monetary-unit sampling, as auditors use it."""
 
-from decimal import Decimal
-
 from pyspark.sql import DataFrame
 
 from ledgerloom.operators.cumulative import cumulate, running_sum
@@ -10,7 +8,7 @@ from ledgerloom.storage.scratch import stage
 
 
 def monetary_unit_sample(
-    journal: DataFrame, interval: int | Decimal = 25_000, start: int | Decimal = 12_500
+    journal: DataFrame, interval: int = 25_000, start: int = 12_500
 ) -> DataFrame:
     """Lay the lines' sizes end to end in id order and draw those under evenly spaced points.
 
@@ -23,7 +21,7 @@ def monetary_unit_sample(
     )
 
     def points_through(amount: str) -> str:
-        return f"(({amount} + {interval - start}BD) div {interval}BD)"
+        return f"bigint(floor(CAST({amount} + {interval - start} AS {TOTAL}) / {interval}))"
 
     return (
         cumulate(stage(lines.distinct()), by=[], order_by=["id"], through=running_sum("size"))

@@ -1,0 +1,6 @@
+SELECT
+    lag(move_id) OVER (ORDER BY move_id) + 1 AS first_missing,
+    move_id - 1 AS last_missing,
+    move_id - first_missing AS missing
+FROM (SELECT DISTINCT move_id FROM journal_lines)
+QUALIFY missing > 0

@@ -35,9 +35,10 @@ def validate(books: Books, store: TableStore) -> DataFrame:
     }
     journal, sheet = books.journal, books.table("account_map")
     broken = F.array(*[F.when(fails, rule) for rule, fails in line_rules.items()])
+    faulty_lines = journal.withColumn("rule_name", F.explode(broken)).dropna(subset="rule_name")
     failures = [
         _listed(unused_rows(sheet).withColumnRenamed("reason", "rule_name"), sheet),
-        _listed(journal.withColumn("rule_name", F.explode(broken)).dropna(subset="rule_name"), journal),
+        _listed(faulty_lines, journal),
         _repeated_lines(journal),
     ]
     numbers = join_side(books.mapping.select("account_number"))
@@ -67,7 +68,6 @@ def _listed(failing: DataFrame, table: DataFrame, row_count: str = "1L") -> Data
 
 
 def _repeated_lines(journal: DataFrame) -> DataFrame:
-    """A line that occurs n times is listed once, for n - 1 rows. Only ids are shuffled to find it."""
-    repeated = journal.groupBy("id").count().where("count > 1")
-    copies = journal.join(join_side(repeated), "id").withColumn("rule_name", F.lit(_REPEATED_ID))
-    return _listed(copies.distinct(), journal, row_count="count - 1")
+    """A line that occurs n times is listed once, standing for the n - 1 surplus rows."""
+    repeated = journal.groupBy(*journal.columns).count().where("count > 1")
+    return _listed(repeated.withColumn("rule_name", F.lit(_REPEATED_ID)), journal, "count - 1")

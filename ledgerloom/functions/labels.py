@@ -21,6 +21,15 @@ def in_statement(*statements: str) -> Column:
     return F.col("statement").isin(*(statements or STATEMENT_TABLES.values()))
 
 
+def dated_in(*statements: str) -> Column:
+    """Whether a row has a date and belongs to one of `statements`; by default, to any of the four.
+
+    Tested on its own, the date would be pushed down to the scan and so be parsed twice.
+    """
+    belongs = in_statement(*statements)
+    return belongs & F.when(belongs, F.col("date")).isNotNull()
+
+
 def statement_table() -> Column:
     """The name of the statement table that a row goes to; null if there is none."""
     routes = [F.when(in_statement(label), table) for table, label in STATEMENT_TABLES.items()]

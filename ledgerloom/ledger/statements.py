@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.dates import reporting_day
@@ -22,7 +22,7 @@ def build_ledger(actuals: DataFrame, plans: DataFrame) -> DataFrame:
 
 
 def split_measures(ledger: DataFrame) -> DataFrame:
-    """Move `balance` into `budget` or `actuals_forecast`, so that a chart can set them side by side."""
+    """Move `balance` into `budget` or `actuals_forecast`, for charts that show both."""
     measures = {
         "budget": f"if(version = '{BUDGET}', balance, NULL)",
         "actuals_forecast": f"if(version IN ('{ACTUALS}', '{FORECAST}'), balance, NULL)",
@@ -40,7 +40,7 @@ def without_past_forecasts(rows: DataFrame, as_of: date | None = None) -> DataFr
     return rows.where((F.col("version") != FORECAST) | (F.col("date") >= reporting_day(as_of)))
 
 
-def report_rows(ledger: DataFrame, *statements: str) -> DataFrame:
-    """The ledger rows of `statements` (default: the four), ready to be grouped by their labels."""
+def report_rows(ledger: DataFrame, where: Column) -> DataFrame:
+    """The ledger rows that meet `where`, with blanks for null labels so that they group as one."""
     categories = {label: blank_if_null(label) for label in ("category", "sub_category")}
-    return ledger.where(in_statement(*statements)).withColumns(categories)
+    return ledger.where(where).withColumns(categories)

@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.codes import PREFIX_DEPTHS, STEM_LENGTH, code_stem, prefix_number
+from ledgerloom.functions.codes import PREFIX_DEPTHS, STEM_LENGTH, code_stem
 from ledgerloom.operators.lookup import join_side
 from ledgerloom.schemas import LABELS
 
@@ -22,12 +22,18 @@ def join_prefixes(
     one broadcast, and the lines are labelled where they are read.
     """
     side = join_side(mapping.where(f"account_number BETWEEN 0 AND {10**STEM_LENGTH - 1}"))
-    joined = rows.alias("line").select("*", code_stem().alias("_stem"))
+    # The stem is parsed once; dividing by a power of ten then drops its last digits.
+    joined = (
+        rows.alias("line")
+        .withColumn("_stem", code_stem())
+        .selectExpr("line.*", "bigint(_stem) AS _number", "octet_length(_stem) AS _digits")
+    )
     for depth, level in zip(PREFIX_DEPTHS, LEVELS):
-        matches = F.col(f"{level}.account_number") == prefix_number("_stem", depth)
+        divisors = [10 ** max(digits - depth, 0) for digits in range(STEM_LENGTH + 1)]
+        matches = f"{level}.account_number = _number div get(array{tuple(divisors)}, _digits)"
         if condition:
-            matches &= F.expr(condition(level))
-        joined = joined.join(side.alias(level), matches, "left")
+            matches += f" AND {condition(level)}"
+        joined = joined.join(side.alias(level), F.expr(matches), "left")
     return joined
 
 
@@ -64,3 +70,17 @@ def label_by_number(rows: DataFrame, mapping: DataFrame) -> DataFrame:
     """Add the labels of the mapping row with exactly this `account_number`, or else nulls."""
     side = join_side(mapping.select("account_number", *LABELS))
     return rows.join(side, "account_number", "left")
+
+
+def trace_labels(journal: DataFrame, mapping: DataFrame) -> DataFrame:
+    """The mapping row that each account code finds at each depth, which explains its labels."""
+    codes = journal.groupBy("account_code").agg(F.count("*").alias("line_count"))
+    found = [
+        F.struct(F.lit(depth).alias("depth"), f"{level}.*")
+        for depth, level in zip(PREFIX_DEPTHS, LEVELS)
+    ]
+    return (
+        join_prefixes(codes, mapping.select("account_number", *LABELS))
+        .select("line.*", F.inline(F.array(*found)))
+        .where("account_number IS NOT NULL")
+    )

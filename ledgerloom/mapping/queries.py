@@ -28,6 +28,12 @@ def workbook_dimension(
     return mapping.accepted
 
 
+def label_trace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show, for each account code, the mapping row that each of its four prefixes finds."""
+    books = Books(spark, data_dir)
+    return labelling.trace_labels(books.journal, books.mapping)
+
+
 def legacy_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label each journal line in the damaged spellings that older reports filter on."""
     books = Books(spark, data_dir)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.codes import code_stem
 from ledgerloom.functions.labels import words
 from ledgerloom.functions.money import total
-from ledgerloom.operators.cumulative import cumulate, running_sum
+from ledgerloom.operators.cumulative import cumulate, running_count
 from ledgerloom.operators.lookup import join_side
 from ledgerloom.storage.scratch import stage
 
@@ -39,7 +39,7 @@ def rank_entries(actuals: DataFrame) -> DataFrame:
     moments = entries.groupBy("moment").agg(_bits(F.count("*"), entry_count).alias("timing_bits"))
 
     parts = [f"{aspect}_bits" for aspect in ASPECTS]
-    named = [F.struct(F.col(f"{name}_bits").alias("bits"), F.lit(name).alias("name")) for name in ASPECTS]
+    named = [F.expr(f"({aspect}_bits AS bits, '{aspect}' AS name)") for aspect in ASPECTS]
     scored = (
         entries.join(join_side(shapes), ["families", "magnitude"])
         .join(join_side(moments), "moment")
@@ -54,7 +54,7 @@ def rank_entries(actuals: DataFrame) -> DataFrame:
         )
     )
     ordered = stage(scored).withColumn("usualness", F.negative("score"))
-    ranked = cumulate(ordered, by=[], order_by=["usualness", "move_id"], place=running_sum(F.lit(1)))
+    ranked = cumulate(ordered, by=[], order_by=["usualness", "move_id"], place=running_count())
     return ranked.select("place", *scored.columns)
 
 
@@ -81,7 +81,7 @@ def _describe_entries(actuals: DataFrame) -> DataFrame:
         lines.groupBy("category", "first_word")
         .count()
         .join(join_side(in_category), "category")
-        .select("category", "first_word", _bits(F.col("count"), F.col("category_lines")).alias("bits"))
+        .withColumn("bits", _bits(F.col("count"), F.col("category_lines")))
     )
     # There are only a few hundred families and sides, which bounds the set for any entry.
     return (

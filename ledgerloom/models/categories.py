@@ -14,12 +14,12 @@ from ledgerloom.storage.scratch import stage
 
 
 def suggest_categories(
-    actuals: DataFrame, trained_before: date, feature_slots: int = 2**14
+    actuals: DataFrame, trained_before: date, token_slots: int = 2**14
 ) -> DataFrame:
     """Learn from the mapped lines dated before `trained_before`; suggest a category for all others.
 
     The model is naive Bayes, and never sees the account: an unmapped account is exactly what it
-    has to stand in for. Later mapped lines keep their `known_category`, which measures its accuracy.
+    has to stand in for. Later mapped lines keep their `known_category`, to measure its accuracy.
     """
     trains = (F.col("category") != "") & (F.col("date") < trained_before)
     lines = stage(
@@ -33,13 +33,9 @@ def suggest_categories(
         nothing = [F.lit("").alias("suggested_category"), F.lit(0.0).alias("confidence")]
         return training.select(*known, *nothing)
 
-    model = Pipeline(
-        stages=[
-            StringIndexer(inputCol="category", outputCol="label"),
-            HashingTF(inputCol="tokens", outputCol="features", numFeatures=feature_slots, binary=True),
-            NaiveBayes(smoothing=0.01),
-        ]
-    ).fit(training)
+    labels = StringIndexer(inputCol="category", outputCol="label")
+    slots = HashingTF(inputCol="tokens", outputCol="features", numFeatures=token_slots, binary=True)
+    model = Pipeline(stages=[labels, slots, NaiveBayes(smoothing=0.01)]).fit(training)
     categories = F.lit(model.stages[0].labels)
     return model.transform(others.select(*known, "tokens")).select(
         "id",

@@ -19,7 +19,7 @@ _YEARLY_GROWTH_RANGE = (0.5, 2.0)
 
 
 def account_trend(actuals: DataFrame, as_of: date | None = None, min_months: int = 6) -> DataFrame:
-    """A least-squares line through each account's months, from its first to the last before `as_of`.
+    """A least-squares line through each account's months, from its first to the last closed one.
 
     Months without lines count as 0. They add nothing to the two sums that the line depends on, so
     the series is never built and the fit is a single aggregation.

@@ -7,7 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.labels import in_statement
+from ledgerloom.functions.labels import dated_in
 from ledgerloom.operators.lookup import join_side
 from ledgerloom.schemas import PROFIT_AND_LOSS
 from ledgerloom.storage.scratch import stage
@@ -24,8 +24,8 @@ def season_profiles(actuals: DataFrame, min_lines: int = 24) -> DataFrame:
     """For each account with enough lines, the share of its money that falls in each month."""
     sizes = ", ".join(f"sum(if(month_no = {number}, size, 0))" for number in range(1, 13))
     return (
-        actuals.where(in_statement(PROFIT_AND_LOSS))
-        .where("date IS NOT NULL AND account_id IS NOT NULL AND balance != 0")
+        actuals.where(dated_in(PROFIT_AND_LOSS))
+        .where("account_id IS NOT NULL AND balance != 0")
         .selectExpr("account_id", "month(date) AS month_no", "abs(balance) AS size")
         .groupBy("account_id")
         .agg(
@@ -46,11 +46,13 @@ def season_profiles(actuals: DataFrame, min_lines: int = 24) -> DataFrame:
 def cluster_seasons(actuals: DataFrame, clusters: int = 4, seed: int = 0) -> SeasonClusters:
     """Cluster the accounts' profiles by k-means."""
     profiles = stage(season_profiles(actuals))
-    if profiles.isEmpty():
+    # Spark's k-means fails on fewer than two distinct points.
+    if not profiles.selectExpr("min(profile) != max(profile)").first()[0]:
         assigned = profiles.withColumn("cluster_id", F.lit(0))
     else:
         points = profiles.withColumn("features", array_to_vector(F.col("profile")))
-        assigned = KMeans(k=clusters, seed=seed, predictionCol="cluster_id").fit(points).transform(points)
+        model = KMeans(k=clusters, seed=seed, predictionCol="cluster_id").fit(points)
+        assigned = model.transform(points)
 
     means = ", ".join(f"avg(profile[{index}])" for index in range(12))
     curves = stage(

@@ -1,9 +1,9 @@
 """Running totals, ranks and medians over groups of any size.
 
 An ordinary window sorts each group in one task, which fails for the busiest bank account or for
-a running total over the whole journal. Here a small sample of rows cuts the overall order into
-slices. The window runs inside each slice, and the few groups that span slices get the rest of
-their answer from a small table of slice totals. The rows are shuffled once.
+a running total over the whole journal. Here a small sample of rows cuts the large groups into
+slices. The window runs inside each slice, and a small table of slice totals supplies what came
+before. The rows are shuffled once.
 
 Rows equal to a cut form a slice of their own. They all share one answer, which the slice totals
 give, so they need not meet in one task however many copies there are.
@@ -41,11 +41,21 @@ def running_sum(value: Column | str) -> Measure:
     return Measure(value, F.sum, _add)
 
 
+def running_count() -> Measure:
+    """The number of rows through the current row and its ties: its rank, if there are no ties."""
+    return running_sum(F.lit(1))
+
+
 def running_min(value: Column | str) -> Measure:
     """The smallest value through the current row and its ties."""
     return Measure(value, F.min, F.least)
 
 
+def running_max(value: Column | str) -> Measure:
+    """The greatest value through the current row and its ties."""
+    return Measure(value, F.max, F.greatest)
+
+
 def group_sum(value: Column | str) -> Measure:
     """The sum over the row's whole group, nulls counting as 0."""
     return Measure(value, F.sum, _add, whole_group=True)
@@ -59,88 +69,99 @@ def cumulate(
     The order is ascending with nulls first. `rows` is scanned four times (count, sample, slice
     totals, result), so stage it first if it is costly to compute.
     """
-    sliced = _slice(rows, by, order_by)
-    on_cut = F.col("_slice") % 2 == 1
-    parts = ("_group", "_slice", "_spread")
-    in_slice = Window.partitionBy(*parts).orderBy(*order_by)
-    whole_slice = in_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    positioned = rows.withColumn("_position", F.struct(*by, *order_by))
+    in_cut_group, slice_number = _sample_cuts(positioned, by)
+    sliced = positioned.withColumn("_slice", or_zero(F.when(in_cut_group, slice_number)))
+    # At most three rows per cut, whatever the size of the data.
+    carried = F.broadcast(_carried_values(sliced.where(in_cut_group), by, measures))
+    same_slice = (F.col("_slice") == F.col("_of_slice")) & (F.struct(*by) == F.col("_of_group"))
+
+    parts = ("_part", "_slice", *by)
+    through = Window.partitionBy(*parts).orderBy(*order_by)
+    whole = through.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    on_cut = _on_cut()
 
     def result(name: str, measure: Measure) -> Column:
-        own = measure.aggregate(measure.value).over(whole_slice if measure.whole_group else in_slice)
-        if measure.whole_group:
-            return F.coalesce(f"_carried_{name}", own)
-        return measure.combine(F.col(f"_carried_{name}"), F.when(~on_cut, own))
+        carry = F.col(f"_carried_{name}")
+        own = measure.aggregate(measure.value).over(whole if measure.whole_group else through)
+        in_carry = carry.isNotNull() if measure.whole_group else on_cut
+        return measure.combine(carry, F.when(~in_carry, own)).alias(name)
 
-    # At most three rows per cut, whatever the size of the data.
-    carried = F.broadcast(_carried_values(sliced, measures))
+    # Sorting by a hash first lets the sort tell most slices apart without comparing their keys.
+    part = F.xxhash64("_slice", *by, F.when(on_cut, F.spark_partition_id()))
     return (
-        sliced.withColumn("_spread", F.when(on_cut, F.spark_partition_id()))
-        .repartition(*parts)
-        .join(carried, ["_group", "_slice"], "left")
-        .select(*rows.columns, *[result(*named).alias(named[0]) for named in measures.items()])
+        sliced.withColumn("_part", part)
+        .repartition("_part")
+        .join(carried, same_slice, "left")
+        .select(*rows.columns, *[result(name, measure) for name, measure in measures.items()])
     )
 
 
-def lower_median(counts: DataFrame, by: Sequence[str], value: str, weight: str) -> DataFrame:
-    """Per group, the exact median `value` and the total `weight`: how often a row was observed.
+def lower_median(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
+    """Per group, the exact median `value` and the `count` of rows.
 
-    Of two middle values the lower is taken, so the median is always an observed value.
+    Of two middle values the lower is taken, so the median is always a value that occurs.
     """
-    ranked = cumulate(counts, by, [value], _through=running_sum(weight), _size=group_sum(weight))
-    upper_half = ranked.where("2 * _through >= _size")
-    return upper_half.groupBy(*by).agg(F.min(value).alias(value), F.max("_size").alias(weight))
+    ranked = cumulate(rows, by, [value], _through=running_count(), _count=group_sum(F.lit(1)))
+    upper_half = ranked.where("2 * _through >= _count")
+    return upper_half.groupBy(*by).agg(F.min(value).alias(value), F.max("_count").alias("count"))
 
 
-def _sample_cuts(positions: DataFrame) -> tuple[Column, int]:
-    """A sorted array literal of at most MAX_CUTS sampled positions, and its length."""
-    partitions = int(positions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    wanted = min(partitions * CUTS_PER_PARTITION, MAX_CUTS // 2)
-    sample = positions.sample(wanted / max(positions.count(), wanted), seed=0)
-    cuts = F.slice(F.collect_set("position"), 1, MAX_CUTS)
-    as_json, length = sample.agg(F.to_json(cuts), F.size(cuts)).first()
-    kind = ArrayType(positions.schema["position"].dataType)
-    return F.sort_array(F.from_json(F.lit(as_json), kind)), length
+def _on_cut() -> Column:
+    return F.expr("_slice % 2 = 1")
 
 
-def _slice(rows: DataFrame, by: Sequence[str], order_by: Sequence[str]) -> DataFrame:
-    """Add `_group`, `_slice` (odd on a cut, even between cuts) and `_spans` (the group is cut)."""
-    group = F.struct(*by)
-    position = F.struct(group.alias("group"), F.struct(*order_by).alias("order"))
-    cuts, length = _sample_cuts(rows.select(position.alias("position")))
+def _sample_cuts(positioned: DataFrame, by: Sequence[str]) -> tuple[Column, Column]:
+    """Draw at most MAX_CUTS cuts, and return two expressions that place a row among them.
+
+    The first tells whether the row's group has a cut. The second numbers the row's slice: odd on
+    a cut, even between two.
+    """
+    partitions = int(positioned.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    wanted = min(partitions * CUTS_PER_PARTITION, MAX_CUTS // 2)
+    group_hash = f"xxhash64({', '.join(['0', *by])})"
+    sample = (
+        positioned.sample(wanted / max(positioned.count(), wanted), seed=0)
+        .selectExpr(f"slice(collect_set((to_json(_position), {group_hash})), 1, {MAX_CUTS})")
+        .first()[0]
+    )
+    if not sample:
+        return F.lit(False), F.lit(0)
+    positions, cut_groups = zip(*sample)
+    kind = ArrayType(positioned.schema["_position"].dataType)
+    cuts = F.sort_array(F.from_json(F.lit(f"[{','.join(positions)}]"), kind))
+    position = F.col("_position")
 
     def advance(passed: Column, step: Column) -> Column:
         return F.when(F.get(cuts, passed + step - 1) <= position, passed + step).otherwise(passed)
 
-    halving_steps = F.lit([2**power for power in range(length.bit_length(), -1, -1)])
-    located = rows.withColumn("_passed", F.aggregate(halving_steps, F.lit(0), advance))
-    passed = F.col("_passed")
-    before, after = F.get(cuts, passed - 1), F.get(cuts, passed)
-    return located.withColumns(
-        {
-            "_group": group,
-            "_slice": 2 * passed - before.eqNullSafe(position).cast("int"),
-            "_spans": before["group"].eqNullSafe(group) | after["group"].eqNullSafe(group),
-        }
-    )
+    def number(passed: Column) -> Column:
+        return 2 * passed - F.get(cuts, passed - 1).eqNullSafe(position).cast("int")
+
+    halving_steps = F.lit([2**power for power in reversed(range(len(sample).bit_length()))])
+    binary_search = F.aggregate(halving_steps, F.lit(0), advance, number)
+    return F.expr(f"{group_hash} IN ({', '.join(map(str, set(cut_groups)))})"), binary_search
 
 
-def _carried_values(sliced: DataFrame, measures: dict[str, Measure]) -> DataFrame:
-    """For each slice of a group that spans slices, what its rows cannot work out themselves."""
-    totals = (
-        sliced.where("_spans")
-        .groupBy("_group", "_slice")
-        .agg(*[measure.aggregate(measure.value).alias(name) for name, measure in measures.items()])
+def _carried_values(
+    sliced: DataFrame, by: Sequence[str], measures: dict[str, Measure]
+) -> DataFrame:
+    """For each slice of a cut group, the part of the answer that its rows cannot work out."""
+    totals = sliced.groupBy(*by, "_slice").agg(
+        *[measure.aggregate(measure.value).alias(name) for name, measure in measures.items()]
     )
-    through = Window.partitionBy("_group").orderBy("_slice")
+    through = Window.partitionBy(*by).orderBy("_slice")
     earlier = through.rowsBetween(Window.unboundedPreceding, -1)
-    every = through.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    whole = through.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
     def carried(name: str, measure: Measure) -> Column:
         merged = measure.aggregate(name)
         if measure.whole_group:
-            return merged.over(every)
-        on_cut = F.col("_slice") % 2 == 1
-        return F.when(on_cut, merged.over(through)).otherwise(merged.over(earlier))
+            return merged.over(whole)
+        return F.when(_on_cut(), merged.over(through)).otherwise(merged.over(earlier))
 
-    columns = [carried(*named).alias(f"_carried_{named[0]}") for named in measures.items()]
-    return totals.select("_group", "_slice", *columns)
+    return totals.select(
+        F.struct(*by).alias("_of_group"),
+        F.col("_slice").alias("_of_slice"),
+        *[carried(name, measure).alias(f"_carried_{name}") for name, measure in measures.items()],
+    )

@@ -11,6 +11,11 @@ from ledgerloom.storage.quarantine import set_aside
 from ledgerloom.storage.store import TableStore
 
 
+def plan_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unpivot both plan sheets into one dated cell per row, as they are before any labelling."""
+    return Books(spark, data_dir).plan_cells()
+
+
 def normalize_budget(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reshape the wide budget sheet into dated, labelled rows."""
     return Books(spark, data_dir).plans(BUDGET)

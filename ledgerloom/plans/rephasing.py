@@ -1,7 +1,6 @@
 """Re-spreading a yearly budget over the months, by iterative proportional fitting."""
 
 import sys
-from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -10,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.dates import month_of, year_of
+from ledgerloom.functions.labels import dated_in
 from ledgerloom.functions.money import ratio, total
 from ledgerloom.ledger.statements import report_rows
 from ledgerloom.operators.lookup import join_side
@@ -27,7 +27,7 @@ def rephase_budget(ledger: DataFrame, passes: int = 20) -> DataFrame:
     Ledger rows are summed before the fit. A budgeted account code is always a mapped number, so
     a category's year has at most twelve cells per mapping row however large the ledger is.
     """
-    rows = report_rows(ledger, PROFIT_AND_LOSS).where("date IS NOT NULL")
+    rows = report_rows(ledger, dated_in(PROFIT_AND_LOSS))
     size = total(F.abs("balance"))
     cells = (
         rows.where(F.col("version") == BUDGET)
@@ -46,7 +46,7 @@ def rephase_budget(ledger: DataFrame, passes: int = 20) -> DataFrame:
     return (
         cells.join(join_side(season), ["category", "month_no"], "left")
         .groupBy("category", "year")
-        .applyInPandas(partial(_fit, passes=passes), _REPHASED)
+        .applyInPandas(lambda year: _fit(year, passes), _REPHASED)
     )
 
 

@@ -22,6 +22,8 @@ _CELL_VALUE = {
     "balance": MONEY,
     "file_id": "bigint",
 }
+_REVISIONS = {**_CELL_KEY, **_CELL_VALUE, "modified_at": "timestamp_ntz"}
+_PLAN = {**_CELL_KEY, **_CELL_VALUE, "revisions": "bigint"}
 
 
 class PlanStore:
@@ -34,10 +36,9 @@ class PlanStore:
     def __init__(self, store: TableStore):
         self._store = store
         bucket = hash_bucket(store, "plan", "path")
-        revisions = {**_CELL_KEY, **_CELL_VALUE, "modified_at": "timestamp_ntz"}
-        plan = {**_CELL_KEY, **_CELL_VALUE, "revisions": "bigint"}
-        self._revisions = KeyedTable(store, "plan_revisions", revisions, ("path", "file_id"), bucket)
-        self._plan = KeyedTable(store, "plan", plan, tuple(_CELL_KEY), bucket)
+        by_file, by_cell = ("path", "file_id"), tuple(_CELL_KEY)
+        self._revisions = KeyedTable(store, "plan_revisions", _REVISIONS, by_file, bucket)
+        self._plan = KeyedTable(store, "plan", _PLAN, by_cell, bucket)
 
     def merge(self, workbooks: DataFrame) -> None:
         """Merge the usable files, in any order. Faulty files and rows without ID are set aside."""

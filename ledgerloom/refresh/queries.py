@@ -44,7 +44,7 @@ def full_refresh_from_files(
     file_store = Books(spark, workbook_dir or data_dir)
     inputs = from_files(
         file_store.workbooks,
-        Books(spark, data_dir).table("erp_exports"),
+        Books(spark, data_dir).exports,
         fingerprint(spark, [file_store.workbook_location, table_path(data_dir, "erp_exports")]),
     )
     refresh(inputs, store, options)

@@ -8,13 +8,15 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.codes import PREFIX_DEPTHS, code_stem, prefix_number
 from ledgerloom.functions.dates import month_of, parse_date, reporting_day, year_of
-from ledgerloom.functions.labels import in_statement
+from ledgerloom.functions.labels import dated_in
 from ledgerloom.functions.money import ratio, total
-from ledgerloom.operators.cumulative import cumulate, group_sum, running_sum
+from ledgerloom.operators.cumulative import cumulate, group_sum, running_count, running_sum
 from ledgerloom.operators.lookup import join_side
 from ledgerloom.schemas import PROFIT_AND_LOSS, TOTAL
 from ledgerloom.storage.scratch import stage
 
+# How the codes of supplier and of customer accounts start.
+SUPPLIER_ACCOUNTS = "40"
 CUSTOMER_ACCOUNTS = "41"
 
 # Each age band of receivables and the greatest age, in days, that it holds.
@@ -59,14 +61,14 @@ def prefix_rollup(journal: DataFrame, mapping: DataFrame) -> DataFrame:
     stems = (
         journal.withColumn("amount", F.negative("balance"))
         .groupBy(code_stem().alias("stem"), year_of(parse_date("date")))
-        .agg(F.count("*").alias("line_count"), *[F.sum(name).alias(name) for name in amounts])
+        .agg(F.count("*").alias("lines"), *[F.sum(name).alias(name) for name in amounts])
         .where("stem IS NOT NULL")
     )
     descriptions = mapping.selectExpr("account_number AS prefix", "description")
     return (
         stems.withColumn("depth", F.explode(F.lit(list(PREFIX_DEPTHS))))
         .groupBy("depth", prefix_number("stem", F.col("depth")).alias("prefix"), "year")
-        .agg(F.sum("line_count").alias("line_count"), *[total(name).alias(name) for name in amounts])
+        .agg(F.sum("lines").alias("line_count"), *[total(name).alias(name) for name in amounts])
         .join(join_side(descriptions), "prefix", "left")
         .select("depth", "prefix", "year", "description", "line_count", *amounts)
     )
@@ -75,8 +77,8 @@ def prefix_rollup(journal: DataFrame, mapping: DataFrame) -> DataFrame:
 def expense_pareto(actuals: DataFrame, major_share: Decimal = Decimal("0.8")) -> DataFrame:
     """Cost accounts ranked within each year, marking those needed to reach `major_share`."""
     costs = (
-        actuals.where(in_statement(PROFIT_AND_LOSS))
-        .where("date IS NOT NULL AND account_id IS NOT NULL")
+        actuals.where(dated_in(PROFIT_AND_LOSS))
+        .where("account_id IS NOT NULL")
         .groupBy(year_of(), "account_id")
         .agg(total("balance").alias("result"))
         .where("result < 0")
@@ -86,7 +88,7 @@ def expense_pareto(actuals: DataFrame, major_share: Decimal = Decimal("0.8")) ->
         stage(costs),
         by=["year"],
         order_by=["result", "account_id"],
-        place=running_sum(F.lit(1)),
+        place=running_count(),
         through=running_sum("cost"),
         year_cost=group_sum("cost"),
     )
@@ -102,7 +104,18 @@ def expense_pareto(actuals: DataFrame, major_share: Decimal = Decimal("0.8")) ->
 
 
 def receivables_ageing(journal: DataFrame, as_of: date | None = None) -> DataFrame:
-    """What each customer still owes before `as_of`, by the age of the unsettled charges.
+    """What each customer still owes before `as_of`, by the age of the unsettled charges."""
+    return _ageing(journal.where(F.col("account_code").startswith(CUSTOMER_ACCOUNTS)), as_of)
+
+
+def payables_ageing(journal: DataFrame, as_of: date | None = None) -> DataFrame:
+    """What each supplier is still owed before `as_of`, by the age of the unpaid bills."""
+    bills = journal.where(F.col("account_code").startswith(SUPPLIER_ACCOUNTS))
+    return _ageing(bills.withColumn("balance", F.negative("balance")), as_of)
+
+
+def _ageing(lines: DataFrame, as_of: date | None) -> DataFrame:
+    """Age the open amount of accounts on which a positive balance is a charge.
 
     Payments settle the oldest charges first, so what is open is the newest charges. The open
     amount up to some age is therefore the charges up to that age, or the whole if that is less.
@@ -116,8 +129,7 @@ def receivables_ageing(journal: DataFrame, as_of: date | None = None) -> DataFra
     ]
     bands = zip([*AGE_BANDS, "older"], [F.lit(0), *open_up_to], [*open_up_to, open_amount])
     return (
-        journal.where(F.col("account_code").startswith(CUSTOMER_ACCOUNTS))
-        .withColumn("age", age)
+        lines.withColumn("age", age)
         .where("account_id IS NOT NULL AND (age <= 0) IS NOT TRUE")
         .groupBy("account_id")
         .agg(

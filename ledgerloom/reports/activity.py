@@ -80,7 +80,7 @@ def monthly_activity(actuals: DataFrame) -> DataFrame:
 
 def activity_by_period(monthly: DataFrame) -> DataFrame:
     """Distinct accounts and entries per month, year and 'all', from `monthly_activity` alone."""
-    periods = F.array(F.date_format("month", "yyyy-MM"), F.date_format("month", "yyyy"), F.lit("all"))
+    periods = F.expr("array(date_format(month, 'yyyy-MM'), date_format(month, 'yyyy'), 'all')")
     return (
         monthly.withColumn("period", F.explode(F.array_compact(periods)))
         .groupBy("statement", "period")
@@ -103,9 +103,11 @@ def frequent_wordings(journal: DataFrame, min_share: float = 0.0015) -> DataFram
             F.count("*").alias("lines"),
             F.expr(f"approx_top_k_accumulate(wording, {_WORDINGS_TRACKED}) AS sketch"),
         )
-        .selectExpr(
-            "sum(lines) AS total_lines",
-            f"approx_top_k_combine(sketch, {_WORDINGS_TRACKED}) AS sketch",
+        # Without a key, no lanes would still give a row, and Spark cannot combine no sketches.
+        .groupBy(F.lit("all lanes"))
+        .agg(
+            F.sum("lines").alias("total_lines"),
+            F.expr(f"approx_top_k_combine(sketch, {_WORDINGS_TRACKED}) AS sketch"),
         )
         .selectExpr("total_lines", f"inline(approx_top_k_estimate(sketch, {_WORDINGS_TRACKED}))")
         .where(F.col("count") >= min_share * F.col("total_lines"))

@@ -66,14 +66,15 @@ def cash_projection(
     is_forecast = F.col("version") == FORECAST
     ahead = F.coalesce(F.col("date") >= today, F.lit(False))
     monthly = stage(
-        report_rows(ledger, CASH_FLOW)
+        report_rows(ledger, in_statement(CASH_FLOW))
         .where(F.col("version").isin(ACTUALS, FORECAST))
         .groupBy("category", F.when(is_forecast, month_of()).alias("month"))
         .agg(total(F.negative("balance"), where=is_forecast == ahead).alias("cash"))
     )
     first_month = F.trunc(today, "month")
     last_month = F.lit(monthly.agg(F.max("month")).first()[0]).cast("date")
-    calendar = F.sequence(first_month, F.greatest(first_month, last_month), F.expr("INTERVAL 1 MONTH"))
+    horizon = F.greatest(first_month, last_month)
+    calendar = F.sequence(first_month, horizon, F.expr("INTERVAL 1 MONTH"))
 
     def project(months: Column, month: Column) -> Column:
         opening = F.coalesce(F.try_element_at(months, F.lit(-1))["closing"], "held")

@@ -88,6 +88,13 @@ def receivables_ageing(
     return accounts.receivables_ageing(Books(spark, data_dir).journal, as_of)
 
 
+def payables_ageing(
+    spark: SparkSession, data_dir: str, as_of: date | None = EXTRACT_DATE
+) -> DataFrame:
+    """Split what each supplier is still owed by age, payments settling the oldest bills first."""
+    return accounts.payables_ageing(Books(spark, data_dir).journal, as_of)
+
+
 def daily_cash_position(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give money in, money out and cash held per cash category and day."""
     return balances.daily_cash_position(Books(spark, data_dir).actuals)

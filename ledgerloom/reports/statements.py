@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.dates import month_of, year_of
-from ledgerloom.functions.labels import in_statement
+from ledgerloom.functions.labels import dated_in, in_statement
 from ledgerloom.functions.money import ratio, total, version_total
 from ledgerloom.ledger.statements import report_rows
 from ledgerloom.operators.calendar import fill_calendar
 from ledgerloom.operators.lookup import join_side
 from ledgerloom.operators.ranking import top_distinct
-from ledgerloom.schemas import ACTUALS, BUDGET, FORECAST, PROFIT_AND_LOSS, TOTAL
+from ledgerloom.schemas import ACTUALS, BUDGET, FORECAST, PROFIT_AND_LOSS
 
 
 def rollup(ledger: DataFrame) -> DataFrame:
@@ -19,7 +19,7 @@ def rollup(ledger: DataFrame) -> DataFrame:
     keys = ["statement", "month", "category", "sub_category"]
     # Subtotals are taken from the finest totals, so ledger rows are not expanded per depth.
     finest = (
-        report_rows(ledger)
+        report_rows(ledger, in_statement())
         .groupBy("statement", month_of(), "category", "sub_category")
         .agg(
             *[version_total(version).alias(name) for name, version in versions.items()],
@@ -42,8 +42,7 @@ def pnl_by_month(ledger: DataFrame, mapping: DataFrame) -> DataFrame:
     months = {f"m{number:02d}": number for number in range(1, 13)}
     sort_order = mapping.groupBy("category").agg(F.min("sorting_key").alias("sort_order"))
     return (
-        report_rows(ledger, PROFIT_AND_LOSS)
-        .where("date IS NOT NULL")
+        report_rows(ledger, dated_in(PROFIT_AND_LOSS))
         .groupBy(year_of(), "version", "category", "sub_category")
         .agg(
             *[
@@ -60,8 +59,7 @@ def pnl_by_month(ledger: DataFrame, mapping: DataFrame) -> DataFrame:
 def pnl_period_comparison(actuals: DataFrame) -> DataFrame:
     """Each category's month beside the month before, the year before and the last twelve."""
     monthly = (
-        actuals.where(in_statement(PROFIT_AND_LOSS))
-        .where("date IS NOT NULL")
+        actuals.where(dated_in(PROFIT_AND_LOSS))
         .groupBy("category", month_of())
         .agg(total("balance").alias("amount"))
     )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.dates import month_of, reporting_day, year_of
+from ledgerloom.functions.labels import dated_in, in_statement
 from ledgerloom.functions.money import ratio, total, version_total
 from ledgerloom.ledger.statements import report_rows
 from ledgerloom.schemas import ACTUALS, BUDGET, FORECAST, PROFIT_AND_LOSS, TOTAL
@@ -13,9 +14,8 @@ from ledgerloom.schemas import ACTUALS, BUDGET, FORECAST, PROFIT_AND_LOSS, TOTAL
 
 def _monthly_variance(ledger: DataFrame, *labels: str) -> DataFrame:
     return (
-        report_rows(ledger, PROFIT_AND_LOSS)
+        report_rows(ledger, dated_in(PROFIT_AND_LOSS))
         .where(F.col("version").isin(ACTUALS, BUDGET))
-        .where("date IS NOT NULL")
         .groupBy(*labels, month_of())
         .agg(
             version_total(ACTUALS).alias("actual"),
@@ -44,16 +44,18 @@ def largest_variances(ledger: DataFrame, places: int = 5) -> DataFrame:
     """The sub-categories furthest from budget in each month that has both actuals and budget."""
     month = Window.partitionBy("month")
     size = F.abs("variance")
+    largest_first = month.orderBy(size.desc(), "category", "sub_category")
+    has_both = F.bool_or("has_actuals").over(month) & F.bool_or("has_budget").over(month)
     return (
         _monthly_variance(ledger, "category", "sub_category")
         .select(
             "month",
-            F.row_number().over(month.orderBy(size.desc(), "category", "sub_category")).alias("place"),
+            F.row_number().over(largest_first).alias("place"),
             "category",
             "sub_category",
             "variance",
             ratio(size, F.sum(size).over(month)).alias("share"),
-            (F.max("has_actuals").over(month) & F.max("has_budget").over(month)).alias("comparable"),
+            has_both.alias("comparable"),
         )
         .where(f"comparable AND variance != 0 AND place <= {places}")
         .drop("comparable")
@@ -65,8 +67,7 @@ def full_year_outlook(ledger: DataFrame, as_of: date | None = None) -> DataFrame
     past = F.col("date") < reporting_day(as_of)
     version = F.col("version")
     return (
-        report_rows(ledger)
-        .where("date IS NOT NULL")
+        report_rows(ledger, dated_in())
         .groupBy("statement", "category", year_of())
         .agg(
             total("balance", where=(version == ACTUALS) & past).alias("actual_to_date"),
@@ -85,7 +86,7 @@ def full_year_outlook(ledger: DataFrame, as_of: date | None = None) -> DataFrame
 def plan_accuracy(ledger: DataFrame, as_of: date | None = None) -> DataFrame:
     """How far each plan was from the actuals, over the months before `as_of` that it planned."""
     monthly = (
-        report_rows(ledger, PROFIT_AND_LOSS)
+        report_rows(ledger, in_statement(PROFIT_AND_LOSS))
         .where(F.col("date") < reporting_day(as_of))
         .groupBy("category", month_of())
         .agg(

@@ -12,6 +12,16 @@ from ledgerloom.storage.scratch import stage
 from ledgerloom.storage.store import TableStore
 
 
+def journal_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the nine reporting fields of every journal line, whatever its date or state."""
+    return Books(spark, data_dir).journal.select(*JOURNAL_FIELDS)
+
+
+def account_template_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the five reporting fields of every account template, of every chart."""
+    return Books(spark, data_dir).table("account_templates")
+
+
 def workbook_scan(
     spark: SparkSession, data_dir: str, target: str | None = None, sheet: str = PLAN_WORKSHEET
 ) -> DataFrame:
@@ -27,11 +37,17 @@ def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return workbooks.preview(rows, PLAN_HEADERS)
 
 
+def journal_export_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name the cells of the exported journal lines by their header row, leaving them as text."""
+    rows = exports.promote_header(Books(spark, data_dir).exports, exports.JOURNAL_MODEL)
+    return rows.where("reason IS NULL").drop("cells", "reason")
+
+
 def journal_export_scan(
     spark: SparkSession, data_dir: str, target: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Type the ERP's exports of journal lines; quarantine the malformed rows."""
-    lines = exports.scan_exports(Books(spark, data_dir).table("erp_exports"), exports.JOURNAL_MODEL)
+    lines = exports.scan_exports(Books(spark, data_dir).exports, exports.JOURNAL_MODEL)
     set_aside(TableStore(spark, target), {"journal_exports": lines.rejected}, strict)
     return lines.accepted
 
@@ -40,7 +56,7 @@ def template_export_scan(
     spark: SparkSession, data_dir: str, target: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Type the ERP's exports of account templates; quarantine the malformed rows."""
-    rows = exports.scan_exports(Books(spark, data_dir).table("erp_exports"), exports.TEMPLATE_MODEL)
+    rows = exports.scan_exports(Books(spark, data_dir).exports, exports.TEMPLATE_MODEL)
     set_aside(TableStore(spark, target), {"template_exports": rows.rejected}, strict)
     return rows.accepted
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom import schemas
 from ledgerloom.errors import LayoutError
+from ledgerloom.storage.paths import SharedPath
 
 INPUT_TABLES = {
     "journal_lines": schemas.JOURNAL_LINES,
@@ -30,6 +31,14 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return reader.parquet(table_path(data_dir, table))
 
 
+def check_folder(spark: SparkSession, data_dir: str) -> None:
+    """Check every input table in the folder; `read_table` would read a lost column as nulls."""
+    for table, layout in INPUT_TABLES.items():
+        location = table_path(data_dir, table)
+        if SharedPath(spark, location).exists():
+            check_layout(spark.read.parquet(location), layout, table)
+
+
 def check_layout(rows: DataFrame, layout: dict[str, str], table: str) -> None:
     """Raise LayoutError, naming every fault, unless `rows` has these columns with these types."""
     found = dict(rows.dtypes)

@@ -25,24 +25,16 @@ SHEET_ROWS = {
     "cells": "array<string>",
 }
 
-_BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
-
 # Executors get the decoder with the task, so they need not have the package.
 cloudpickle.register_pickle_by_value(xlsx)
 
 
-def read_workbook_folder(spark: SparkSession, folder: str, stream: bool = False) -> DataFrame:
+def read_workbook_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The xlsx files anywhere under `folder`, laid out like the `workbooks` table.
 
     `path` is relative to the folder, and `file_id` is a hash of the path and the time of saving.
     """
-    files = (
-        (spark.readStream if stream else spark.read)
-        .format("binaryFile")
-        .schema(_BINARY_FILES)
-        .options(recursiveFileLookup=True, pathGlobFilter="*.xlsx")
-        .load(folder)
-    )
+    files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.xlsx")
     return files.selectExpr(
         "shiftrightunsigned(xxhash64(path, modificationTime), 1) AS file_id",
         f"substring(path, {len(SharedPath(spark, folder).uri()) + 2}) AS path",

@@ -8,6 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from ledgerloom.errors import RejectedRowsError
+from ledgerloom.parallel import for_each
 from ledgerloom.storage.store import TableStore
 
 QUARANTINE = "quarantine"
@@ -30,12 +31,14 @@ def set_aside(
     In strict mode any reject stops the job, but only after all of them are written.
     """
     quarantine = store.section(QUARANTINE)
-    failures: Counter[str] = Counter()
-    for name, rows in rejects.items():
-        counts = dict(quarantine.replace(name, rows).groupBy("reason").count().collect())
+
+    def write(name: str) -> Counter[str]:
+        counts = dict(quarantine.replace(name, rejects[name]).groupBy("reason").count().collect())
         if counts:
             _log.warning("Set aside in %s: %s", quarantine.root / name, counts)
-        failures.update(counts)
+        return Counter(counts)
+
+    failures = sum(for_each(store.spark, rejects, write).values(), Counter())
     if strict and failures:
         raise RejectedRowsError(failures)
     return dict(failures)

@@ -10,6 +10,9 @@ from ledgerloom.schemas import ddl
 from ledgerloom.storage.paths import SharedPath
 from ledgerloom.storage.scratch import scratch_folder
 
+# Some clusters turn the _SUCCESS marker off, but `has` depends on it.
+_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
 
 class TableStore:
     """Tables under `location`, one folder each; in scratch space if no location is given.
@@ -75,7 +78,7 @@ class TableStore:
             self.replace(f"{table}/{partition_by}={emptied}", rows.drop(partition_by).limit(0))
 
     def _overwrite(self, table: str, rows: DataFrame, partition_by: str | None, mode: str) -> None:
-        writer = rows.write.option("partitionOverwriteMode", mode)
+        writer = rows.write.option("partitionOverwriteMode", mode).option(_MARK_SUCCESS, True)
         writer.parquet(str(self.root / table), mode="overwrite", partitionBy=partition_by)
 
 

@@ -3,11 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.books import Books
 from ledgerloom.functions.dates import month_of
+from ledgerloom.functions.labels import dated_in
 from ledgerloom.functions.money import ratio, total
 from ledgerloom.ledger.actuals import classify_actuals
 from ledgerloom.ledger.statements import report_rows
-from ledgerloom.schemas import PROFIT_AND_LOSS, TOTAL
+from ledgerloom.schemas import BUDGET, PROFIT_AND_LOSS, TOTAL
+from ledgerloom.storage.scratch import stage
 from ledgerloom.storage.store import TableStore
 from ledgerloom.streaming.job import StreamJob
 
@@ -29,13 +32,12 @@ class BudgetAlerts(StreamJob):
     reads = "journal_lines"
     output_mode = "complete"
 
-    def __init__(self, store: TableStore, mapping: DataFrame, budget: DataFrame):
-        super().__init__(store)
-        self._mapping = mapping
-        self._cost_budget = _monthly(budget, "budget").where("budget < 0")
+    def __init__(self, store: TableStore, books: Books):
+        super().__init__(store, books)
+        self._cost_budget = stage(_monthly(books.plans(BUDGET), "budget").where("budget < 0"))
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
-        return _monthly(classify_actuals(arrivals, self._mapping), "actual")
+        return _monthly(classify_actuals(arrivals, self.books.mapping), "actual")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         over_budget = self._cost_budget.join(batch, ["category", "month"]).where("actual < budget")
@@ -50,5 +52,5 @@ class BudgetAlerts(StreamJob):
 
 
 def _monthly(rows: DataFrame, name: str) -> DataFrame:
-    dated = report_rows(rows, PROFIT_AND_LOSS).where("date IS NOT NULL")
+    dated = report_rows(rows, dated_in(PROFIT_AND_LOSS))
     return dated.groupBy("category", month_of()).agg(total("balance").alias(name))

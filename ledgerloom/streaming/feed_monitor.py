@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.books import Books
 from ledgerloom.functions.dates import month_of, parse_date
 from ledgerloom.storage.keyed import KeyedTable
-from ledgerloom.storage.scratch import stage
 from ledgerloom.storage.store import TableStore
 from ledgerloom.streaming.job import StreamJob
 
@@ -30,9 +30,10 @@ class FeedMonitor(StreamJob):
     name = "feed_by_hour"
     reads = "journal_changes"
     output_mode = "update"
+    state_grows = True
 
-    def __init__(self, store: TableStore):
-        super().__init__(store)
+    def __init__(self, store: TableStore, books: Books):
+        super().__init__(store, books)
         layout = {"hour_start": "timestamp_ntz", **dict.fromkeys(_COUNTS, "bigint")}
         self._hours = KeyedTable(store, self.name, layout, ("hour_start",), F.year("hour_start"))
 
@@ -50,7 +51,7 @@ class FeedMonitor(StreamJob):
         )
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self._hours.upsert(stage(batch, self.store.spark))
+        self._hours.upsert(batch)
 
     def read(self) -> DataFrame:
         return self._hours.read()

@@ -1,15 +1,25 @@
 """What the streaming jobs share: their source, their saved progress and how they are run."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from ledgerloom.books import Books
 from ledgerloom.schemas import ddl
 from ledgerloom.sources.tables import INPUT_TABLES
-from ledgerloom.storage.scratch import scratch_scope
+from ledgerloom.storage.scratch import scratch_scope, stage
 from ledgerloom.storage.store import TableStore
 
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def read_arrivals(
     spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None
@@ -24,15 +34,20 @@ def read_arrivals(
 class StreamJob(ABC):
     """A stream into tables of one store. Its progress is saved there too, so it can resume.
 
-    After a failure Spark repeats the last batch, so `write_batch` must be safe to repeat.
+    After a failure Spark repeats the last batch, so `write_batch` must be safe to repeat. A job
+    `reads` rows laid out like one of the input tables. If its `state_grows` with them, the state is
+    kept in RocksDB and not on the heap, unless the session names a state store itself.
     """
 
     name: str
     reads: str
     output_mode = "append"
+    state_grows = False
 
-    def __init__(self, store: TableStore):
+    def __init__(self, store: TableStore, books: Books):
+        """`books` supplies what stays fixed while the job runs, such as the mapping."""
         self.store = store
+        self.books = books
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
         """The streaming part of the job, including any state."""
@@ -51,18 +66,35 @@ class StreamJob(ABC):
 
         def write(batch: DataFrame, batch_id: int) -> None:
             with scratch_scope():
+                if self.output_mode != "append":
+                    # State is saved as its output is read, so read all of it, and only once.
+                    batch = stage(batch, self.store.spark)
                 self.write_batch(batch, batch_id)
 
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
+        writer = (
             self.transform(arrivals)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", str(self.store.root / "_progress" / self.name))
             .trigger(**trigger)
             .foreachBatch(write)
-            .start()
         )
+        with _defaults(arrivals.sparkSession, _STATE_ON_DISK if self.state_grows else {}):
+            return writer.start()
 
     def catch_up(self, arrivals: DataFrame) -> None:
         """Process everything that has arrived since the last run, then stop."""
         self.start(arrivals).awaitTermination()
+
+
+@contextmanager
+def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Fill in settings that the session lacks, for as long as a query needs to copy them."""
+    missing = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in missing:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in missing:
+            spark.conf.unset(key)

@@ -9,7 +9,6 @@ from ledgerloom.functions.labels import statement_table
 from ledgerloom.ledger.actuals import classify_actuals
 from ledgerloom.ledger.statements import as_ledger, split_measures
 from ledgerloom.schemas import STATEMENT, STATEMENT_TABLES
-from ledgerloom.storage.store import TableStore
 from ledgerloom.streaming.job import StreamJob
 
 UNROUTED = "unrouted"
@@ -25,12 +24,8 @@ class StatementRouter(StreamJob):
     name = "statements"
     reads = "journal_lines"
 
-    def __init__(self, store: TableStore, mapping: DataFrame):
-        super().__init__(store)
-        self._mapping = mapping
-
     def transform(self, arrivals: DataFrame) -> DataFrame:
-        lines = split_measures(as_ledger(classify_actuals(arrivals, self._mapping)))
+        lines = split_measures(as_ledger(classify_actuals(arrivals, self.books.mapping)))
         return lines.withColumn("destination", F.coalesce(statement_table(), F.lit(UNROUTED)))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.books import Books
 from ledgerloom.changes.feed import CHANGE_ORDER, line_states, live_lines
 from ledgerloom.changes.journal import StoredJournal
 from ledgerloom.functions.dates import month_of
@@ -21,12 +22,13 @@ _FIGURE = {"statement": "string", "category": "string", "month": "date"}
 class MonthlyTotals(StreamJob):
     """Totals of arriving journal lines, each line counted once however often it is delivered.
 
-    That takes a state entry for every line id ever seen; use Spark's RocksDB state store.
+    That takes a state entry for every line id ever seen.
     """
 
     name = "monthly_totals"
     reads = "journal_lines"
     output_mode = "update"
+    state_grows = True
 
     _LAYOUT = {
         **_FIGURE,
@@ -35,16 +37,16 @@ class MonthlyTotals(StreamJob):
         "last_written": "timestamp_ntz",
     }
 
-    def __init__(self, store: TableStore, mapping: DataFrame):
-        super().__init__(store)
-        self._mapping = mapping
+    def __init__(self, store: TableStore, books: Books):
+        super().__init__(store, books)
         by_year = F.expr("nvl(year(month), 0)")
         self._totals = KeyedTable(store, self.name, self._LAYOUT, tuple(_FIGURE), by_year)
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
-        lines = arrivals.drop("name", "account_id", "account_name", "move_id").dropDuplicates(["id"])
+        needed = ("id", "date", "account_code", "debit", "credit", "balance", "write_date")
+        lines = arrivals.select(*needed).dropDuplicates(["id"])
         return (
-            classify_actuals(lines, self._mapping)
+            classify_actuals(lines, self.books.mapping)
             .groupBy("statement", "category", month_of())
             .agg(
                 F.count("*").alias("line_count"),
@@ -56,7 +58,7 @@ class MonthlyTotals(StreamJob):
         )
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self._totals.upsert(stage(batch, self.store.spark))
+        self._totals.upsert(batch)
 
     def read(self) -> DataFrame:
         return self._totals.read()
@@ -75,21 +77,17 @@ class ChangeTotals(StreamJob):
 
     _LAYOUT = {**_FIGURE, "line_count": "bigint", "amount": TOTAL}
 
-    def __init__(
-        self, store: TableStore, mapping: DataFrame, extract: DataFrame, accounts: DataFrame
-    ):
-        """Open the job's tables, starting them from the journal `extract` on first use."""
-        super().__init__(store)
-        self._mapping = mapping
-        self._accounts = accounts
+    def __init__(self, store: TableStore, books: Books):
+        """Open the job's tables, starting them from the books' journal on first use."""
+        super().__init__(store, books)
         self._state = store.section(f"_state/{self.name}")
-        self._journal = StoredJournal(self._state, extract)
+        self._journal = StoredJournal(self._state, books.journal)
         if not self._state.has(_after_batches(0)):
             opening = store.replace(self.name, _added_up(self._contribution(self._journal.read())))
             self._state.replace(_after_batches(0), opening)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        states = stage(line_states(batch, self._accounts), self.store.spark)
+        states = stage(line_states(batch, self.books.accounts), self.store.spark)
         previous, current = _after_batches(batch_id), _after_batches(batch_id + 1)
         if not self._state.has(current):
             before = self._journal.states_of(states)
@@ -107,7 +105,7 @@ class ChangeTotals(StreamJob):
         return self.store.read(self.name, self._LAYOUT)
 
     def _contribution(self, lines: DataFrame, sign: int = 1) -> DataFrame:
-        return classify_actuals(lines, self._mapping).select(
+        return classify_actuals(lines, self.books.mapping).select(
             "statement",
             "category",
             month_of(),

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.books import Books
 from ledgerloom.functions.dates import month_of
 from ledgerloom.functions.labels import blank_if_null
 from ledgerloom.functions.money import total
@@ -28,9 +29,8 @@ class WorkbookIntake(StreamJob):
     name = "plan_cells"
     reads = "workbooks"
 
-    def __init__(self, store: TableStore, mapping: DataFrame):
-        super().__init__(store)
-        self._mapping = mapping
+    def __init__(self, store: TableStore, books: Books):
+        super().__init__(store, books)
         bucket = hash_bucket(store, self.name, "path")
         self._cells = KeyedTable(store, self.name, PLAN_CELLS, ("path",), bucket)
 
@@ -48,7 +48,7 @@ class WorkbookIntake(StreamJob):
     def read(self) -> DataFrame:
         """The stored cells that have a statement, totalled by version, labels and month."""
         return (
-            label_by_number(self.cells(), self._mapping)
+            label_by_number(self.cells(), self.books.mapping)
             .where("statement IS NOT NULL")
             .groupBy("version", "statement", blank_if_null("category"), month_of())
             .agg(
