@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.changes.feed import live_lines
 from ledgerloom.ledger.actuals import classify_actuals
-from ledgerloom.operators.lookup import join_side
+from ledgerloom.operators.lookup import lookup
 from ledgerloom.schemas import TOTAL
 
 _COMPARED = ("date", "account_code", "statement", "category", "balance")
@@ -21,7 +21,7 @@ def diff_actuals(journal: DataFrame, states: DataFrame, mapping: DataFrame) -> D
         return classify_actuals(lines, mapping).select(F.struct("id", *_COMPARED).alias(name))
 
     side_by_side = [f"{age}.{name} AS {age}_{name}" for name in _COMPARED for age in ("old", "new")]
-    old = side(journal.join(join_side(states.select("id")), "id", "semi"), "old").distinct()
+    old = side(lookup(journal, states.select("id"), "id", "semi"), "old").distinct()
     return (
         old.join(side(live_lines(states), "new"), F.expr("old.id = new.id"), "full")
         .where("old IS DISTINCT FROM new")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.changes.feed import CHANGE_ORDER, LINE_STATE, live_lines
 from ledgerloom.schemas import JOURNAL_LINES
+from ledgerloom.session import shuffle_partitions
 from ledgerloom.storage.keyed import KeyedTable
 from ledgerloom.storage.store import TableStore
 
@@ -20,21 +21,20 @@ class StoredJournal:
     however the ids are spread.
     """
 
-    def __init__(self, store: TableStore, extract: DataFrame):
-        """Open the journal in `store`, starting it from `extract` if it is not there yet."""
-        ranges = int(store.spark.conf.get("spark.sql.shuffle.partitions"))
+    def __init__(self, table: KeyedTable):
+        self._table = table
 
-        def choose_buckets() -> dict:
-            ids = max(extract.count() // ranges, _MIN_IDS_PER_RANGE)
-            return {"ids_per_range": ids, "buckets": 2 * ranges}
-
-        chosen = store.setting(_TABLE, choose_buckets)
+    @classmethod
+    def open(cls, store: TableStore, extract: DataFrame) -> "StoredJournal":
+        """The journal in `store`, started from `extract` if it is not there yet."""
+        chosen = store.setting(_TABLE, lambda: _choose_buckets(extract))
         bucket = F.expr("pmod(id div {ids_per_range}, {buckets})".format(**chosen))
-        self._table = KeyedTable(store, _TABLE, LINE_STATE, key=("id",), bucket=bucket)
+        table = KeyedTable(store, _TABLE, LINE_STATE, key=("id",), bucket=bucket)
         if not store.has(_TABLE):
             lines = extract.select(*JOURNAL_LINES).distinct()
             unchanged = [f"CAST(NULL AS {LINE_STATE[name]}) AS {name}" for name in CHANGE_ORDER]
-            self._table.load(lines.selectExpr("*", *unchanged, "false AS deleted"))
+            table.load(lines.selectExpr("*", *unchanged, "false AS deleted"))
+        return cls(table)
 
     def merge(self, states: DataFrame) -> None:
         """Take over the line states that are newer than those stored."""
@@ -46,3 +46,10 @@ class StoredJournal:
 
     def read(self) -> DataFrame:
         return live_lines(self._table.read())
+
+
+def _choose_buckets(extract: DataFrame) -> dict[str, int]:
+    """A range per shuffle partition for the extract, and as many again to grow into."""
+    ranges = shuffle_partitions(extract.sparkSession)
+    ids_per_range = max(extract.count() // ranges, _MIN_IDS_PER_RANGE)
+    return {"ids_per_range": ids_per_range, "buckets": 2 * ranges}

@@ -10,7 +10,7 @@ from ledgerloom.functions.dates import month_of
 from ledgerloom.functions.money import total
 from ledgerloom.ledger.actuals import classify_actuals
 from ledgerloom.ledger.statements import as_ledger, build_ledger
-from ledgerloom.operators.lookup import join_side
+from ledgerloom.operators.lookup import lookup
 from ledgerloom.operators.ranking import newest
 from ledgerloom.schemas import ACTUALS, JOURNAL_FIELDS, LEDGER
 from ledgerloom.storage.scratch import stage
@@ -47,13 +47,14 @@ class MonthlyLedger:
         deciding = stage(newest(known, key=["id"], by=CHANGE_ORDER))
         arriving = _with_period(as_ledger(classify_actuals(live_lines(deciding), self._mapping)))
 
-        changed = join_side(deciding.selectExpr("string(id) AS id", f"'{ACTUALS}' AS version"))
+        changed = deciding.selectExpr("string(id) AS id", f"'{ACTUALS}' AS version")
         stored = self.read()
-        leaving = stored.join(changed, ["id", "version"], "semi")
+        leaving = lookup(stored, changed, ["id", "version"], "semi")
         touched = leaving.select("period").union(arriving.select("period")).distinct()
         periods = sorted(row.period for row in touched.collect())
 
-        kept = stored.where(F.col("period").isin(periods)).join(changed, ["id", "version"], "anti")
+        affected = stored.where(F.col("period").isin(periods))
+        kept = lookup(affected, changed, ["id", "version"], "anti")
         self._store.replace_partitions(_TABLE, arriving.unionByName(kept), "period", periods)
         return periods
 

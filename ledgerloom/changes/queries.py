@@ -14,7 +14,7 @@ from ledgerloom.storage.store import TableStore
 def journal_upsert(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Merge the change feed into a stored journal, which the first run starts from the extract."""
     books = Books(spark, data_dir)
-    journal = StoredJournal(TableStore(spark, target), books.journal)
+    journal = StoredJournal.open(TableStore(spark, target), books.journal)
     journal.merge(_changed_lines(books))
     return journal.read()
 

@@ -37,16 +37,23 @@ _OPTIONS = {
     "legacy_labels": {"action": "store_true", "help": "label actuals in the old spellings"},
     "jdbc_url": {"required": True, "help": "JDBC URL of the database"},
     "jdbc_properties": {"type": Path, "help": "file of key=value lines, such as user and password"},
+    "table_names": {
+        "nargs": "+",
+        "default": [],
+        "metavar": "TABLE=NAME",
+        "help": "other names for tables in the database",
+    },
     "arrivals": {"required": True, "help": "folder in which new Parquet files land"},
     "every": {"help": "keep running with a batch every so often, such as '1 minute'"},
     "files_per_batch": {"type": int, "help": "most files to take in one batch"},
 }
 
 _REFRESH_OPTIONS = [field.name for field in fields(RefreshOptions)]
+_DATABASE_OPTIONS = ["jdbc_url", "jdbc_properties", "table_names"]
 _STREAM_OPTIONS = ["target", "arrivals", "every", "files_per_batch"]
 
 # Parameters that take several options to fill.
-_COMPOUND = {"options": _REFRESH_OPTIONS, "database": ["jdbc_url", "jdbc_properties"]}
+_COMPOUND = {"options": _REFRESH_OPTIONS, "database": _DATABASE_OPTIONS}
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
@@ -98,7 +105,7 @@ def _run_query(query: Callable, spark: SparkSession, arguments: Namespace) -> Da
         if parameter == "options":
             return RefreshOptions(*[getattr(arguments, name) for name in _REFRESH_OPTIONS])
         if parameter == "database":
-            return Database(spark, arguments.jdbc_url, _read_properties(arguments.jdbc_properties))
+            return _database(spark, arguments)
         return getattr(arguments, parameter)
 
     return query(spark, arguments.data_dir, *map(value, _parameters(query)))
@@ -111,7 +118,14 @@ def _run_stream(kind: type[StreamJob], spark: SparkSession, arguments: Namespace
     return job.read()
 
 
-def _read_properties(file: Path | None) -> dict[str, str]:
-    lines = file.read_text(encoding="utf-8").splitlines() if file else []
-    pairs = [line.split("=", 1) for line in lines if "=" in line and not line.startswith("#")]
+def _database(spark: SparkSession, arguments: Namespace) -> Database:
+    file = arguments.jdbc_properties
+    properties = _key_values(file.read_text(encoding="utf-8").splitlines() if file else [])
+    return Database(spark, arguments.jdbc_url, properties, _key_values(arguments.table_names))
+
+
+def _key_values(lines: Sequence[str]) -> dict[str, str]:
+    pairs = [line.split("=", 1) for line in lines if line.strip() and not line.startswith("#")]
+    if any(len(pair) != 2 for pair in pairs):
+        raise InputError("Database properties and table names must have the form key=value")
     return {key.strip(): value.strip() for key, value in pairs}

@@ -10,7 +10,7 @@ from ledgerloom.functions.codes import PREFIX_DEPTHS, code_stem, is_unusable, pr
 from ledgerloom.functions.labels import in_statement
 from ledgerloom.functions.money import total
 from ledgerloom.mapping.labelling import label_by_prefix
-from ledgerloom.operators.lookup import join_side
+from ledgerloom.operators.lookup import lookup
 from ledgerloom.plans.sheets import period_cells
 from ledgerloom.schemas import LABELS, TOTAL
 
@@ -46,23 +46,23 @@ def dropped_plan_lines(sheets: Mapping[str, DataFrame], mapping: DataFrame) -> D
         ).withColumn("version", F.lit(version))
         for version, sheet in sheets.items()
     ]
-    has_statement = F.isnotnull("statement").alias("has_statement")
-    mapped = join_side(mapping.select("account_number", has_statement))
+    mapped = mapping.selectExpr("account_number", "statement IS NOT NULL AS has_statement")
     reason = """CASE WHEN account_number IS NULL THEN 'no_number'
                      WHEN has_statement IS NULL THEN 'no_match' ELSE 'no_statement' END"""
     dropped = (
         reduce(DataFrame.union, lines)
-        .join(mapped, "account_number", "left")
-        .where("has_statement IS NOT TRUE")
-        .groupBy("version", "account_number", F.expr(reason).alias("reason"))
+        .groupBy("version", "account_number")
         .agg(F.count("*").alias("sheet_rows"), total("amount").alias("amount"))
+        .transform(lookup, mapped, "account_number", "left")
+        .where("has_statement IS NOT TRUE")
+        .selectExpr("version", "account_number", f"{reason} AS reason", "sheet_rows", "amount")
     )
     prefixes = """if(account_number >= 10,
                      transform(sequence(1, length(account_number) - 1),
                                digits -> bigint(left(account_number, digits))), NULL)"""
     return (
         dropped.withColumn("prefix", F.explode_outer(F.expr(prefixes)))
-        .join(mapped.withColumnRenamed("account_number", "prefix"), "prefix", "left")
+        .transform(lookup, mapped.withColumnRenamed("account_number", "prefix"), "prefix", "left")
         .groupBy(*dropped.columns)
         .agg(F.expr("max(prefix) FILTER (WHERE has_statement)").alias("suggested_number"))
     )

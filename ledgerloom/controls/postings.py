@@ -11,7 +11,7 @@ from ledgerloom.functions.dates import parse_date
 from ledgerloom.functions.labels import wording
 from ledgerloom.functions.money import ratio, total
 from ledgerloom.operators.cumulative import cumulate, lower_median, running_min, running_sum
-from ledgerloom.operators.lookup import join_side
+from ledgerloom.operators.lookup import lookup
 from ledgerloom.schemas import MONEY
 from ledgerloom.storage.scratch import stage
 
@@ -47,7 +47,7 @@ def duplicate_postings(journal: DataFrame, within_days: int = 3) -> DataFrame:
         .agg(F.min("id").alias("posting"), F.expr("min(move_id) < max(move_id) AS recurs"))
         .where("recurs")
     )
-    repeats = lines.join(join_side(recurring), alike).select(
+    repeats = lookup(lines, recurring, alike).select(
         "posting", "id", "move_id", "account_id", "balance", parse_date("date").alias("date")
     )
     suspects = stage(repeats.distinct()).where("date IS NOT NULL")
@@ -85,11 +85,11 @@ def posting_outliers(journal: DataFrame, min_lines: int = 20, spreads: int = 10)
     excess = (size - F.col("usual_size")).cast(MONEY)
 
     usual = lower_median(lines.withColumn("usual_size", size), ["account_id"], "usual_size")
-    compared = lines.join(join_side(usual.where(F.col("count") >= min_lines)), "account_id")
+    compared = lookup(lines, usual.where(F.col("count") >= min_lines), "account_id")
     distances = compared.withColumn("spread", F.abs(excess))
     norms = lower_median(distances, ["account_id", "usual_size"], "spread")
     return (
-        lines.join(join_side(norms.where("spread > 0")), "account_id")
+        lookup(lines, norms.where("spread > 0"), "account_id")
         .where(excess > spreads * F.col("spread"))
         .select(*lines.columns, "usual_size", "spread", ratio(excess, "spread").alias("score"))
     )

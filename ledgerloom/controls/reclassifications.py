@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.labels import in_statement
 from ledgerloom.functions.money import total
 from ledgerloom.operators.components import connected_components
-from ledgerloom.operators.lookup import join_side
+from ledgerloom.operators.lookup import lookup
 from ledgerloom.schemas import PROFIT_AND_LOSS
 from ledgerloom.storage.scratch import stage
 
@@ -24,9 +24,7 @@ def account_groups(actuals: DataFrame) -> DataFrame:
         .where("wholly_in_pnl")
     )
     lines = actuals.where("account_id IS NOT NULL")
-    links = lines.selectExpr("move_id", "account_id AS b").join(
-        join_side(reclassifications), "move_id"
-    )
+    links = lookup(lines.selectExpr("move_id", "account_id AS b"), reclassifications, "move_id")
     amounts = lines.groupBy("account_id").agg(total("balance").alias("amount"))
     linked = connected_components(links).withColumnRenamed("node", "account_id")
     members = stage(linked.join(amounts, "account_id"))
@@ -35,4 +33,4 @@ def account_groups(actuals: DataFrame) -> DataFrame:
         F.count("*").alias("group_size"),
         total("amount").alias("group_amount"),
     )
-    return members.join(join_side(groups), "component").drop("component", "amount")
+    return lookup(members, groups, "component").drop("component", "amount")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.lookup import join_side
+from ledgerloom.operators.lookup import lookup
 
 
 def match_templates(accounts: DataFrame, templates: DataFrame) -> DataFrame:
@@ -18,7 +18,7 @@ def match_templates(accounts: DataFrame, templates: DataFrame) -> DataFrame:
     prefixes = "if(code != '', transform(sequence(1, length(code)), n -> left(code, n)), NULL)"
     return (
         accounts.select("id", "code", F.explode_outer(F.expr(prefixes)).alias("prefix"))
-        .join(join_side(by_code), "prefix", "left")
+        .transform(lookup, by_code, "prefix", "left")
         .where("template IS NOT NULL OR prefix IS NULL OR prefix = code")
         .groupBy("id", "code")
         .agg(F.max_by("template", F.length("template.code")).alias("template"))

@@ -10,7 +10,7 @@ from ledgerloom.functions.codes import is_unusable
 from ledgerloom.functions.dates import parse_date
 from ledgerloom.ledger.actuals import BAD_CODE
 from ledgerloom.mapping.dimension import BAD_NUMBER, REPEATED_NUMBER, unused_rows
-from ledgerloom.operators.lookup import join_side
+from ledgerloom.operators.lookup import lookup
 from ledgerloom.storage.quarantine import QUARANTINE
 from ledgerloom.storage.store import TableStore
 
@@ -41,9 +41,9 @@ def validate(books: Books, store: TableStore) -> DataFrame:
         _listed(faulty_lines, journal),
         _repeated_lines(journal),
     ]
-    numbers = join_side(books.mapping.select("account_number"))
+    numbers = books.mapping.select("account_number")
     for table, rule in _UNKNOWN_NUMBER.items():
-        unknown = books.table(table).join(numbers, "account_number", "anti")
+        unknown = lookup(books.table(table), numbers, "account_number", "anti")
         failures.append(_listed(unknown.withColumn("rule_name", F.lit(rule)), books.table(table)))
     failed = store.section(QUARANTINE).replace("validation", reduce(DataFrame.union, failures))
 
@@ -69,5 +69,6 @@ def _listed(failing: DataFrame, table: DataFrame, row_count: str = "1L") -> Data
 
 def _repeated_lines(journal: DataFrame) -> DataFrame:
     """A line that occurs n times is listed once, standing for the n - 1 surplus rows."""
-    repeated = journal.groupBy(*journal.columns).count().where("count > 1")
-    return _listed(repeated.withColumn("rule_name", F.lit(_REPEATED_ID)), journal, "count - 1")
+    repeated = journal.groupBy("id").count().where("count > 1")
+    copies = lookup(journal, repeated, "id").withColumn("rule_name", F.lit(_REPEATED_ID))
+    return _listed(copies, journal, row_count="count - 1").distinct()

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.lookup import join_side
+from ledgerloom.operators.lookup import lookup
 from ledgerloom.operators.ranking import newest
 from ledgerloom.schemas import LABELS
 
@@ -33,7 +33,7 @@ def unused_rows(sheet: DataFrame) -> DataFrame:
     rows = sheet.withColumn("_number", F.expr(_WHOLE_NUMBER))
     winners = rows.groupBy("_number").agg(F.max("sheet_row").alias("overruled_by"))
     return (
-        rows.join(join_side(winners), "_number", "left")
+        lookup(rows, winners, "_number", "left")
         .where("sheet_row IS DISTINCT FROM overruled_by")
         .withColumn("reason", F.when(F.isnull("_number"), BAD_NUMBER).otherwise(REPEATED_NUMBER))
         .drop("_number")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.codes import PREFIX_DEPTHS, STEM_LENGTH, code_stem
-from ledgerloom.operators.lookup import join_side
+from ledgerloom.operators.lookup import broadcast_if_small, lookup
 from ledgerloom.schemas import LABELS
 
 LEVELS = [f"level{depth}" for depth in PREFIX_DEPTHS]
@@ -21,7 +21,7 @@ def join_prefixes(
     numbers as short as a prefix can match, so at most 100,000 numbers take part. The joins share
     one broadcast, and the lines are labelled where they are read.
     """
-    side = join_side(mapping.where(f"account_number BETWEEN 0 AND {10**STEM_LENGTH - 1}"))
+    side = broadcast_if_small(mapping.where(f"account_number BETWEEN 0 AND {10**STEM_LENGTH - 1}"))
     # The stem is parsed once; dividing by a power of ten then drops its last digits.
     joined = (
         rows.alias("line")
@@ -68,8 +68,7 @@ def label_as_dated(lines: DataFrame, history: DataFrame) -> DataFrame:
 
 def label_by_number(rows: DataFrame, mapping: DataFrame) -> DataFrame:
     """Add the labels of the mapping row with exactly this `account_number`, or else nulls."""
-    side = join_side(mapping.select("account_number", *LABELS))
-    return rows.join(side, "account_number", "left")
+    return lookup(rows, mapping.select("account_number", *LABELS), "account_number", "left")
 
 
 def trace_labels(journal: DataFrame, mapping: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from ledgerloom.functions.codes import code_stem
 from ledgerloom.functions.labels import words
 from ledgerloom.functions.money import total
 from ledgerloom.operators.cumulative import cumulate, running_count
-from ledgerloom.operators.lookup import join_side
+from ledgerloom.operators.lookup import lookup
 from ledgerloom.storage.scratch import stage
 
 ASPECTS = ("accounts", "amount", "wording", "timing")
@@ -41,8 +41,8 @@ def rank_entries(actuals: DataFrame) -> DataFrame:
     parts = [f"{aspect}_bits" for aspect in ASPECTS]
     named = [F.expr(f"({aspect}_bits AS bits, '{aspect}' AS name)") for aspect in ASPECTS]
     scored = (
-        entries.join(join_side(shapes), ["families", "magnitude"])
-        .join(join_side(moments), "moment")
+        lookup(entries, shapes, ["families", "magnitude"])
+        .transform(lookup, moments, "moment")
         .select(
             "move_id",
             F.round(F.expr(" + ".join(parts)), 4).alias("score"),
@@ -80,12 +80,12 @@ def _describe_entries(actuals: DataFrame) -> DataFrame:
     word_bits = (
         lines.groupBy("category", "first_word")
         .count()
-        .join(join_side(in_category), "category")
+        .transform(lookup, in_category, "category")
         .withColumn("bits", _bits(F.col("count"), F.col("category_lines")))
     )
     # There are only a few hundred families and sides, which bounds the set for any entry.
     return (
-        lines.join(join_side(word_bits), ["category", "first_word"])
+        lookup(lines, word_bits, ["category", "first_word"])
         .groupBy("move_id")
         .agg(
             F.min("date").alias("date"),

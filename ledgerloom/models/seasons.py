@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.labels import dated_in
-from ledgerloom.operators.lookup import join_side
+from ledgerloom.operators.lookup import lookup
 from ledgerloom.schemas import PROFIT_AND_LOSS
 from ledgerloom.storage.scratch import stage
 
@@ -61,7 +61,7 @@ def cluster_seasons(actuals: DataFrame, clusters: int = 4, seed: int = 0) -> Sea
         )
     )
     squares = "zip_with(profile, curve, (own, usual) -> pow(own - usual, 2))"
-    accounts = assigned.join(join_side(curves), "cluster_id").selectExpr(
+    accounts = lookup(assigned, curves, "cluster_id").selectExpr(
         "account_id",
         "line_count",
         "peak_month",

@@ -14,7 +14,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.lookup import join_side
+from ledgerloom.operators.lookup import lookup
 from ledgerloom.storage.scratch import stage
 
 IN_MEMORY_EDGES = 200_000
@@ -57,10 +57,9 @@ def _choose_representatives(edges: DataFrame, seed: int) -> DataFrame:
 
 def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     """Replace the nodes in `column` by their component, where `labels` has one."""
-    side = join_side(labels.selectExpr(f"node AS {column}", "component AS _label"))
-    return rows.join(side, column, "left").withColumn(column, F.coalesce("_label", column)).drop(
-        "_label"
-    )
+    renamed = labels.selectExpr(f"node AS {column}", "component AS _label")
+    labelled = lookup(rows, renamed, column, "left")
+    return labelled.withColumn(column, F.coalesce("_label", column)).drop("_label")
 
 
 def _union_find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from ledgerloom.functions.money import or_zero
+from ledgerloom.session import shuffle_partitions
 
 CUTS_PER_PARTITION = 16
 MAX_CUTS = 32_767
@@ -117,8 +118,7 @@ def _sample_cuts(positioned: DataFrame, by: Sequence[str]) -> tuple[Column, Colu
     The first tells whether the row's group has a cut. The second numbers the row's slice: odd on
     a cut, even between two.
     """
-    partitions = int(positioned.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    wanted = min(partitions * CUTS_PER_PARTITION, MAX_CUTS // 2)
+    wanted = min(shuffle_partitions(positioned.sparkSession) * CUTS_PER_PARTITION, MAX_CUTS // 2)
     group_hash = f"xxhash64({', '.join(['0', *by])})"
     sample = (
         positioned.sample(wanted / max(positioned.count(), wanted), seed=0)

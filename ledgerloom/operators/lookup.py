@@ -1,28 +1,75 @@
-"""Joins of a large, possibly skewed table to a smaller one."""
+"""Joins of many rows, perhaps mostly of one key, to a table with few rows per key."""
+
+import json
+from collections.abc import Sequence
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.session import shuffle_partitions
 from ledgerloom.storage.scratch import stage
 
 # In compressed Parquet bytes; the hash table built from them is several times larger.
 BROADCAST_LIMIT = 16 * 1024 * 1024
 
+_CELLS_PER_PARTITION = 4
+_MAX_CELLS = 65_536
+
 
-def _fits_broadcast(table: DataFrame) -> bool:
-    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= BROADCAST_LIMIT
+def lookup(
+    rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """An inner, left, semi or anti join: by broadcast if `table` is small, and salted if not."""
+    keys = [on] if isinstance(on, str) else list(on)
+    table, is_small = _sized(table)
+    if is_small:
+        return rows.join(F.broadcast(table), keys, how)
+    return _salted_join(rows, table, keys, how)
 
 
-def join_side(table: DataFrame) -> DataFrame:
-    """Prepare `table` to be the right side of a join: broadcast if small, shuffled if not.
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """For the joins that `lookup` cannot express: on streams, or on more than equal columns.
 
-    The optimizer's size estimate is far too high after filters, joins and aggregations, so a
-    table that seems too large is staged and judged by its files. One that really is large is
-    joined by shuffle. Staging helps there too: adaptive execution splits a hot key only if both
-    sides come straight from a shuffle, which the output of an aggregation does not.
+    A large table is joined by shuffle, and hot keys are left to adaptive execution.
     """
-    if not _fits_broadcast(table):
-        table = stage(table)
-        if not _fits_broadcast(table):
-            return table
-    return F.broadcast(table)
+    table, is_small = _sized(table)
+    return F.broadcast(table) if is_small else table
+
+
+def _sized(table: DataFrame) -> tuple[DataFrame, bool]:
+    """The table, and whether it is within BROADCAST_LIMIT.
+
+    The optimizer's estimate is far too high after filters, joins and aggregations, so a table
+    that seems too large is staged and judged by its files.
+    """
+    if _estimated_bytes(table) <= BROADCAST_LIMIT:
+        return table, True
+    table = stage(table)
+    return table, _estimated_bytes(table) <= BROADCAST_LIMIT
+
+
+def _estimated_bytes(table: DataFrame) -> int:
+    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
+def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
+    """A shuffle join that shares a hot key's rows among tasks, each with a copy of its match.
+
+    Keys are hashed into a fixed number of cells, and a first pass counts the rows in each. A cell
+    gets one salt for each task's worth of rows. Adaptive execution would not do instead: it goes
+    by compressed bytes, and a million copies of one row compress to almost nothing.
+    """
+    tasks = min(shuffle_partitions(rows.sparkSession), _MAX_CELLS // _CELLS_PER_PARTITION)
+    cells = tasks * _CELLS_PER_PARTITION
+    # Equal keys hash alike only if they have the same type on both sides.
+    typed_keys = [F.col(key).cast(rows.schema[key].dataType) for key in keys]
+    cell = F.pmod(F.xxhash64(*typed_keys), F.lit(cells)).cast("int")
+    counts = dict(rows.groupBy(cell).count().collect())
+    rows_per_task = max(sum(counts.values()) / tasks, 1)
+    salts_by_cell = [ceil(counts.get(number, 1) / rows_per_task) for number in range(cells)]
+    salts = F.get(F.from_json(F.lit(json.dumps(salts_by_cell)), "array<int>"), cell)
+
+    salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")

@@ -12,7 +12,6 @@ from ledgerloom.functions.dates import month_of, year_of
 from ledgerloom.functions.labels import dated_in
 from ledgerloom.functions.money import ratio, total
 from ledgerloom.ledger.statements import report_rows
-from ledgerloom.operators.lookup import join_side
 from ledgerloom.schemas import ACTUALS, BUDGET, PROFIT_AND_LOSS, TOTAL
 
 _REPHASED = f"category string, account_code string, month date, original {TOTAL}, rephased double"
@@ -44,7 +43,7 @@ def rephase_budget(ledger: DataFrame, passes: int = 20) -> DataFrame:
         .select("category", "month_no", ratio("size", whole_year).alias("share"))
     )
     return (
-        cells.join(join_side(season), ["category", "month_no"], "left")
+        cells.join(season, ["category", "month_no"], "left")
         .groupBy("category", "year")
         .applyInPandas(lambda year: _fit(year, passes), _REPHASED)
     )

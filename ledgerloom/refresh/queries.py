@@ -1,7 +1,5 @@
 """Entry points that publish the reporting tables and return control totals of what they wrote."""
 
-from hashlib import sha256
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,8 +60,7 @@ def database_publish(
 
     Without a database, this makes a trial run into one that lives inside the process.
     """
-    if database is None:
-        database = Database.in_process(spark, sha256(str(data_dir).encode()).hexdigest())
+    database = database or Database.in_process(spark)
     inputs = from_tables(Books(spark, data_dir))
     refresh_database(inputs, database, TableStore(spark, target), options)
     name_bytes = F.expr("coalesce(sum(octet_length(name)), 0)")

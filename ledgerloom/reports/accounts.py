@@ -11,7 +11,6 @@ from ledgerloom.functions.dates import month_of, parse_date, reporting_day, year
 from ledgerloom.functions.labels import dated_in
 from ledgerloom.functions.money import ratio, total
 from ledgerloom.operators.cumulative import cumulate, group_sum, running_count, running_sum
-from ledgerloom.operators.lookup import join_side
 from ledgerloom.schemas import PROFIT_AND_LOSS, TOTAL
 from ledgerloom.storage.scratch import stage
 
@@ -69,7 +68,7 @@ def prefix_rollup(journal: DataFrame, mapping: DataFrame) -> DataFrame:
         stems.withColumn("depth", F.explode(F.lit(list(PREFIX_DEPTHS))))
         .groupBy("depth", prefix_number("stem", F.col("depth")).alias("prefix"), "year")
         .agg(F.sum("lines").alias("line_count"), *[total(name).alias(name) for name in amounts])
-        .join(join_side(descriptions), "prefix", "left")
+        .join(descriptions, "prefix", "left")
         .select("depth", "prefix", "year", "description", "line_count", *amounts)
     )
 

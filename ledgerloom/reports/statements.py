@@ -8,7 +8,6 @@ from ledgerloom.functions.labels import dated_in, in_statement
 from ledgerloom.functions.money import ratio, total, version_total
 from ledgerloom.ledger.statements import report_rows
 from ledgerloom.operators.calendar import fill_calendar
-from ledgerloom.operators.lookup import join_side
 from ledgerloom.operators.ranking import top_distinct
 from ledgerloom.schemas import ACTUALS, BUDGET, FORECAST, PROFIT_AND_LOSS
 
@@ -51,7 +50,7 @@ def pnl_by_month(ledger: DataFrame, mapping: DataFrame) -> DataFrame:
             ],
             total("balance").alias("total"),
         )
-        .join(join_side(sort_order), "category", "left")
+        .join(sort_order, "category", "left")
         .select("year", "version", "category", "sub_category", "sort_order", *months, "total")
     )
 

@@ -23,3 +23,8 @@ def get_session(
     if master:
         builder = builder.master(master)
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many ways the session splits a shuffle, which the jobs take as the cluster's width."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.schemas import WORKBOOKS, ddl
+from ledgerloom.session import shuffle_partitions
 from ledgerloom.sources import xlsx
 from ledgerloom.sources.xlsx import HEADER_ROW
 from ledgerloom.storage.paths import SharedPath
@@ -50,12 +51,10 @@ def sheet_rows(workbooks: DataFrame, sheet: str) -> DataFrame:
     `cells[i]` and `header[i]` are in column i + 1, null if empty. Every file gives a row for
     HEADER_ROW; if the file is unreadable or lacks the sheet, that row says so in `problem`.
     """
-    spark = workbooks.sparkSession
     # Decoding costs far more per byte than reading, so the scan's own splits are too coarse.
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return (
         workbooks.select(*WORKBOOKS)
-        .repartition(tasks, "file_id")
+        .repartition(shuffle_partitions(workbooks.sparkSession), "file_id")
         .mapInArrow(partial(xlsx.decode_files, sheet=sheet), ddl(SHEET_ROWS))
     )
 

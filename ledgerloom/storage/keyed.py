@@ -6,15 +6,15 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.lookup import join_side
+from ledgerloom.operators.lookup import lookup
 from ledgerloom.operators.ranking import newest
+from ledgerloom.session import shuffle_partitions
 from ledgerloom.storage.store import TableStore
 
 
 def hash_bucket(store: TableStore, table: str, key: str) -> Column:
     """Spread a table's keys over as many buckets as its first writer had shuffle partitions."""
-    partitions = int(store.spark.conf.get("spark.sql.shuffle.partitions"))
-    buckets = store.setting(table, lambda: {"buckets": partitions})["buckets"]
+    buckets = store.setting(table, lambda: {"buckets": shuffle_partitions(store.spark)})["buckets"]
     return F.pmod(F.xxhash64(key), F.lit(buckets))
 
 
@@ -79,8 +79,8 @@ class KeyedTable:
     def _match(self, stored: DataFrame, keys: DataFrame, how: str) -> DataFrame:
         # Structs are equal if their nulls are, so a null is a key like any other.
         key = F.struct(*self.key)
-        wanted = join_side(keys.select(key.alias("_key")).distinct())
-        return stored.join(wanted, key == F.col("_key"), how)
+        wanted = keys.select(key.alias("_key")).distinct()
+        return lookup(stored.withColumn("_key", key), wanted, "_key", how).drop("_key")
 
     def _bucketed(self, rows: DataFrame) -> DataFrame:
         return rows.select(*self.layout, self.bucket.cast("int").alias("bucket"))

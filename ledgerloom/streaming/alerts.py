@@ -12,7 +12,7 @@ from ledgerloom.ledger.statements import report_rows
 from ledgerloom.schemas import BUDGET, PROFIT_AND_LOSS, TOTAL
 from ledgerloom.storage.scratch import stage
 from ledgerloom.storage.store import TableStore
-from ledgerloom.streaming.job import StreamJob
+from ledgerloom.streaming.job import SMALL_STATE, StreamJob
 
 _ALERTS = {
     "category": "string",
@@ -31,6 +31,7 @@ class BudgetAlerts(StreamJob):
     name = "budget_alerts"
     reads = "journal_lines"
     output_mode = "complete"
+    settings = SMALL_STATE
 
     def __init__(self, store: TableStore, books: Books):
         super().__init__(store, books)

@@ -7,7 +7,7 @@ from ledgerloom.books import Books
 from ledgerloom.functions.dates import month_of, parse_date
 from ledgerloom.storage.keyed import KeyedTable
 from ledgerloom.storage.store import TableStore
-from ledgerloom.streaming.job import StreamJob
+from ledgerloom.streaming.job import LARGE_STATE, StreamJob
 
 # Each count and the facts that it counts.
 _COUNTS = {
@@ -30,7 +30,7 @@ class FeedMonitor(StreamJob):
     name = "feed_by_hour"
     reads = "journal_changes"
     output_mode = "update"
-    state_grows = True
+    settings = LARGE_STATE
 
     def __init__(self, store: TableStore, books: Books):
         super().__init__(store, books)

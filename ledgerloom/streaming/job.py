@@ -13,13 +13,17 @@ from ledgerloom.sources.tables import INPUT_TABLES
 from ledgerloom.storage.scratch import scratch_scope, stage
 from ledgerloom.storage.store import TableStore
 
-_STATE_ON_DISK = {
+# Settings for a job whose state grows with its input: on disk, and saved as changes only.
+LARGE_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Settings for a job with little state. Every state partition writes a file for every batch.
+SMALL_STATE = {"spark.sql.shuffle.partitions": "8"}
+
 
 def read_arrivals(
     spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None
@@ -35,14 +39,13 @@ class StreamJob(ABC):
     """A stream into tables of one store. Its progress is saved there too, so it can resume.
 
     After a failure Spark repeats the last batch, so `write_batch` must be safe to repeat. A job
-    `reads` rows laid out like one of the input tables. If its `state_grows` with them, the state is
-    kept in RocksDB and not on the heap, unless the session names a state store itself.
+    `reads` rows laid out like one of the input tables. Its `settings` apply to its query only.
     """
 
     name: str
     reads: str
     output_mode = "append"
-    state_grows = False
+    settings: Mapping[str, str] = {}
 
     def __init__(self, store: TableStore, books: Books):
         """`books` supplies what stays fixed while the job runs, such as the mapping."""
@@ -79,7 +82,7 @@ class StreamJob(ABC):
             .trigger(**trigger)
             .foreachBatch(write)
         )
-        with _defaults(arrivals.sparkSession, _STATE_ON_DISK if self.state_grows else {}):
+        with _applied(arrivals.sparkSession, self.settings):
             return writer.start()
 
     def catch_up(self, arrivals: DataFrame) -> None:
@@ -88,13 +91,13 @@ class StreamJob(ABC):
 
 
 @contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Fill in settings that the session lacks, for as long as a query needs to copy them."""
-    missing = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in missing:
-        spark.conf.set(key, settings[key])
+def _applied(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change the session's settings for just as long as a starting query needs to copy them."""
+    before = {key: spark.conf.get(key) for key in settings}
     try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
         yield
     finally:
-        for key in missing:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            spark.conf.set(key, value)

@@ -14,7 +14,7 @@ from ledgerloom.schemas import TOTAL
 from ledgerloom.storage.keyed import KeyedTable
 from ledgerloom.storage.scratch import stage
 from ledgerloom.storage.store import TableStore
-from ledgerloom.streaming.job import StreamJob
+from ledgerloom.streaming.job import LARGE_STATE, StreamJob
 
 _FIGURE = {"statement": "string", "category": "string", "month": "date"}
 
@@ -28,7 +28,7 @@ class MonthlyTotals(StreamJob):
     name = "monthly_totals"
     reads = "journal_lines"
     output_mode = "update"
-    state_grows = True
+    settings = LARGE_STATE
 
     _LAYOUT = {
         **_FIGURE,
@@ -81,7 +81,7 @@ class ChangeTotals(StreamJob):
         """Open the job's tables, starting them from the books' journal on first use."""
         super().__init__(store, books)
         self._state = store.section(f"_state/{self.name}")
-        self._journal = StoredJournal(self._state, books.journal)
+        self._journal = StoredJournal.open(self._state, books.journal)
         if not self._state.has(_after_batches(0)):
             opening = store.replace(self.name, _added_up(self._contribution(self._journal.read())))
             self._state.replace(_after_batches(0), opening)

@@ -19,6 +19,7 @@ def spark(tmp_path_factory):
         # A zone with daylight saving, to show up any result that depends on the session's zone.
         "spark.sql.session.timeZone": "Europe/Paris",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        "spark.driver.extraJavaOptions": f"-Dderby.system.home={tmp_path_factory.mktemp('derby')}",
     }
     session = get_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")

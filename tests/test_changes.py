@@ -22,7 +22,7 @@ BATCHES = ("change_id >= 70", "change_id < 100", "change_id % 2 = 0")
 def test_order_batching_and_redelivery_do_not_matter_to_the_journal(spark, awkward_dir, store):
     books = Books(spark, awkward_dir)
     for batch in BATCHES:
-        journal = StoredJournal(store, books.journal)
+        journal = StoredJournal.open(store, books.journal)
         journal.merge(line_states(books.changes.where(batch), books.accounts))
     assert_matches_sql(journal.read(), SPECS["journal_upsert"], awkward_dir)
 

@@ -33,8 +33,9 @@ def test_database_settings_come_from_the_caller(spark, worked_dir, tmp_path, sto
     (tmp_path / "login").write_text("# reporting\nuser = loader\npassword = not=a=secret\n")
     url = "jdbc:derby:memory:from_command_line;create=true"
     login = ["--jdbc-url", url, "--jdbc-properties", str(tmp_path / "login")]
-    assert main(["database_publish", worked_dir, "--target", str(store.root), *login], spark) == 0
-    assert spark.read.jdbc(url, "loader.ledger").count() == 17
+    command = ["database_publish", worked_dir, "--target", str(store.root), *login]
+    assert main([*command, "--table-names", "ledger=all_entries"], spark) == 0
+    assert spark.read.jdbc(url, "loader.all_entries").count() == 17
 
 
 def test_a_stream_catches_up_and_stops(spark, worked_dir, tmp_path, store):

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from ledgerloom.books import Books
 from ledgerloom.catalog import all_queries
 from ledgerloom.ledger.statements import statement_lines
-from ledgerloom.operators import lookup
-from ledgerloom.operators.lookup import join_side
+from ledgerloom.operators import lookup as lookups
+from ledgerloom.operators.lookup import lookup
 from ledgerloom.reports.accounts import running_balance
 from ledgerloom.schemas import BALANCE_SHEET
 from ledgerloom.sqlspec import load_specs
@@ -20,6 +20,7 @@ from tests.support.compare import assert_matches_sql
 
 QUERIES = all_queries()
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+NO_COALESCING = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
 def executed_plan(result: DataFrame, capsys) -> str:
@@ -60,29 +61,28 @@ def test_a_statement_is_filtered_in_the_scan_of_the_stored_ledger(spark, worked_
 def test_lookup_tables_too_large_to_broadcast_are_shuffled(
     session_with, awkward_dir, monkeypatch, capsys, name
 ):
-    monkeypatch.setattr(lookup, "BROADCAST_LIMIT", 0)
+    monkeypatch.setattr(lookups, "BROADCAST_LIMIT", 0)
     result = QUERIES[name](session_with(NO_BROADCAST), awkward_dir)
     assert "Broadcast" not in executed_plan(result, capsys)
     assert_matches_sql(result, load_specs()[name], awkward_dir)
 
 
-def test_a_hot_key_is_split_in_a_shuffled_lookup(session_with, monkeypatch, capsys):
-    monkeypatch.setattr(lookup, "BROADCAST_LIMIT", 0)
-    session = session_with(
-        {
-            **NO_BROADCAST,
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-        }
-    )
-    lines = session.range(0, 30_000, numPartitions=8).selectExpr("id", "if(id % 9 = 0, id, 1) key")
-    joined = lines.join(join_side(lines.groupBy("key").count()), "key")
-    assert "skew=true" in executed_plan(joined, capsys)
+@pytest.mark.parametrize("hot_key", ["1", "NULL"])
+def test_a_shuffled_lookup_spreads_a_hot_key(session_with, monkeypatch, hot_key):
+    monkeypatch.setattr(lookups, "BROADCAST_LIMIT", 0)
+    session = session_with({**NO_BROADCAST, **NO_COALESCING, "spark.sql.shuffle.partitions": "32"})
+    lines = session.range(0, 32_000, 1, 32).selectExpr(f"if(id % 2 = 0, id, {hot_key}) AS k")
+    joined = lookup(lines, session.range(32_000).selectExpr("int(id) AS k", "id"), "k", "left")
+
+    tasks = joined.groupBy(F.spark_partition_id()).agg(F.count_if(F.expr("k <=> id")))
+    rows = [count for _, count in tasks.collect()]
+    assert sum(rows) == 32_000
+    assert max(rows) < 32_000 / 6
 
 
 @pytest.mark.parametrize("line_id", ["id", "1L"], ids=["one account and day", "one line's copies"])
 def test_a_running_balance_spreads_a_hot_group_over_the_tasks(session_with, line_id):
-    session = session_with({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    session = session_with(NO_COALESCING)
     journal = session.range(0, 64_000, numPartitions=64).selectExpr(
         f"{line_id} AS id", "1L AS account_id", "'2024-01-01' AS date", "1.0 AS balance"
     )
