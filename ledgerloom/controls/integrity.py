@@ -10,29 +10,27 @@ from ledgerloom.sources.erp import with_account
 from ledgerloom.storage.scratch import stage
 
 
-def entry_number_gaps(journal: DataFrame) -> DataFrame:
-    """Each run of entry numbers missing between two that occur: deleted or unextracted entries."""
+def numbering_gaps(journal: DataFrame) -> DataFrame:
+    """Each run of entry or line numbers missing between two that occur: deleted or unextracted."""
     # Every number opens a run at itself and closes one just above; inside a run the two cancel.
     edges = stage(
-        journal.select("move_id")
+        journal.selectExpr("stack(2, 'entry', move_id, 'line', id) AS (series, number)")
         .distinct()
-        .selectExpr("stack(2, move_id, 1, try_add(move_id, 1), -1) AS (number, step)")
-        .groupBy("number")
+        .selectExpr("series", "stack(2, number, 1, try_add(number, 1), -1) AS (number, step)")
+        .groupBy("series", "number")
         .agg(F.sum("step").alias("step"))
         .where("step != 0")
     )
     last_close = running_max(F.expr("if(step < 0, number, NULL)"))
     return (
-        cumulate(edges, by=[], order_by=["number"], first_missing=last_close)
+        cumulate(edges, by=["series"], order_by=["number"], first_missing=last_close)
         .where("step > 0 AND first_missing IS NOT NULL")
-        .selectExpr(
-            "first_missing", "number - 1 AS last_missing", "number - first_missing AS missing"
-        )
+        .selectExpr("series", "first_missing", "number - 1 AS last_missing")
     )
 
 
-def stale_account_fields(journal: DataFrame, accounts: DataFrame) -> DataFrame:
-    """The accounts whose code or name on journal lines is not that in the ERP's account list.
+def account_list_mismatches(journal: DataFrame, accounts: DataFrame) -> DataFrame:
+    """The accounts on which the journal and the ERP's account list disagree, with the `problem`.
 
     Lines are labelled by the code they carry, so a stale code can put them in the wrong statement.
     """
@@ -44,12 +42,16 @@ def stale_account_fields(journal: DataFrame, accounts: DataFrame) -> DataFrame:
     problem = """CASE WHEN NOT account_found THEN 'unknown_account'
                       WHEN journal_code IS DISTINCT FROM account_code THEN 'other_code'
                       WHEN journal_name IS DISTINCT FROM account_name THEN 'other_name' END"""
-    return (
+    misquoted = (
         with_account(carried.where("account_id IS NOT NULL"), accounts)
         .withColumn("problem", F.expr(problem))
         .where("problem IS NOT NULL")
         .drop("account_found")
     )
+    unused = accounts.selectExpr(
+        "id AS account_id", "name AS account_name", "code AS account_code", "'unused' AS problem"
+    ).join(journal.select("account_id").distinct(), "account_id", "anti")
+    return misquoted.unionByName(unused, allowMissingColumns=True).fillna(0)
 
 
 def date_formats(journal: DataFrame) -> DataFrame:

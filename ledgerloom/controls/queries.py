@@ -61,15 +61,15 @@ def label_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return coverage.label_variants(Books(spark, data_dir).ledger())
 
 
-def entry_number_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the gaps in the numbering of entries, which point to deleted or unextracted ones."""
-    return integrity.entry_number_gaps(Books(spark, data_dir).journal)
+def numbering_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the gaps in the numbering of entries and lines, which point to deleted or lost ones."""
+    return integrity.numbering_gaps(Books(spark, data_dir).journal)
 
 
-def stale_account_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the accounts whose code or name on journal lines differs from the ERP's account list."""
+def account_list_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find accounts that are unknown, unused, or coded or named differently in the journal."""
     books = Books(spark, data_dir)
-    return integrity.stale_account_fields(books.journal, books.accounts)
+    return integrity.account_list_mismatches(books.journal, books.accounts)
 
 
 def date_formats(spark: SparkSession, data_dir: str) -> DataFrame:

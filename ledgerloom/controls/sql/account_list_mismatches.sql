@@ -13,3 +13,7 @@ FROM journal_lines line
 LEFT JOIN erp_accounts account ON account.id = line.account_id
 WHERE account_id IS NOT NULL AND problem IS NOT NULL
 GROUP BY ALL
+UNION ALL
+SELECT id, NULL, NULL, 0, 0, name, code, 'unused'
+FROM erp_accounts account
+WHERE NOT EXISTS (SELECT * FROM journal_lines WHERE account_id = account.id)

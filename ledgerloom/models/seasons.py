@@ -45,15 +45,7 @@ def season_profiles(actuals: DataFrame, min_lines: int = 24) -> DataFrame:
 
 def cluster_seasons(actuals: DataFrame, clusters: int = 4, seed: int = 0) -> SeasonClusters:
     """Cluster the accounts' profiles by k-means."""
-    profiles = stage(season_profiles(actuals))
-    # Spark's k-means fails on fewer than two distinct points.
-    if not profiles.selectExpr("min(profile) != max(profile)").first()[0]:
-        assigned = profiles.withColumn("cluster_id", F.lit(0))
-    else:
-        points = profiles.withColumn("features", array_to_vector(F.col("profile")))
-        model = KMeans(k=clusters, seed=seed, predictionCol="cluster_id").fit(points)
-        assigned = model.transform(points)
-
+    assigned = _assign_clusters(stage(season_profiles(actuals)), clusters, seed)
     means = ", ".join(f"avg(profile[{index}])" for index in range(12))
     curves = stage(
         assigned.groupBy("cluster_id").agg(
@@ -69,3 +61,14 @@ def cluster_seasons(actuals: DataFrame, clusters: int = 4, seed: int = 0) -> Sea
         f"sqrt(aggregate({squares}, 0D, (so_far, square) -> so_far + square)) AS distance",
     )
     return SeasonClusters(accounts, curves)
+
+
+def _assign_clusters(profiles: DataFrame, clusters: int, seed: int) -> DataFrame:
+    # Spark's k-means fails unless its start finds k distinct centres. So ask for no more than
+    # there are distinct profiles, and allow a step for each.
+    k = profiles.select("profile").distinct().limit(clusters).count()
+    if k < 2:
+        return profiles.withColumn("cluster_id", F.lit(0))
+    points = profiles.withColumn("features", array_to_vector(F.col("profile")))
+    model = KMeans(k=k, initSteps=k, seed=seed, predictionCol="cluster_id").fit(points)
+    return model.transform(points)

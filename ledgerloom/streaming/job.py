@@ -93,11 +93,14 @@ class StreamJob(ABC):
 @contextmanager
 def _applied(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change the session's settings for just as long as a starting query needs to copy them."""
-    before = {key: spark.conf.get(key) for key in settings}
+    before = {key: spark.conf.get(key, None) for key in settings}
     try:
         for key, value in settings.items():
             spark.conf.set(key, value)
         yield
     finally:
         for key, value in before.items():
-            spark.conf.set(key, value)
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

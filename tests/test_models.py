@@ -113,14 +113,17 @@ class TestSeasonClusters:
         unclustered = np.var(list(profiles.values()), axis=0).sum() * len(profiles)
         assert sum(row.distance**2 for row in found) <= 0.75 * unclustered
 
-    def test_fewer_profiles_than_clusters(self, spark, tmp_path):
+    @pytest.mark.parametrize("peaks", [[3, 3], [3, 3, 4], [1, 2, 3, 4, 4]])
+    def test_few_profiles_get_a_cluster_each(self, spark, tmp_path, peaks):
         lines = [
             line(account * 10 + month, "70", 5, f"2024-0{month}-01", account_id=account)
-            for account in (1, 2)
-            for month in (7, 3)
+            for account, peak in enumerate(peaks)
+            for month in (7, peak)
         ]
-        clusters = queries.account_season_clusters(spark, books_with(tmp_path, lines * 12))
-        assert_rows(clusters, [(1, 24, 3, 0, 0.0), (2, 24, 3, 0, 0.0)])
+        found = rows_of(queries.account_season_clusters(spark, books_with(tmp_path, lines * 12)))
+        _, counts, peak_months, clusters, distances = zip(*found)
+        assert (set(counts), list(peak_months), set(distances)) == ({24}, peaks, {0})
+        assert len(set(clusters)) == len(set(peaks))
 
 
 class TestUnusualEntries:

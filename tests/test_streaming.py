@@ -105,6 +105,12 @@ def test_a_credit_withdraws_an_alert(spark, tmp_path, store):
     assert job.read().isEmpty()
 
 
+def test_a_job_keeps_its_settings_to_itself(spark, store, books):
+    before = spark.conf.getAll
+    deliver(FeedMonitor(store, books), [change(1, "delete", 1, day=1)])
+    assert spark.conf.getAll == before
+
+
 def test_feed_counts_by_hour(store, books):
     hours = defaultdict(dict)
     for row in read_rows(books.data_dir, "journal_changes"):
