@@ -9,6 +9,7 @@ from datetime import date
 from inspect import signature
 from pathlib import Path
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.books import Books
@@ -65,13 +66,18 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     try:
         check_folder(spark, arguments.data_dir)
         result = arguments.run(arguments.job, spark, arguments)
+        if arguments.output is None:
+            result.show(truncate=40)
+        else:
+            result.write.parquet(arguments.output)
     except InputError as error:
         print(error, file=sys.stderr)
         return 1
-    if arguments.output:
-        result.write.parquet(arguments.output)
-    else:
-        result.show(truncate=40)
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "PATH_ALREADY_EXISTS"):
+            raise
+        print(error, file=sys.stderr)
+        return 1
     return 0
 
 

@@ -150,7 +150,8 @@ def _carried_values(
     totals = sliced.groupBy(*by, "_slice").agg(
         *[measure.aggregate(measure.value).alias(name) for name, measure in measures.items()]
     )
-    through = Window.partitionBy(*by).orderBy("_slice")
+    # The last key is always true. Without any key, Spark would warn about these few rows.
+    through = Window.partitionBy(*by, F.expr("_slice >= 0")).orderBy("_slice")
     earlier = through.rowsBetween(Window.unboundedPreceding, -1)
     whole = through.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 

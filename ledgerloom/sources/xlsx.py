@@ -14,7 +14,7 @@ HEADER_ROW = 1
 UNREADABLE = "unreadable"
 NO_SHEET = "no_sheet"
 
-_MAX_COLUMNS = 16_384
+_MAX_ROWS, _MAX_COLUMNS = 1_048_576, 16_384
 _ROWS_PER_BATCH = 5_000
 
 # What the zip and XML libraries raise on a truncated, encrypted or otherwise broken file.
@@ -106,6 +106,8 @@ def _rows(archive: ZipFile, part: str, strings: list[str]) -> Iterator[tuple[int
             if value := _value(cell, strings):
                 values[column_no] = value
         if values:
+            if not (1 <= row_no <= _MAX_ROWS and 1 <= min(values) <= max(values) <= _MAX_COLUMNS):
+                raise ValueError("A cell lies outside the sheet")
             yield row_no, [values.get(place) for place in range(1, max(values) + 1)]
 
 
@@ -113,8 +115,6 @@ def _column_no(address: str) -> int:
     number = 0
     for letter in address.rstrip("0123456789"):
         number = number * 26 + ord(letter) - ord("A") + 1
-    if not 0 <= number <= _MAX_COLUMNS:
-        raise ValueError(f"{address} is no cell address")
     return number
 
 

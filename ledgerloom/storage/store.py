@@ -6,6 +6,7 @@ from collections.abc import Callable, Collection
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloom.errors import InputError
 from ledgerloom.schemas import ddl
 from ledgerloom.storage.paths import SharedPath
 from ledgerloom.storage.scratch import scratch_folder
@@ -21,8 +22,10 @@ class TableStore:
     """
 
     def __init__(self, spark: SparkSession, location: str | None = None):
+        if location == "":
+            raise InputError("The target location is empty")
         self.spark = spark
-        self.root = SharedPath(spark, location) if location else scratch_folder(spark)
+        self.root = scratch_folder(spark) if location is None else SharedPath(spark, location)
 
     def section(self, name: str) -> "TableStore":
         """A store of its own inside this one."""

@@ -26,7 +26,8 @@ _NUMBERS = [0, 6, 7, 16, 41, 51, 53, 60, 66, 70, 411, 512, 606, 615, 706, 6061,
 _BAD_DATES = [None, "", "n/a", "2024-02-30", "0000-00-00", "2024-1-5", " 2024-01-05", "2024-01-5 "]
 _NAMES = [
     *["Loyer", "LOYER", " loyer ", "loyer\t", "Été", "E\u0301te\u0301", "ÉTÉ", "Straße 12"],
-    *[None, "", " ", 'a "b", c', "c:\\pièces\\", "un\ndeux", "un\r\ndeux\r", "倉庫 📦", "x" * 6000],
+    *[None, "", " ", 'a "b", c', "c:\\pièces\\", "un\ndeux", "un\r\ndeux\r", "倉庫 📦"],
+    *['\ufeff#\0"\0', "x" * 6000],
 ]
 _LABELS = [None, None, "", " ", "Achats", "achats", "Maintenance", "Déficit", "nan", "nnanan", "Z"]
 _STATEMENTS = [None, None, "", "Tresorerie", "Bilan ", PROFIT_AND_LOSS, CASH_FLOW, BALANCE_SHEET]

@@ -51,3 +51,10 @@ def test_faulty_input_gives_a_message_and_exit_status_1(spark, tmp_path, capsys)
     spark.range(1).write.parquet(str(tmp_path / "journal_lines.parquet"))
     assert main(["trial_balance", str(tmp_path)], spark) == 1
     assert "journal_lines: date is missing" in capsys.readouterr().err
+
+
+def test_a_missing_table_or_a_blank_target_is_refused(spark, tmp_path, worked_dir, capsys):
+    assert main(["trial_balance", str(tmp_path)], spark) == 1
+    assert "journal_lines.parquet" in capsys.readouterr().err
+    assert main(["accounts_publish", worked_dir, "--target", ""], spark) == 1
+    assert "target location is empty" in capsys.readouterr().err
