@@ -83,6 +83,8 @@ ACCOUNT_MAP = {
     "sorting_key": "bigint",
 }
 
+MAPPING = {"account_number": "bigint", **_LABEL_FIELDS, "sorting_key": "bigint"}
+
 MAP_EDITS = {
     "edit_id": "bigint",
     "effective_date": "date",

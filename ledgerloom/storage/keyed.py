@@ -63,14 +63,13 @@ class KeyedTable:
         self.replace_buckets(buckets, kept.unionByName(rows.select(*self.layout)))
         return buckets
 
-    def keep_newest(self, rows: DataFrame, by: Sequence[str]) -> list[int]:
+    def keep_newest(self, rows: DataFrame, by: Sequence[str]) -> None:
         """For each key of `rows`, keep the one row, stored or new, that is greatest in `by`."""
         buckets = self.buckets_of(rows)
         stored = self.read(buckets)
         rivals = self._match(stored, rows, "left_semi").unionByName(rows.select(*self.layout))
         kept = self._match(stored, rows, "left_anti")
         self.replace_buckets(buckets, kept.unionByName(newest(rivals, self.key, by)))
-        return buckets
 
     def replace_buckets(self, buckets: Sequence[int], rows: DataFrame) -> None:
         """Make `rows` all that these buckets hold."""

@@ -61,10 +61,7 @@ class SharedPath:
 
 
 class TemporaryFolder(SharedPath):
-    """A new, uniquely named folder in `parent`, gone when the application ends at the latest.
-
-    Folders made this way are the only ones that the library ever deletes.
-    """
+    """A new, uniquely named folder in `parent`, gone when the application ends at the latest."""
 
     def __init__(self, spark: SparkSession, parent: str):
         super().__init__(spark, f"{parent.rstrip('/')}/ledgerloom-{uuid4().hex}")

@@ -23,10 +23,8 @@ class Screened(NamedTuple):
     rejected: DataFrame
 
 
-def set_aside(
-    store: TableStore, rejects: Mapping[str, DataFrame], strict: bool = False
-) -> dict[str, int]:
-    """Write each set of rejects to `quarantine/<name>` and return the counts by reason.
+def set_aside(store: TableStore, rejects: Mapping[str, DataFrame], strict: bool = False) -> None:
+    """Write each set of rejects to `quarantine/<name>` and log the counts by reason.
 
     In strict mode any reject stops the job, but only after all of them are written.
     """
@@ -41,4 +39,3 @@ def set_aside(
     failures = sum(for_each(store.spark, rejects, write).values(), Counter())
     if strict and failures:
         raise RejectedRowsError(failures)
-    return dict(failures)

@@ -9,6 +9,7 @@ from ledgerloom.functions.labels import dated_in
 from ledgerloom.functions.money import ratio, total
 from ledgerloom.ledger.actuals import classify_actuals
 from ledgerloom.ledger.statements import report_rows
+from ledgerloom.plans.sheets import label_cells
 from ledgerloom.schemas import BUDGET, PROFIT_AND_LOSS, TOTAL
 from ledgerloom.storage.scratch import stage
 from ledgerloom.storage.store import TableStore
@@ -35,10 +36,11 @@ class BudgetAlerts(StreamJob):
 
     def __init__(self, store: TableStore, books: Books):
         super().__init__(store, books)
-        self._cost_budget = stage(_monthly(books.plans(BUDGET), "budget").where("budget < 0"))
+        budget = label_cells(books.plan_cells(BUDGET), self.mapping)
+        self._cost_budget = stage(_monthly(budget, "budget").where("budget < 0"))
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
-        return _monthly(classify_actuals(arrivals, self.books.mapping), "actual")
+        return _monthly(classify_actuals(arrivals, self.mapping), "actual")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         over_budget = self._cost_budget.join(batch, ["category", "month"]).where("actual < budget")

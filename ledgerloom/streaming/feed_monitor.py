@@ -7,16 +7,17 @@ from ledgerloom.books import Books
 from ledgerloom.functions.dates import month_of, parse_date
 from ledgerloom.storage.keyed import KeyedTable
 from ledgerloom.storage.store import TableStore
+from ledgerloom.streaming.duplicates import first_deliveries
 from ledgerloom.streaming.job import LARGE_STATE, StreamJob
 
 # Each count and the facts that it counts.
 _COUNTS = {
     "change_count": "fact = 'change'",
-    "creates": "fact = 'change' AND op = 'create'",
-    "updates": "fact = 'change' AND op = 'update'",
-    "deletes": "fact = 'change' AND op = 'delete'",
+    "creates": "op = 'create'",
+    "updates": "op = 'update'",
+    "deletes": "op = 'delete'",
     "line_count": "fact = 'line'",
-    "backdated": "fact = 'change' AND is_backdated",
+    "backdated": "is_backdated",
 }
 
 
@@ -38,16 +39,18 @@ class FeedMonitor(StreamJob):
         self._hours = KeyedTable(store, self.name, layout, ("hour_start",), F.year("hour_start"))
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
+        changes = arrivals.withColumn("is_backdated", parse_date("date") < month_of("changed_at"))
+        facts = changes.select(
+            F.window("changed_at", "1 hour")["start"].alias("hour_start"),
+            F.expr(
+                """stack(2, 'change', change_id, op, is_backdated, 'line', id, NULL, NULL)
+                   AS (fact, subject, op, is_backdated)"""
+            ),
+        )
         return (
-            arrivals.select(
-                F.window("changed_at", "1 hour")["start"].alias("hour_start"),
-                F.expr("stack(2, 'change', change_id, 'line', id) AS (fact, subject)"),
-                "op",
-                (parse_date("date") < month_of("changed_at")).alias("is_backdated"),
-            )
-            .dropDuplicates(["hour_start", "fact", "subject"])
+            first_deliveries(facts, key=["hour_start", "fact", "subject"])
             .groupBy("hour_start")
-            .agg(*[F.expr(f"count_if({facts}) AS {name}") for name, facts in _COUNTS.items()])
+            .agg(*[F.expr(f"count_if({which}) AS {name}") for name, which in _COUNTS.items()])
         )
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:

@@ -3,12 +3,13 @@
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerloom.books import Books
-from ledgerloom.schemas import ddl
+from ledgerloom.schemas import MAPPING, ddl
 from ledgerloom.sources.tables import INPUT_TABLES
 from ledgerloom.storage.scratch import scratch_scope, stage
 from ledgerloom.storage.store import TableStore
@@ -48,9 +49,17 @@ class StreamJob(ABC):
     settings: Mapping[str, str] = {}
 
     def __init__(self, store: TableStore, books: Books):
-        """`books` supplies what stays fixed while the job runs, such as the mapping."""
+        """`books` supplies the tables that stay fixed while the job runs."""
         self.store = store
         self.books = books
+        self.state = store.section(f"_state/{self.name}")
+
+    @cached_property
+    def mapping(self) -> DataFrame:
+        """The mapping as it was on the job's first run, since its saved results rest on that."""
+        if not self.state.has("mapping"):
+            self.state.replace("mapping", self.books.mapping)
+        return self.state.read("mapping", MAPPING)
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
         """The streaming part of the job, including any state."""
@@ -78,7 +87,7 @@ class StreamJob(ABC):
         writer = (
             self.transform(arrivals)
             .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", str(self.store.root / "_progress" / self.name))
+            .option("checkpointLocation", str(self.state.root / "progress"))
             .trigger(**trigger)
             .foreachBatch(write)
         )

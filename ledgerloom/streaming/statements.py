@@ -25,7 +25,7 @@ class StatementRouter(StreamJob):
     reads = "journal_lines"
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
-        lines = split_measures(as_ledger(classify_actuals(arrivals, self.books.mapping)))
+        lines = split_measures(as_ledger(classify_actuals(arrivals, self.mapping)))
         return lines.withColumn("destination", F.coalesce(statement_table(), F.lit(UNROUTED)))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:

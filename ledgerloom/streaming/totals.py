@@ -14,6 +14,7 @@ from ledgerloom.schemas import TOTAL
 from ledgerloom.storage.keyed import KeyedTable
 from ledgerloom.storage.scratch import stage
 from ledgerloom.storage.store import TableStore
+from ledgerloom.streaming.duplicates import first_deliveries
 from ledgerloom.streaming.job import LARGE_STATE, StreamJob
 
 _FIGURE = {"statement": "string", "category": "string", "month": "date"}
@@ -44,9 +45,9 @@ class MonthlyTotals(StreamJob):
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
         needed = ("id", "date", "account_code", "debit", "credit", "balance", "write_date")
-        lines = arrivals.select(*needed).dropDuplicates(["id"])
+        lines = first_deliveries(arrivals.select(*needed), key=["id"])
         return (
-            classify_actuals(lines, self.books.mapping)
+            classify_actuals(lines, self.mapping)
             .groupBy("statement", "category", month_of())
             .agg(
                 F.count("*").alias("line_count"),
@@ -80,32 +81,31 @@ class ChangeTotals(StreamJob):
     def __init__(self, store: TableStore, books: Books):
         """Open the job's tables, starting them from the books' journal on first use."""
         super().__init__(store, books)
-        self._state = store.section(f"_state/{self.name}")
-        self._journal = StoredJournal.open(self._state, books.journal)
-        if not self._state.has(_after_batches(0)):
+        self._journal = StoredJournal.open(self.state, books.journal)
+        if not self.state.has(_after_batches(0)):
             opening = store.replace(self.name, _added_up(self._contribution(self._journal.read())))
-            self._state.replace(_after_batches(0), opening)
+            self.state.replace(_after_batches(0), opening)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         states = stage(line_states(batch, self.books.accounts), self.store.spark)
         previous, current = _after_batches(batch_id), _after_batches(batch_id + 1)
-        if not self._state.has(current):
+        if not self.state.has(current):
             before = self._journal.states_of(states)
             after = newest(before.unionByName(states), key=["id"], by=CHANGE_ORDER)
             adjusted = (
-                self._state.read(previous, self._LAYOUT)
+                self.state.read(previous, self._LAYOUT)
                 .union(self._contribution(live_lines(before), sign=-1))
                 .union(self._contribution(live_lines(after)))
             )
-            self._state.replace(current, _added_up(adjusted))
+            self.state.replace(current, _added_up(adjusted))
         self._journal.merge(states)
-        self.store.replace(self.name, self._state.read(current, self._LAYOUT))
+        self.store.replace(self.name, self.state.read(current, self._LAYOUT))
 
     def read(self) -> DataFrame:
         return self.store.read(self.name, self._LAYOUT)
 
     def _contribution(self, lines: DataFrame, sign: int = 1) -> DataFrame:
-        return classify_actuals(lines, self.books.mapping).select(
+        return classify_actuals(lines, self.mapping).select(
             "statement",
             "category",
             month_of(),

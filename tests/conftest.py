@@ -12,6 +12,7 @@ from tests.support.worked_example import WORKED_EXAMPLE
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
+    derby_home = tmp_path_factory.mktemp("derby")
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
@@ -19,7 +20,8 @@ def spark(tmp_path_factory):
         # A zone with daylight saving, to show up any result that depends on the session's zone.
         "spark.sql.session.timeZone": "Europe/Paris",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
-        "spark.driver.extraJavaOptions": f"-Dderby.system.home={tmp_path_factory.mktemp('derby')}",
+        "spark.driver.extraJavaOptions": f"-XX:+UseParallelGC -Dderby.system.home={derby_home}",
+        "spark.sql.ui.explainMode": "simple",
     }
     session = get_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")

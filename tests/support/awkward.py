@@ -19,7 +19,7 @@ _LARGEST = "99999999999999.9949"
 _AMOUNTS = [None, 0, 100, 100, 100, -100, 0.125, -0.375, 0.0001, 12500, 25000, -18]
 _CODES = [
     *["606110", "60611X", "606300", "060600", "615000", "661100", "706000", "0706", "7"],
-    *["512000", "512000", "53", "164000", "41100A", "411000", "41", "00041"],
+    *["512000", "514000", "514000", "53", "164000", "401000", "41100A", "411000", "41", "00041"],
     *[None, "", "41A000", " 6061", "+6061", "-6061", "60.61", "6061\n", "٦٠٦١١", "999999"],
 ]
 _NUMBERS = [0, 6, 7, 16, 41, 51, 53, 60, 66, 70, 411, 512, 606, 615, 706, 6061, 60611, 706000]
@@ -148,11 +148,12 @@ def _changes(random: Random, ids: list[int]) -> list[dict]:
 
 
 def _plan_sheet(random: Random, periods: list[str]) -> list[dict]:
+    numbers = _NUMBERS + list(_FAMILIES)
     rows = [
         {
             "id": random.choice([None, "", "1", "7", "A-1"]),
             "statement": random.choice(_STATEMENTS),
-            "account_number": random.choice([None, -60, 9, 606110, 5120, 2**63 - 1, 51, *_NUMBERS]),
+            "account_number": random.choice([None, -60, 9, 606110, 5120, 2**63 - 1, *numbers]),
             "description": random.choice(_NAMES),
             **{f"p_{period}": _amount(random) for period in periods},
         }
@@ -186,7 +187,7 @@ def _export(random: Random, export_id: int) -> list[dict]:
     ]
 
 
-def _plan_workbook(random: Random) -> bytes:
+def _plan_workbook(random: Random, fault: str | None) -> bytes:
     periods = random.sample(_PERIOD_HEADERS, random.randint(0, 4))
     rows = [PLAN_HEADER + periods + [None]]
     for _ in range(random.randint(0, 8)):
@@ -195,32 +196,32 @@ def _plan_workbook(random: Random) -> bytes:
         amounts = [random.choice([*_CELL_NUMBERS, Raw("<v>#REF!</v>", "e")]) for _ in periods]
         row = marks + account + amounts + [None]
         rows.append(random.choice([[None] * len(row), *[row] * 6]))
-    fault = random.randrange(20)
-    if fault == 0:
+    if fault == "extra header":
         rows[0][-1] = random.choice(["Total", "2025-02-30", "2025-01-01 00:00", 4565, "ID"])
-    elif fault == 1:
+    elif fault == "lost header":
         rows[0][random.randrange(4)] = random.choice(["id", None])
-    elif fault == 2:
+    elif fault == "stray cell":
         rows[-1][-1] = 5
-    elif fault in (3, 4, 5):
+    elif fault == "no number":
         rows[-1][random.choice([2, -2])] = random.choice(_BAD_CELL_NUMBERS)
     order = random.sample(range(len(rows[0])), len(rows[0]))
     sheet = [[row[place] for place in order] for row in rows]
-    name = "compilation" if fault == 6 else "Compilation"
+    name = "compilation" if fault == "misnamed sheet" else "Compilation"
     content = workbook({"Notes": [["ID"], ["x"]], name: sheet}, shared=random.random() < 0.5)
-    return content[:-30] if fault == 7 else content
+    return content[:-30] if fault == "truncated" else content
 
 
 def _workbooks(random: Random) -> list[dict]:
     names = ["Budget/budget.xlsx", "Forecast/forecast.xlsx"] * 4 + ["~$budget.xlsx", "Budget.xlsx"]
+    faults = ["extra header", "lost header", "stray cell", "misnamed sheet", "truncated"]
     files = [
         saved(
             file_id,
             f"unit {random.randrange(8)}/{random.choice(names)}",
             random.randint(1, 3),
-            _plan_workbook(random),
+            _plan_workbook(random, fault),
         )
-        for file_id in range(90)
+        for file_id, fault in enumerate(faults * 3 + ["no number"] * 15 + [None] * 55)
     ]
     for file_id in (100, 101):
         rows = [[row[name] for name in MAPPING_HEADERS.values()] for row in _account_map(random)]

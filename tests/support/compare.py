@@ -25,8 +25,8 @@ def assert_rows(result: DataFrame, expected: Iterable[tuple]) -> None:
         assert row == other or row == tuple(map(_roughly, other)), f"{row}, expected {other}"
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
-    """The same columns, types and rows as DuckDB gets from `sql` over the folder's tables."""
+def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> int:
+    """The same columns, types and rows as DuckDB gets from `sql`. Returns how many rows."""
     with duckdb.connect() as connection:
         for table in INPUT_TABLES:
             connection.read_parquet(table_path(data_dir, table)).create_view(table)
@@ -34,7 +34,9 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
         kinds = [str(kind).lower() for kind in expected.types]
         columns = list(zip(expected.columns, [_SPARK_TYPES.get(kind, kind) for kind in kinds]))
         assert result.dtypes == columns, f"{result.dtypes}, expected {columns}"
-        assert_rows(result, expected.fetchall())
+        rows = expected.fetchall()
+    assert_rows(result, rows)
+    return len(rows)
 
 
 def _roughly(value):

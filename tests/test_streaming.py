@@ -25,7 +25,15 @@ from ledgerloom.streaming.totals import ChangeTotals, MonthlyTotals
 from ledgerloom.streaming.workbooks import WorkbookIntake
 from tests.support import plain_workbooks as plain
 from tests.support.compare import assert_rows, rows_of
-from tests.support.tables import change, files_under, line, read_rows, write_books, write_rows
+from tests.support.tables import (
+    change,
+    files_under,
+    line,
+    mapping_sheet,
+    read_rows,
+    write_books,
+    write_rows,
+)
 from tests.support.worked_example import WORKED_EXAMPLE
 from tests.support.xlsx import plan, saved
 
@@ -74,6 +82,17 @@ def test_monthly_totals_count_each_line_once(store, books):
     assert_rows(run_with_a_crash(MonthlyTotals, store, books).read(), rows_of(expected))
 
 
+def test_copies_are_thinned_out_before_they_reach_the_state(spark, tmp_path, store, books):
+    write_rows(tmp_path / "landing/copies.parquet", "journal_lines", [line(1, "60", 5)] * 50_000)
+    job = MonthlyTotals(store, books)
+    query = job.start(read_arrivals(spark, str(tmp_path / "landing"), job.reads))
+    query.awaitTermination()
+
+    (state,) = [one for one in query.lastProgress.stateOperators if one.operatorName == "dedupe"]
+    assert state.customMetrics["numDroppedDuplicateRows"] < 10
+    assert rows_of(job.read(), "line_count") == [(1,)]
+
+
 def test_change_totals_equal_those_of_the_merged_journal(spark, store, books):
     lines = classify_actuals(journal_upsert(spark, books.data_dir), books.mapping)
     figures = lines.groupBy("statement", "category", month_of())
@@ -89,7 +108,18 @@ def test_a_total_left_without_lines_is_removed(spark, tmp_path, store):
     assert job.read().isEmpty()
 
 
-def test_open_alerts_are_the_cost_budgets_exceeded(spark, store, books):
+def test_a_line_is_taken_back_under_the_labels_it_was_counted_under(spark, tmp_path, store):
+    tables = {**WORKED_EXAMPLE, "journal_lines": [line(1, "60", 5), line(2, "60", 7)]}
+    ChangeTotals(store, Books(spark, write_books(tmp_path / "first", **tables)))
+
+    remapped = {**tables, "account_map": mapping_sheet((60, "Bilan", "Stocks"))}
+    job = ChangeTotals(store, Books(spark, write_books(tmp_path / "later", **remapped)))
+    deliver(job, [change(1, "delete", 1, day=1)])
+    assert rows_of(job.read(), "category", "line_count", "amount") == [("Achats", 1, -7)]
+
+
+def test_open_alerts_are_the_cost_budgets_exceeded(spark, store, sample_dir):
+    books = Books(spark, sample_dir)
     exceeded = budget_variance(spark, books.data_dir).where("budget < 0 AND actual < budget")
     columns = ("category", "month", "budget", "actual")
     alerts = run_with_a_crash(BudgetAlerts, store, books).read()
