@@ -1,7 +1,8 @@
 -- The journal after all changes, dated, labelled and negated.
 -- uses: journal_upsert, load_dimension
 WITH labels AS (
-    SELECT account_code, arg_max(statement, depth) AS statement, arg_max(category, depth) AS category
+    SELECT
+        account_code, arg_max(statement, depth) AS statement, arg_max(category, depth) AS category
     FROM (SELECT DISTINCT account_code, unnest([2, 3, 4, 5]) AS depth FROM journal_upsert)
     JOIN load_dimension ON account_number = try_cast(left(account_code, depth) AS BIGINT)
     WHERE regexp_full_match(left(account_code, 5), '[0-9]+')

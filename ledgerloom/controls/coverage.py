@@ -72,7 +72,7 @@ def map_usage(journal: DataFrame, sheets: Mapping[str, DataFrame], mapping: Data
     """Per mapping row, the journal lines it matches and labels and the plan rows that name it."""
     # Lines with the same stem get the same labels, and there are about 100,000 possible stems.
     stems = journal.groupBy(code_stem().alias("account_code")).count()
-    # Labelling with row numbers in place of texts tells which row each label comes from.
+    # Labelling with account numbers in place of texts tells which row each label comes from.
     sources = mapping.selectExpr(
         "account_number", *[f"nvl2({label}, account_number, NULL) AS {label}" for label in LABELS]
     )

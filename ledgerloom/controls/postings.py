@@ -1,7 +1,7 @@
 """Postings that look like keying errors.
 
 Journal rows that share an id are copies of one line. Each check selects the id with the columns it
-needs and takes the distinct rows, which drops the copies before the shuffle.
+needs and takes the distinct rows, which thins out the copies before the shuffle.
 """
 
 from pyspark.sql import DataFrame

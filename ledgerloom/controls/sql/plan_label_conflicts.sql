@@ -1,6 +1,7 @@
 -- uses: combined_plans, load_dimension
 WITH by_prefix AS (
-    SELECT account_code, arg_max(statement, depth) AS statement, arg_max(category, depth) AS category
+    SELECT
+        account_code, arg_max(statement, depth) AS statement, arg_max(category, depth) AS category
     FROM (SELECT DISTINCT account_code, unnest([2, 3, 4, 5]) AS depth FROM combined_plans)
     JOIN load_dimension ON account_number = try_cast(left(account_code, depth) AS BIGINT)
     WHERE account_code NOT LIKE '-%'

@@ -1,6 +1,7 @@
 -- uses: code_prefixes, classified_actuals, map_history
 WITH latest AS (
-    SELECT account_code, arg_max(statement, depth) AS statement, arg_max(category, depth) AS category
+    SELECT
+        account_code, arg_max(statement, depth) AS statement, arg_max(category, depth) AS category
     FROM code_prefixes
     JOIN map_history ON account_number = prefix AND valid_to IS NULL
     GROUP BY account_code

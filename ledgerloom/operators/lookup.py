@@ -10,8 +10,12 @@ from pyspark.sql import functions as F
 from ledgerloom.session import shuffle_partitions
 from ledgerloom.storage.scratch import stage
 
-# In compressed Parquet bytes; the hash table built from them is several times larger.
-BROADCAST_LIMIT = 16 * 1024 * 1024
+# The most uncompressed bytes to broadcast.
+BROADCAST_LIMIT = 64 * 1024 * 1024
+
+# A table whose files are this many times smaller than the limit is not worth measuring.
+_SAFE_COMPRESSION = 64
+_HASH_ENTRY_BYTES = 32
 
 _CELLS_PER_PARTITION = 4
 _MAX_CELLS = 65_536
@@ -40,13 +44,18 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
 def _sized(table: DataFrame) -> tuple[DataFrame, bool]:
     """The table, and whether it is within BROADCAST_LIMIT.
 
-    The optimizer's estimate is far too high after filters, joins and aggregations, so a table
-    that seems too large is staged and judged by its files.
+    The optimizer's estimate is far too high after filters, joins and aggregations, and file sizes
+    are far too low for repetitive text. So a table that is not plainly tiny is staged, and one
+    that is then not plainly too large is measured.
     """
-    if _estimated_bytes(table) <= BROADCAST_LIMIT:
-        return table, True
-    table = stage(table)
-    return table, _estimated_bytes(table) <= BROADCAST_LIMIT
+    tiny = BROADCAST_LIMIT // _SAFE_COMPRESSION
+    if _estimated_bytes(table) > tiny:
+        table = stage(table)
+    size = _estimated_bytes(table)
+    if tiny < size <= BROADCAST_LIMIT:
+        row_bytes = F.octet_length(F.to_json(F.struct("*"))) + _HASH_ENTRY_BYTES
+        size = table.agg(F.sum(row_bytes)).first()[0] or 0
+    return table, size <= BROADCAST_LIMIT
 
 
 def _estimated_bytes(table: DataFrame) -> int:

@@ -9,7 +9,8 @@ WITH days AS (
 calendar AS (
     SELECT
         category,
-        unnest((SELECT generate_series(min(date), max(date), INTERVAL 1 DAY) FROM days))::DATE AS day
+        unnest((SELECT generate_series(min(date), max(date), INTERVAL 1 DAY) FROM days))::DATE
+            AS day
     FROM (SELECT DISTINCT category FROM days)
 ),
 positions AS (

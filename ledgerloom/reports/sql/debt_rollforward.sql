@@ -7,8 +7,9 @@ WITH lines AS (
 calendar AS (
     SELECT
         category,
-        unnest((SELECT generate_series(min(booked), max(booked), INTERVAL 1 MONTH) FROM lines))::DATE
-            AS month
+        unnest(
+            (SELECT generate_series(min(booked), max(booked), INTERVAL 1 MONTH) FROM lines)
+        )::DATE AS month
     FROM (SELECT DISTINCT category FROM lines)
 )
 SELECT

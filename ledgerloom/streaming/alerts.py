@@ -26,7 +26,7 @@ _ALERTS = {
 class BudgetAlerts(StreamJob):
     """Keeps a table of the open alerts. One that later credits cure is withdrawn.
 
-    The state is one running total per category and month, so each batch can judge them all anew.
+    The state is one running total per category and month, so each batch can check them all anew.
     """
 
     name = "budget_alerts"

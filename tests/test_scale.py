@@ -67,6 +67,17 @@ def test_lookup_tables_too_large_to_broadcast_are_shuffled(
     assert_matches_sql(result, load_specs()[name], awkward_dir)
 
 
+@pytest.mark.parametrize("label_length, broadcast", [(1, True), (1000, False)])
+def test_a_table_is_sized_before_compression(
+    session_with, monkeypatch, capsys, label_length, broadcast
+):
+    monkeypatch.setattr(lookups, "BROADCAST_LIMIT", 1_000_000)
+    session = session_with(NO_BROADCAST)
+    table = session.range(10_000).withColumn("label", F.lit("x" * label_length))
+    plan = executed_plan(lookup(session.range(5), table, "id"), capsys)
+    assert ("Broadcast" in plan) == broadcast
+
+
 @pytest.mark.parametrize("hot_key", ["1", "NULL"])
 def test_a_shuffled_lookup_spreads_a_hot_key(session_with, monkeypatch, hot_key):
     monkeypatch.setattr(lookups, "BROADCAST_LIMIT", 0)
