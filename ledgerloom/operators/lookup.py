@@ -13,23 +13,20 @@ from ledgerloom.storage.scratch import stage
 # The most uncompressed bytes to broadcast.
 BROADCAST_LIMIT = 64 * 1024 * 1024
 
-# A table whose files are this many times smaller than the limit is not worth measuring.
-_SAFE_COMPRESSION = 64
+# A table computed from files up to this size is cheaper to compute again than to store.
+_RECOMPUTE_LIMIT = 1024 * 1024
 _HASH_ENTRY_BYTES = 32
-
 _CELLS_PER_PARTITION = 4
-_MAX_CELLS = 65_536
 
 
 def lookup(
     rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """An inner, left, semi or anti join: by broadcast if `table` is small, and salted if not."""
-    keys = [on] if isinstance(on, str) else list(on)
-    table, is_small = _sized(table)
+    table, is_small = measured(table)
     if is_small:
-        return rows.join(F.broadcast(table), keys, how)
-    return _salted_join(rows, table, keys, how)
+        return rows.join(F.broadcast(table), _names(on), how)
+    return salted_join(rows, table, on, how)
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
@@ -37,39 +34,33 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
 
     A large table is joined by shuffle, and hot keys are left to adaptive execution.
     """
-    table, is_small = _sized(table)
+    table, is_small = measured(table)
     return F.broadcast(table) if is_small else table
 
 
-def _sized(table: DataFrame) -> tuple[DataFrame, bool]:
-    """The table, and whether it is within BROADCAST_LIMIT.
+def measured(table: DataFrame) -> tuple[DataFrame, bool]:
+    """The table, staged if it is costly, and whether its values fit within BROADCAST_LIMIT.
 
-    The optimizer's estimate is far too high after filters, joins and aggregations, and file sizes
-    are far too low for repetitive text. So a table that is not plainly tiny is staged, and one
-    that is then not plainly too large is measured.
+    The values are always measured. The optimizer's estimate is far too high after filters and
+    aggregations, and file sizes are too low by any factor for repetitive text.
     """
-    tiny = BROADCAST_LIMIT // _SAFE_COMPRESSION
-    if _estimated_bytes(table) > tiny:
+    if _estimated_bytes(table) > _RECOMPUTE_LIMIT:
         table = stage(table)
-    size = _estimated_bytes(table)
-    if tiny < size <= BROADCAST_LIMIT:
-        row_bytes = F.octet_length(F.to_json(F.struct("*"))) + _HASH_ENTRY_BYTES
-        size = table.agg(F.sum(row_bytes)).first()[0] or 0
-    return table, size <= BROADCAST_LIMIT
-
+    row_bytes = F.octet_length(F.to_json(F.struct("*"))) + _HASH_ENTRY_BYTES
+    return table, (table.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_LIMIT
 
-def _estimated_bytes(table: DataFrame) -> int:
-    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
-
-def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
+def salted_join(
+    rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner"
+) -> DataFrame:
     """A shuffle join that shares a hot key's rows among tasks, each with a copy of its match.
 
-    Keys are hashed into a fixed number of cells, and a first pass counts the rows in each. A cell
-    gets one salt for each task's worth of rows. Adaptive execution would not do instead: it goes
-    by compressed bytes, and a million copies of one row compress to almost nothing.
+    Keys are hashed into a few cells per shuffle partition, and a first pass counts the rows in
+    each. A cell gets one salt for each task's worth of rows. Adaptive execution would not do
+    instead: it goes by compressed bytes, and a million copies of one row compress to almost nothing.
     """
-    tasks = min(shuffle_partitions(rows.sparkSession), _MAX_CELLS // _CELLS_PER_PARTITION)
+    keys = _names(on)
+    tasks = shuffle_partitions(rows.sparkSession)
     cells = tasks * _CELLS_PER_PARTITION
     # Equal keys hash alike only if they have the same type on both sides.
     typed_keys = [F.col(key).cast(rows.schema[key].dataType) for key in keys]
@@ -82,3 +73,11 @@ def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -
     salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+
+
+def _names(on: str | Sequence[str]) -> list[str]:
+    return [on] if isinstance(on, str) else list(on)
+
+
+def _estimated_bytes(table: DataFrame) -> int:
+    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()

@@ -45,6 +45,13 @@ class SharedPath:
         finally:
             stream.close()
 
+    def rename(self, name: str) -> None:
+        """Give this file or folder another name in the same folder. The name must be free."""
+        files, path = self._open()
+        target = self.spark._jvm.org.apache.hadoop.fs.Path(path.getParent(), name)
+        if files.exists(target) or not files.rename(path, target):
+            raise OSError(f"Could not rename {self} to {name}")
+
     def create(self, text: str = "") -> None:
         """Create a small file that appears whole or not at all. An existing one is kept."""
         files, path = self._open()
