@@ -1,9 +1,10 @@
 """Intermediate tables, kept where they outlive any executor."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -48,6 +49,22 @@ def stage(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     knows its true size.
     """
     spark = spark or rows.sparkSession
-    location = str(scratch_folder(spark) / "rows")
+    return _stored(rows, scratch_folder(spark))
+
+
+def staged(build: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a function of a DataFrame `stage` its result, and free its other scratch tables."""
+
+    @wraps(build)
+    def build_and_stage(rows: DataFrame, *arguments, **options) -> DataFrame:
+        folder = scratch_folder(rows.sparkSession)
+        with scratch_scope():
+            return _stored(build(rows, *arguments, **options), folder)
+
+    return build_and_stage
+
+
+def _stored(rows: DataFrame, folder: SharedPath) -> DataFrame:
+    location = str(folder / "rows")
     rows.write.parquet(location)
-    return spark.read.schema(rows.schema).parquet(location)
+    return folder.spark.read.schema(rows.schema).parquet(location)
