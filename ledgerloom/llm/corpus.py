@@ -54,12 +54,11 @@ def fetch(docs: DataFrame, wanted: DataFrame) -> DataFrame:
 
 
 def annotate(docs: DataFrame, notes: DataFrame) -> tuple[DataFrame, Column]:
-    """Give each row of `docs` its note, from a table with at most one row per KEY.
+    """Give each row of `docs` its note, from a stored table with at most one row per KEY.
 
     Returns the rows and their new column: a struct of the note's columns, or null. Texts that have
     no note are screened out of the shuffle, unless the notes are too many for the filter to tell.
     """
-    notes = stage(notes)
     packed, note = beside(docs, notes)
     same = (F.col("doc_id") == note["doc_id"]) & (F.hash("text") == note["text_hash"])
     if notes.count() > _FILTER_CAPACITY:
@@ -71,7 +70,7 @@ def annotate(docs: DataFrame, notes: DataFrame) -> tuple[DataFrame, Column]:
 
 def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The rows of `docs` whose KEY is not in `unwanted`."""
-    marked, mark = annotate(docs, unwanted.select(*KEY).distinct())
+    marked, mark = annotate(docs, stage(unwanted.select(*KEY).distinct()))
     return marked.where(mark.isNull()).drop(mark)
 
 

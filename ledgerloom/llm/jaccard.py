@@ -21,7 +21,7 @@ from ledgerloom.llm.corpus import KEY, KEY_SCHEMA, fetch, identified, keyed, scr
 from ledgerloom.llm.pigeonhole import Similarity, index_and_probes, suspects
 from ledgerloom.operators.components import connected_components
 from ledgerloom.operators.lookup import salted_join
-from ledgerloom.storage.scratch import stage
+from ledgerloom.storage.scratch import stage, staged
 
 # About this many shingles make one side of a tile.
 TILE_SHINGLES = 200_000
@@ -121,7 +121,12 @@ class JaccardJoin:
 
 def keep_one_per_component(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The rows of `docs`, with all their columns, that can reach no smaller doc_id by links."""
-    return without(docs, JaccardJoin(docs, similarity).components().where("doc_id > component_id"))
+    return without(docs, _later_members(docs, similarity))
+
+
+@staged
+def _later_members(docs: DataFrame, similarity: Similarity) -> DataFrame:
+    return JaccardJoin(docs, similarity).components().where("doc_id > component_id")
 
 
 def _with_representatives(docs: DataFrame, similarity: Similarity) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.llm.arrays import columns_of, run_starts, slices, with_columns
 from ledgerloom.llm.corpus import KEY, KEY_SCHEMA, annotate, identified
-from ledgerloom.storage.scratch import stage
+from ledgerloom.storage.scratch import stage, staged
 
 _HASH = ["hash_high", "hash_low"]
 _LINES = f"{KEY_SCHEMA}, position int, hash_high long, hash_low long"
@@ -39,6 +39,7 @@ class LineRule:
     keep_newest: bool = True
 
 
+@staged
 def keep_bitmaps(docs: DataFrame, rule: LineRule = LineRule()) -> DataFrame:
     """For each document that loses a line: its KEY, `n_dropped` and the bitmap `keep`.
 

@@ -21,7 +21,7 @@ from ledgerloom.llm.arrays import columns_of, owners, ranges, run_starts, slices
 from ledgerloom.llm.corpus import KEY, KEY_SCHEMA, annotate, fetch, identified
 from ledgerloom.llm.words import Words
 from ledgerloom.operators.lookup import salted_join
-from ledgerloom.storage.scratch import stage
+from ledgerloom.storage.scratch import stage, staged
 
 _DIGEST = ["anchor", "digest"]
 _PLACE = ["rank", *KEY, "first"]
@@ -69,7 +69,8 @@ def drop_repeats(docs: DataFrame, units: Units = Units(), rank: str | None = Non
     return marked.withColumn("text", F.coalesce(_cut(note)["text"], "text")).drop(note)
 
 
-def later_occurrences(docs: DataFrame, units: Units = Units(), rank: str | None = None) -> DataFrame:
+@staged
+def later_occurrences(docs: DataFrame, units: Units, rank: str | None = None) -> DataFrame:
     """For each document that repeats something: its KEY and the `repeats` (first word, length)."""
     priority = F.coalesce(F.col(rank).cast("long"), F.lit(2**63 - 1)) if rank else F.lit(0)
     texts = identified(docs, priority.cast("long").alias("rank"))
@@ -133,14 +134,17 @@ def _lines(words: Words, units: Units) -> tuple[np.ndarray, ...]:
 
 def _stretches(words: Words, width: int) -> tuple[np.ndarray, ...]:
     shingle = max(width // 3, 1)
-    lowest = words.hash_runs(np.arange(len(words.starts) - shingle + 1), shingle)
+    lowest = shingles = words.hash_runs(np.arange(len(words.starts) - shingle + 1), shingle)
     covered, wanted = 1, width - shingle + 1
     while covered < wanted:
         step = min(covered, wanted - covered)
         lowest, covered = np.minimum(lowest[:-step], lowest[step:]), covered + step
     runs, counts = words.windows(width)
     anchors = lowest[runs]
-    starts = np.flatnonzero(run_starts(anchors, np.repeat(np.arange(len(counts)), counts)))
+    is_start = run_starts(anchors, np.repeat(np.arange(len(counts)), counts))
+    # A stretch also ends when its anchor drops out, so that it never holds one run twice.
+    is_start[1:] |= (shingles[runs] == anchors)[:-1]
+    starts = np.flatnonzero(is_start)
     length = np.diff(starts, append=len(runs)) + width - 1
     return runs[starts], length, np.full(len(starts), width), anchors[starts]
 

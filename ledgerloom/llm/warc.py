@@ -102,7 +102,7 @@ def write_archives(
         .where("last > original.doc_id")
     )
     revisits = salted_join(digests, originals, "digest").where("doc_id > original.doc_id")
-    marked, note = annotate(docs, revisits.select(*KEY, "original").distinct())
+    marked, note = annotate(docs, stage(revisits.select(*KEY, "original").distinct()))
 
     date = f"{(captured or datetime.now()).astimezone(timezone.utc):%Y-%m-%dT%H:%M:%SZ}"
     records = marked.select(*docs.columns, note["original"].alias("original"))
