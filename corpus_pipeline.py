@@ -8,6 +8,7 @@ Nulls, empty texts and repeated rows are handled as each operator's own descript
 """
 
 import sys
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from ledgerloom.llm.quality import keep_good
 from ledgerloom.llm.substring_dedup import drop_repeats
 from ledgerloom.session import get_session
 from ledgerloom.sources.tables import table_path
-from ledgerloom.storage.scratch import stage
+from ledgerloom.storage.scratch import staged
 
 
 def drop_junk(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,7 +63,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     spark.checkpoint.dir and read back, so a lost executor costs only its running tasks."""
     docs = spark.read.parquet(table_path(sf_dir, "documents"))
     for _, step in STAGES:
-        docs = stage(step(spark, docs, sf_dir))
+        docs = staged(partial(step, spark))(docs, sf_dir)
     return docs
 
 
