@@ -1,40 +1,15 @@
 """Labelling rows from the mapping: journal lines by code prefix, plan lines by exact number."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.codes import PREFIX_DEPTHS, STEM_LENGTH, code_stem
-from ledgerloom.operators.lookup import broadcast_if_small, lookup
+from ledgerloom.operators.lookup import lookup, measured, salted_join
 from ledgerloom.schemas import LABELS
 
-LEVELS = [f"level{depth}" for depth in PREFIX_DEPTHS]
-
-
-def join_prefixes(
-    rows: DataFrame, mapping: DataFrame, condition: Callable[[str], str] | None = None
-) -> DataFrame:
-    """Left-join the mapping once per prefix of `account_code`, under the aliases in LEVELS.
-
-    The input is aliased `line`. `condition` gives a level's further join condition, in SQL. Only
-    numbers as short as a prefix can match, so at most 100,000 numbers take part. The joins share
-    one broadcast, and the lines are labelled where they are read.
-    """
-    side = broadcast_if_small(mapping.where(f"account_number BETWEEN 0 AND {10**STEM_LENGTH - 1}"))
-    # The stem is parsed once; dividing by a power of ten then drops its last digits.
-    joined = (
-        rows.alias("line")
-        .withColumn("_stem", code_stem())
-        .selectExpr("line.*", "bigint(_stem) AS _number", "octet_length(_stem) AS _digits")
-    )
-    for depth, level in zip(PREFIX_DEPTHS, LEVELS):
-        divisors = [10 ** max(digits - depth, 0) for digits in range(STEM_LENGTH + 1)]
-        matches = f"{level}.account_number = _number div get(array{tuple(divisors)}, _digits)"
-        if condition:
-            matches += f" AND {condition(level)}"
-        joined = joined.join(side.alias(level), F.expr(matches), "left")
-    return joined
+_LEVELS = [f"level{depth}" for depth in PREFIX_DEPTHS]
 
 
 def label_by_prefix(
@@ -42,44 +17,78 @@ def label_by_prefix(
     mapping: DataFrame,
     labels: Sequence[str] = LABELS,
     default: str = "''",
-    condition: Callable[[str], str] | None = None,
+    as_dated: bool = False,
 ) -> DataFrame:
     """Add each label from the longest prefix that has it, or else the SQL literal `default`.
 
     Labels are chosen one by one, so a line may take its description from 60611 and its category
     from 60. That lets the mapping state a label once, for a whole family of accounts.
     """
-    chosen = [
-        f"coalesce({', '.join(f'{level}.{label}' for level in LEVELS)}, {default}) AS {label}"
+    chosen = {
+        label: f"coalesce({', '.join(f'{level}.{label}' for level in _LEVELS)}, {default})"
         for label in labels
-    ]
-    return join_prefixes(rows, mapping, condition).selectExpr("line.*", *chosen)
+    }
+    return _from_prefixes(rows, mapping, chosen, as_dated)
 
 
 def label_as_dated(lines: DataFrame, history: DataFrame) -> DataFrame:
     """Label each line by the mapping in force on its `date`; undated lines by the first mapping."""
-
-    def in_force(level: str) -> str:
-        return f"""({level}.valid_from IS NULL OR {level}.valid_from <= line.date)
-                   AND ({level}.valid_to <= line.date) IS NOT TRUE"""
-
-    return label_by_prefix(lines, history, condition=in_force)
+    return label_by_prefix(lines, history, as_dated=True)
 
 
 def label_by_number(rows: DataFrame, mapping: DataFrame) -> DataFrame:
     """Add the labels of the mapping row with exactly this `account_number`, or else nulls."""
-    return lookup(rows, mapping.select("account_number", *LABELS), "account_number", "left")
+    return lookup(rows, mapping, "account_number", "left").select(*rows.columns, *LABELS)
 
 
 def trace_labels(journal: DataFrame, mapping: DataFrame) -> DataFrame:
     """The mapping row that each account code finds at each depth, which explains its labels."""
     codes = journal.groupBy("account_code").agg(F.count("*").alias("line_count"))
-    found = [
-        F.struct(F.lit(depth).alias("depth"), f"{level}.*")
-        for depth, level in zip(PREFIX_DEPTHS, LEVELS)
-    ]
+    found = [f"struct({depth} AS depth, {level}.*)" for depth, level in zip(PREFIX_DEPTHS, _LEVELS)]
+    labels = mapping.select("account_number", *LABELS)
     return (
-        join_prefixes(codes, mapping.select("account_number", *LABELS))
-        .select("line.*", F.inline(F.array(*found)))
+        _from_prefixes(codes, labels, {"found": f"array({', '.join(found)})"})
+        .select(*codes.columns, F.inline("found"))
         .where("account_number IS NOT NULL")
     )
+
+
+def _from_prefixes(
+    rows: DataFrame, mapping: DataFrame, columns: dict[str, str], as_dated: bool = False
+) -> DataFrame:
+    """Add `columns`, given in SQL over the mapping rows that the code's prefixes find (_LEVELS).
+
+    The four joins normally share one broadcast, and the rows are labelled where they are read. A
+    mapping too large for that is joined to the distinct code stems, of which there are at most
+    111,110, and one salted join takes the answers to the rows. A stream cannot be counted in
+    advance, so it has plain joins instead.
+    """
+    mapping, is_small = measured(mapping)
+    added = [f"{expression} AS {name}" for name, expression in columns.items()]
+    if is_small or rows.isStreaming:
+        side = F.broadcast(mapping) if is_small else mapping
+        return _join_prefixes(rows, side, as_dated).selectExpr("line.*", *added)
+    deciding = [code_stem().alias("account_code"), *(["date"] if as_dated else [])]
+    keyed = rows.withColumn("_key", F.struct(*deciding))
+    stems = keyed.select("_key").distinct().select("_key", "_key.*")
+    answers = _join_prefixes(stems, mapping, as_dated).selectExpr("_key", *added)
+    return salted_join(keyed, answers, "_key").drop("_key")
+
+
+def _join_prefixes(rows: DataFrame, mapping: DataFrame, as_dated: bool) -> DataFrame:
+    """Left-join the mapping once per prefix, under the aliases in _LEVELS, to `rows` as `line`."""
+    side = mapping.where(f"account_number BETWEEN 0 AND {10**STEM_LENGTH - 1}")
+    # The stem is parsed once; dividing by a power of ten then drops its last digits.
+    joined = (
+        rows.alias("line")
+        .withColumn("_stem", code_stem())
+        .selectExpr("line.*", "bigint(_stem) AS _number", "octet_length(_stem) AS _digits")
+    )
+    for depth, level in zip(PREFIX_DEPTHS, _LEVELS):
+        divisors = [10 ** max(digits - depth, 0) for digits in range(STEM_LENGTH + 1)]
+        matches = f"{level}.account_number = _number div get(array{tuple(divisors)}, _digits)"
+        if as_dated:
+            matches += f""" AND ({level}.valid_from IS NULL OR {level}.valid_from <= line.date)
+                            AND ({level}.valid_to <= line.date) IS NOT TRUE"""
+        joined = joined.join(side.alias(level), F.expr(matches), "left")
+    return joined

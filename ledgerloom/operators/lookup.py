@@ -3,6 +3,7 @@
 import json
 from collections.abc import Sequence
 from math import ceil
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +17,9 @@ BROADCAST_LIMIT = 64 * 1024 * 1024
 # A table computed from files up to this size is cheaper to compute again than to store.
 _RECOMPUTE_LIMIT = 1024 * 1024
 _HASH_ENTRY_BYTES = 32
-_CELLS_PER_PARTITION = 4
+_CELLS_PER_PARTITION = 8
+
+_measured_bytes: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
 
 
 def lookup(
@@ -29,25 +32,17 @@ def lookup(
     return salted_join(rows, table, on, how)
 
 
-def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """For the joins that `lookup` cannot express: on streams, or on more than equal columns.
-
-    A large table is joined by shuffle, and hot keys are left to adaptive execution.
-    """
-    table, is_small = measured(table)
-    return F.broadcast(table) if is_small else table
-
-
 def measured(table: DataFrame) -> tuple[DataFrame, bool]:
     """The table, staged if it is costly, and whether its values fit within BROADCAST_LIMIT.
 
-    The values are always measured. The optimizer's estimate is far too high after filters and
-    aggregations, and file sizes are too low by any factor for repetitive text.
+    The values are always measured, once per DataFrame. The optimizer's estimate is far too high
+    after filters and aggregations, and file sizes are too low by any factor for repetitive text.
     """
-    if _estimated_bytes(table) > _RECOMPUTE_LIMIT:
-        table = stage(table)
-    row_bytes = F.octet_length(F.to_json(F.struct("*"))) + _HASH_ENTRY_BYTES
-    return table, (table.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_LIMIT
+    kept = stage(table) if _estimated_bytes(table) > _RECOMPUTE_LIMIT else table
+    if table not in _measured_bytes:
+        row_bytes = F.octet_length(F.to_json(F.struct("*"))) + _HASH_ENTRY_BYTES
+        _measured_bytes[table] = kept.agg(F.sum(row_bytes)).first()[0] or 0
+    return kept, _measured_bytes[table] <= BROADCAST_LIMIT
 
 
 def salted_join(
@@ -56,8 +51,8 @@ def salted_join(
     """A shuffle join that shares a hot key's rows among tasks, each with a copy of its match.
 
     Keys are hashed into a few cells per shuffle partition, and a first pass counts the rows in
-    each. A cell gets one salt for each task's worth of rows. Adaptive execution would not do
-    instead: it goes by compressed bytes, and a million copies of one row compress to almost nothing.
+    each. A cell with over half a task's worth is salted into parts of the usual size. Adaptive
+    execution would not do: it goes by compressed bytes, and copies compress to almost nothing.
     """
     keys = _names(on)
     tasks = shuffle_partitions(rows.sparkSession)
@@ -66,8 +61,9 @@ def salted_join(
     typed_keys = [F.col(key).cast(rows.schema[key].dataType) for key in keys]
     cell = F.pmod(F.xxhash64(*typed_keys), F.lit(cells)).cast("int")
     counts = dict(rows.groupBy(cell).count().collect())
-    rows_per_task = max(sum(counts.values()) / tasks, 1)
-    salts_by_cell = [ceil(counts.get(number, 1) / rows_per_task) for number in range(cells)]
+    usual = max(sum(counts.values()) / cells, 1)
+    shares = [ceil(counts.get(number, 1) / usual) for number in range(cells)]
+    salts_by_cell = [share if share > _CELLS_PER_PARTITION // 2 else 1 for share in shares]
     salts = F.get(F.from_json(F.lit(json.dumps(salts_by_cell)), "array<int>"), cell)
 
     salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
