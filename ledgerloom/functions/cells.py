@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.dates import parse_date
 
-_NUMBER = r"^-?[0-9]+(\.[0-9]+)?([eE][-+]?[0-9]+)?\z"
-_NUMBER_LIMIT = 10**13
+_WHOLE_DIGITS, _DECIMALS = 13, 24
+_NUMBER = r"^(-?)([0-9]+)(?:\.([0-9]+))?(?:[eE]([-+]?[0-9]+))?\z"
+_PLAIN_NUMBER = rf"^-?[0-9]{{1,{_WHOLE_DIGITS}}}(\.[0-9]{{1,{_DECIMALS}}})?\z"
 _SERIAL_DAY = r"^[0-9]{5}\z"
 _SERIAL_DAY_ZERO = date(1899, 12, 30)
 
@@ -26,11 +27,20 @@ def cell_under(name: str) -> Column:
 
 
 def cell_number(text: Column) -> Column:
-    """The cell as an exact decimal; null if it is no number or an absurdly large one."""
-    # The double screens out exponents so extreme that a decimal cast would stall on them.
-    size = F.abs(text.try_cast("double"))
-    number = F.when(size == 0, 0).when(size <= _NUMBER_LIMIT, text.try_cast("decimal(38,24)"))
-    return F.when(text.rlike(_NUMBER) & (F.abs(number) < _NUMBER_LIMIT), number)
+    """The cell as a decimal; null if it is no number, or is 1e13 or more in size.
+
+    Digits beyond the 24th decimal are dropped, never rounded. Truncating the result, or rounding
+    it half away from zero, therefore gives what the full number would, however long that is.
+    """
+    sign, whole, fraction, exponent = (F.regexp_extract(text, _NUMBER, n) for n in (1, 2, 3, 4))
+    digits = F.regexp_replace(F.concat(whole, fraction), "^0+", "")
+    shift = F.coalesce(exponent.try_cast("double"), F.lit(0))
+    before_point = F.when(digits != "", F.length(digits) - F.length(fraction) + shift)
+    zeros = _WHOLE_DIGITS - F.greatest(before_point, F.lit(-_DECIMALS))
+    aligned = F.concat(F.repeat(F.lit("0"), F.when(zeros >= 0, zeros).cast("int")), digits)
+    fixed = F.overlay(F.rpad(aligned, _WHOLE_DIGITS + _DECIMALS, "0"), F.lit("."), _WHOLE_DIGITS + 1, 0)
+    plain = F.when(text.rlike(_PLAIN_NUMBER), text).when(text.rlike(_NUMBER), F.concat(sign, fixed))
+    return plain.try_cast(f"decimal(38,{_DECIMALS})")
 
 
 def cell_date(text: Column) -> Column:

@@ -8,13 +8,16 @@ from decimal import Decimal
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from ledgerloom.books import Books
 from ledgerloom.errors import RejectedRowsError
+from ledgerloom.functions.cells import cell_number
 from ledgerloom.mapping.queries import workbook_dimension
 from ledgerloom.mapping.workbook import MAPPING_HEADERS
 from ledgerloom.plans.queries import plan_revision_merge, workbook_audit, workbook_plans
 from ledgerloom.plans.revisions import PlanStore
+from ledgerloom.schemas import MONEY
 from ledgerloom.sources.queries import preview_rows, workbook_scan
 from ledgerloom.sources.xlsx import read_sheet
 from tests.support import plain_workbooks as plain
@@ -191,3 +194,25 @@ def test_a_faulty_mapping_workbook_is_not_replaced_by_an_older_one(spark, tmp_pa
     assert workbook_dimension(spark, data_dir).isEmpty()
     with pytest.raises(RejectedRowsError, match=reason):
         workbook_dimension(spark, data_dir, strict=True)
+
+
+def test_numbers_of_any_length_are_truncated_or_rounded_only_once(spark):
+    nines = "9" * 60
+    expected = {
+        f"605.{nines}": (605, 606),
+        f"-6.05{nines}E+2": (-605, -606),
+        f"605{nines}e-60": (605, 606),
+        f"0.00004{nines}": (0, 0),
+        f"4.{nines}e-5": (0, 0),
+        "-0005e-5": (0, Decimal("-0.0001")),
+        f"9999999999999.{nines}": (10**13 - 1, 10**13),
+        f"0.0{nines}e14": (10**13 - 1, 10**13),
+        f"0e{nines}": (0, 0),
+        f"7e-{nines}": (0, 0),
+        "10000000000000": (None, None),
+        f"1e{nines}": (None, None),
+    }
+    number = cell_number(F.col("text"))
+    texts = spark.createDataFrame(zip(expected), "text string")
+    typed = texts.select("text", number.cast("bigint"), number.cast(MONEY))
+    assert {text: tuple(values) for text, *values in typed.collect()} == expected
