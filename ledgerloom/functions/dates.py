@@ -25,4 +25,4 @@ def year_of(day: Column | str = "date") -> Column:
 
 def reporting_day(as_of: date | None) -> Column:
     """The day a report is drawn up on: `as_of`, or else the day of the run."""
-    return F.lit(as_of or date.today())
+    return F.lit((as_of or date.today()).isoformat()).cast("date")

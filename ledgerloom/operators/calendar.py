@@ -16,10 +16,12 @@ def fill_calendar(totals: DataFrame, by: Sequence[str], period: str, step: str)
     amounts, which are 0 in the added rows. Rows with a null period are kept.
     """
     totals = stage(totals)
-    first, last = totals.agg(F.min(period), F.max(period)).first()
+    # Day numbers pass through Python unharmed, which dates before 1583 do not.
+    first, last = totals.agg(F.unix_date(F.min(period)), F.unix_date(F.max(period))).first()
     if first is None:
         return totals
-    calendar = F.sequence(F.lit(first), F.lit(last), F.expr(f"INTERVAL 1 {step}"))
+    bounds = [F.date_from_unix_date(F.lit(day)) for day in (first, last)]
+    calendar = F.sequence(*bounds, F.expr(f"INTERVAL 1 {step}"))
     blanks = totals.select(*by).distinct().withColumn(period, F.explode(calendar))
     amounts = [name for name in totals.columns if name not in (*by, period)]
     return (

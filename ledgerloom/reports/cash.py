@@ -72,7 +72,7 @@ def cash_projection(
         .agg(total(F.negative("balance"), where=is_forecast == ahead).alias("cash"))
     )
     first_month = F.trunc(today, "month")
-    last_month = F.lit(monthly.agg(F.max("month")).first()[0]).cast("date")
+    last_month = F.lit(monthly.agg(F.max("month").cast("string")).first()[0]).cast("date")
     horizon = F.greatest(first_month, last_month)
     calendar = F.sequence(first_month, horizon, F.expr("INTERVAL 1 MONTH"))
 
