@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 from datetime import date
+from math import exp, log
 from statistics import fmean
 
 from pyspark.sql import DataFrame, Row
@@ -13,9 +14,10 @@ from ledgerloom.functions.money import ratio, total
 from ledgerloom.schemas import PROFIT_AND_LOSS
 from ledgerloom.storage.scratch import stage
 
-# A seasonal pattern seen in this many lines is trusted half, and a broader pattern the other half.
+# A pattern seen in this many lines is trusted half, and a broader pattern the other half.
 _HALF_CREDIBLE_LINES = 300
-_YEARLY_GROWTH_RANGE = (0.5, 2.0)
+# Beyond e to this power, either way, products of weights would leave the range of a double.
+_DOUBLE_RANGE = 200
 
 
 def account_trend(actuals: DataFrame, as_of: date | None = None, min_months: int = 6) -> DataFrame:
@@ -50,6 +52,11 @@ def account_trend(actuals: DataFrame, as_of: date | None = None, min_months: int
     )
 
 
+def _trust(lines):
+    """The weight, from 0 to 1, of a pattern seen in this number or column of lines."""
+    return lines / (lines + _HALF_CREDIBLE_LINES)
+
+
 @dataclass(frozen=True)
 class _BusinessPattern:
     """What all categories share, for January to December.
@@ -65,18 +72,22 @@ class _BusinessPattern:
     @classmethod
     def fit(cls, months: list[Row], year: int) -> "_BusinessPattern":
         size = {(row.month.year, row.month.month): float(row.size) for row in months}
-        pairs = [(size[y - 1, m], now) for (y, m), now in size.items() if (y - 1, m) in size]
-        before, after = sum(pair[0] for pair in pairs), sum(pair[1] for pair in pairs)
-        lowest, highest = _YEARLY_GROWTH_RANGE
-        growth = min(max(after / before, lowest), highest) if before else 1.0
-
+        counts = {(row.month.year, row.month.month): row.lines for row in months}
+        later = [(y, m) for y, m in size if (y - 1, m) in size]
+        earlier = [(y - 1, m) for y, m in later]
+        before, after = (sum(map(size.get, side)) for side in (earlier, later))
+        compared = 2 * min(sum(map(counts.get, side)) for side in (earlier, later))
+        log_growth = _trust(compared) * log(after / before) if before and after else 0.0
+
+        # Nothing grows in the years between bookings, so a mistyped year gets no absurd weight.
+        years = sorted({y for y, _ in size}, reverse=True)
+        age = {y: year - years[0] + place for place, y in enumerate(years)}
         exposure, booked = [0.0] * 12, [0.0] * 12
         for (y, m), amount in size.items():
-            exposure[m - 1] += growth ** max(y - year, -100)
+            exposure[m - 1] += exp(min(max(-age[y] * log_growth, -_DOUBLE_RANGE), _DOUBLE_RANGE))
             booked[m - 1] += amount
         usual = {m: booked[m] / exposure[m] for m in range(12) if booked[m]}
-        lines = sum(row.lines for row in months)
-        trust = lines / (lines + _HALF_CREDIBLE_LINES)
+        trust = _trust(sum(counts.values()))
         season = [
             1 + trust * (usual[m] / fmean(usual.values()) - 1) if m in usual else 1.0
             for m in range(12)
@@ -108,8 +119,7 @@ def seasonal_forecast(actuals: DataFrame, year: int) -> DataFrame:
     like_business = level * F.element_at(F.lit(pattern.season), F.col("month_no"))
     exposure = F.element_at(F.lit(pattern.exposure), F.col("month_no"))
     own = F.coalesce(ratio(total("amount", where=past & same_month), exposure), like_business)
-    lines = F.sum(F.when(past, F.col("lines")))
-    trust = lines / (lines + _HALF_CREDIBLE_LINES)
+    trust = _trust(F.sum(F.when(past, F.col("lines"))))
     return (
         monthly.withColumn("month_no", F.expr("explode(sequence(1, 12))"))
         .groupBy("category", "month_no")
