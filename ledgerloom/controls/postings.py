@@ -76,20 +76,22 @@ def duplicate_postings(journal: DataFrame, within_days: int = 3) -> DataFrame:
 def posting_outliers(journal: DataFrame, min_lines: int = 20, spreads: int = 10) -> DataFrame:
     """The lines more than `spreads` median absolute deviations above their account's median size.
 
-    Both medians are exact. Accounts with fewer than `min_lines` lines, or whose lines are mostly
-    of one size, are not judged.
+    Both medians are exact, and are taken from the number of lines of each size. Accounts with
+    fewer than `min_lines` lines, or whose lines are mostly of one size, are not judged.
     """
     judged = journal.where("account_id IS NOT NULL AND balance != 0")
-    lines = stage(judged.select("id", "account_id", "balance").distinct())
-    size = F.abs("balance")
-    excess = (size - F.col("usual_size")).cast(MONEY)
+    lines = judged.select("id", "account_id", "balance", F.abs("balance").alias("size"))
+    sizes = stage(lines.distinct().groupBy("account_id", "size").agg(F.count("*").alias("lines")))
+    excess = (F.col("size") - F.col("usual_size")).cast(MONEY)
 
-    usual = lower_median(lines.withColumn("usual_size", size), ["account_id"], "usual_size")
-    compared = lookup(lines, usual.where(F.col("count") >= min_lines), "account_id")
+    usual = lower_median(sizes, ["account_id"], "size", "lines").where(F.col("count") >= min_lines)
+    compared = lookup(sizes, usual.selectExpr("account_id", "size AS usual_size"), "account_id")
     distances = compared.withColumn("spread", F.abs(excess))
-    norms = lower_median(distances, ["account_id", "usual_size"], "spread")
+    norms = lower_median(distances, ["account_id", "usual_size"], "spread", "lines")
     return (
         lookup(lines, norms.where("spread > 0"), "account_id")
         .where(excess > spreads * F.col("spread"))
-        .select(*lines.columns, "usual_size", "spread", ratio(excess, "spread").alias("score"))
+        .withColumn("score", ratio(excess, "spread"))
+        .select("id", "account_id", "balance", "usual_size", "spread", "score")
+        .distinct()
     )

@@ -20,7 +20,8 @@ from ledgerloom.functions.money import or_zero
 from ledgerloom.session import shuffle_partitions
 
 CUTS_PER_PARTITION = 16
-MAX_CUTS = 32_767
+# Each cut is chosen from this many sampled rows, which makes the slices about equally long.
+_SAMPLES_PER_CUT = 4
 
 
 @dataclass(frozen=True)
@@ -67,13 +68,16 @@ def cumulate(
 ) -> DataFrame:
     """Add a column per measure, as a window partitioned `by` and sorted by `order_by` would.
 
-    The order is ascending with nulls first. `rows` is scanned four times (count, sample, slice
-    totals, result), so stage it first if it is costly to compute.
+    The order is ascending with nulls first. `rows` is counted, its keys are sampled, and it is read
+    for the result; if a group is large, also for slice totals. Stage it if it is costly to compute.
     """
     positioned = rows.withColumn("_position", F.struct(*by, *order_by))
-    in_cut_group, slice_number = _sample_cuts(positioned, by)
+    placement = _sample_cuts(positioned, by)
+    if placement is None:
+        return _plain_window(rows, by, order_by, measures)
+    in_cut_group, slice_number = placement
     sliced = positioned.withColumn("_slice", or_zero(F.when(in_cut_group, slice_number)))
-    # At most three rows per cut, whatever the size of the data.
+    # At most three rows per cut, so it follows the cluster's width and not the size of the data.
     carried = F.broadcast(_carried_values(sliced.where(in_cut_group), by, measures))
     same_slice = (F.col("_slice") == F.col("_of_slice")) & (F.struct(*by) == F.col("_of_group"))
 
@@ -98,36 +102,56 @@ def cumulate(
     )
 
 
-def lower_median(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
-    """Per group, the exact median `value` and the `count` of rows.
+def lower_median(
+    rows: DataFrame, by: Sequence[str], value: str, weight: Column | str | None = None
+) -> DataFrame:
+    """Per group, the exact median `value` and the `count` of rows, each counting `weight` times.
 
     Of two middle values the lower is taken, so the median is always a value that occurs.
     """
-    ranked = cumulate(rows, by, [value], _through=running_count(), _count=group_sum(F.lit(1)))
+    weight = F.lit(1) if weight is None else weight
+    ranked = cumulate(rows, by, [value], _through=running_sum(weight), _count=group_sum(weight))
     upper_half = ranked.where("2 * _through >= _count")
     return upper_half.groupBy(*by).agg(F.min(value).alias(value), F.max("_count").alias("count"))
 
 
+def _plain_window(
+    rows: DataFrame, by: Sequence[str], order_by: Sequence[str], measures: dict[str, Measure]
+) -> DataFrame:
+    through = Window.partitionBy(*by).orderBy(*order_by)
+    whole = through.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+    def result(measure: Measure) -> Column:
+        own = measure.aggregate(measure.value).over(whole if measure.whole_group else through)
+        return measure.combine(F.lit(None), own)
+
+    return rows.withColumns({name: result(measure) for name, measure in measures.items()})
+
+
 def _on_cut() -> Column:
     return F.expr("_slice % 2 = 1")
 
 
-def _sample_cuts(positioned: DataFrame, by: Sequence[str]) -> tuple[Column, Column]:
-    """Draw at most MAX_CUTS cuts, and return two expressions that place a row among them.
+def _sample_cuts(positioned: DataFrame, by: Sequence[str]) -> tuple[Column, Column] | None:
+    """Cut the groups that are longer than a slice, if any, and place a row among the cuts.
 
-    The first tells whether the row's group has a cut. The second numbers the row's slice: odd on
-    a cut, even between two.
+    The first expression tells whether the row's group has a cut. The second numbers the row's
+    slice: odd on a cut, even between two. The cuts grow in number with the shuffle partitions.
     """
-    wanted = min(shuffle_partitions(positioned.sparkSession) * CUTS_PER_PARTITION, MAX_CUTS // 2)
+    wanted = shuffle_partitions(positioned.sparkSession) * CUTS_PER_PARTITION * _SAMPLES_PER_CUT
     group_hash = f"xxhash64({', '.join(['0', *by])})"
+    place = F.row_number().over(Window.partitionBy("_group").orderBy("_position"))
     sample = (
         positioned.sample(wanted / max(positioned.count(), wanted), seed=0)
-        .selectExpr(f"slice(collect_set((to_json(_position), {group_hash})), 1, {MAX_CUTS})")
-        .first()[0]
+        .selectExpr("_position", f"{group_hash} AS _group")
+        .withColumn("_place", place)
+        .where(F.col("_place") % _SAMPLES_PER_CUT == 0)
+        .selectExpr("to_json(_position)", "_group")
+        .collect()
     )
     if not sample:
-        return F.lit(False), F.lit(0)
-    positions, cut_groups = zip(*sample)
+        return None
+    positions, cut_groups = zip(*set(sample))
     kind = ArrayType(positioned.schema["_position"].dataType)
     cuts = F.sort_array(F.from_json(F.lit(f"[{','.join(positions)}]"), kind))
     position = F.col("_position")
