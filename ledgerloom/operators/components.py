@@ -7,7 +7,6 @@ is cheaper than the last. A remainder known to be small is finished in memory.
 
 import sys
 from collections.abc import Iterator
-from itertools import count
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -30,12 +29,10 @@ def connected_components(edges: DataFrame, in_memory_edges: int = IN_MEMORY_EDGE
     """
     edges = stage(_undirected(edges))
     merges = []
-    for seed in count():
-        merges.append(stage(_choose_representatives(edges, seed)))
+    while edges.count() > in_memory_edges:
+        merges.append(stage(_choose_representatives(edges, seed=len(merges))))
         merged = _relabel(_relabel(edges, "a", merges[-1]), "b", merges[-1])
         edges = stage(_undirected(merged.where("a != b")))
-        if edges.count() <= in_memory_edges:
-            break
     labels = edges.coalesce(1).mapInPandas(_union_find, "node bigint, component bigint")
     for merge in reversed(merges):
         labels = _relabel(merge, "component", labels)
