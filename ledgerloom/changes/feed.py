@@ -17,6 +17,7 @@ LINE_STATE = {
     "change_id": "bigint",
     "deleted": "boolean",
 }
+NEVER_CHANGED = [f"CAST(NULL AS {LINE_STATE[name]}) AS {name}" for name in CHANGE_ORDER]
 
 
 def is_delete() -> Column:

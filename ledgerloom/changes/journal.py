@@ -1,44 +1,34 @@
 """A stored copy of the journal that the change feed keeps current."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from ledgerloom.changes.feed import CHANGE_ORDER, LINE_STATE, live_lines
+from ledgerloom.changes.feed import CHANGE_ORDER, LINE_STATE, NEVER_CHANGED, live_lines
 from ledgerloom.schemas import JOURNAL_LINES
-from ledgerloom.session import shuffle_partitions
-from ledgerloom.storage.keyed import KeyedTable
 from ledgerloom.storage.store import TableStore
-
-_TABLE = "journal"
-_MIN_IDS_PER_RANGE = 10_000
+from ledgerloom.storage.versioned import VersionedTable
 
 
 class StoredJournal:
     """One row per line id. A deleted line leaves a marker, so a late change cannot revive it.
 
-    Buckets hold ranges of consecutive ids. Most changes concern recent lines, so a merge rewrites
-    a few buckets and not the journal. Ranges wrap around, which bounds the number of buckets
-    however the ids are spread.
+    A merge appends the lines that it changes and rewrites nothing, however large the journal is.
     """
 
-    def __init__(self, table: KeyedTable):
+    def __init__(self, table: VersionedTable):
         self._table = table
 
     @classmethod
     def open(cls, store: TableStore, extract: DataFrame) -> "StoredJournal":
         """The journal in `store`, started from `extract` if it is not there yet."""
-        chosen = store.setting(_TABLE, lambda: _choose_buckets(extract))
-        bucket = F.expr("pmod(id div {ids_per_range}, {buckets})".format(**chosen))
-        table = KeyedTable(store, _TABLE, LINE_STATE, key=("id",), bucket=bucket)
-        if not store.has(_TABLE):
+        table = VersionedTable(store, "journal", LINE_STATE, CHANGE_ORDER)
+        if not table.exists():
             lines = extract.select(*JOURNAL_LINES).distinct()
-            unchanged = [f"CAST(NULL AS {LINE_STATE[name]}) AS {name}" for name in CHANGE_ORDER]
-            table.load(lines.selectExpr("*", *unchanged, "false AS deleted"))
+            table.load(lines.selectExpr("*", *NEVER_CHANGED, "false AS deleted"), extract.count())
         return cls(table)
 
     def merge(self, states: DataFrame) -> None:
         """Take over the line states that are newer than those stored."""
-        self._table.keep_newest(states, by=CHANGE_ORDER)
+        self._table.merge(states)
 
     def states_of(self, ids: DataFrame) -> DataFrame:
         """The stored states, deletions included, of the lines with these ids."""
@@ -46,10 +36,3 @@ class StoredJournal:
 
     def read(self) -> DataFrame:
         return live_lines(self._table.read())
-
-
-def _choose_buckets(extract: DataFrame) -> dict[str, int]:
-    """A range per shuffle partition for the extract, and as many again to grow into."""
-    ranges = shuffle_partitions(extract.sparkSession)
-    ids_per_range = max(extract.count() // ranges, _MIN_IDS_PER_RANGE)
-    return {"ids_per_range": ids_per_range, "buckets": 2 * ranges}

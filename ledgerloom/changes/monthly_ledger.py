@@ -2,54 +2,72 @@
 
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.changes.feed import CHANGE_ORDER, LINE_STATE, live_lines
-from ledgerloom.functions.dates import month_of
+from ledgerloom.changes.feed import CHANGE_ORDER, LINE_STATE, NEVER_CHANGED, live_lines
+from ledgerloom.functions.dates import month_of, parse_date
 from ledgerloom.functions.money import total
 from ledgerloom.ledger.actuals import classify_actuals
 from ledgerloom.ledger.statements import as_ledger, build_ledger
 from ledgerloom.operators.lookup import lookup
-from ledgerloom.operators.ranking import newest
 from ledgerloom.schemas import ACTUALS, JOURNAL_FIELDS, LEDGER
 from ledgerloom.storage.scratch import stage
 from ledgerloom.storage.store import TableStore
+from ledgerloom.storage.versioned import VersionedTable
 
 _TABLE = "ledger_by_month"
-_APPLIED = "applied_changes"
+_WHEREABOUTS = {
+    **{name: LINE_STATE[name] for name in ("id", *CHANGE_ORDER)},
+    "periods": "array<string>",
+}
 
 
 class MonthlyLedger:
     """The ledger, partitioned by `period`: a month as yyyy-MM, or 'undated'.
 
-    Beside it lies a log of the changes applied, by which an overtaken change is recognised.
+    Beside it lies one narrow row per line, with its last change and the periods that it has been
+    in. That tells an overtaken change, and which months to read, without a scan of the ledger.
     """
 
     def __init__(self, store: TableStore, mapping: DataFrame):
         self._store = store
         self._mapping = mapping
+        self._lines = VersionedTable(store, "line_whereabouts", _WHEREABOUTS, CHANGE_ORDER)
 
     def exists(self) -> bool:
-        return self._store.has(_TABLE)
+        return self._store.has(_TABLE) and self._lines.exists()
 
     def load(self, journal: DataFrame, plans: DataFrame) -> None:
         """Start over from an extract, in which a repeated line counts once."""
         actuals = classify_actuals(journal.select(*JOURNAL_FIELDS).distinct(), self._mapping)
-        if self._store.has(_APPLIED):
-            self._store.replace(_APPLIED, self._store.empty(LINE_STATE))
-        self._store.replace(_TABLE, _with_period(build_ledger(actuals, plans)), "period")
+        ledger = self._store.replace(_TABLE, _with_period(build_ledger(actuals, plans)), "period")
+        lines = ledger.where(F.col("version") == ACTUALS)
+        places = lines.selectExpr("bigint(id) AS id", *NEVER_CHANGED, "array(period) AS periods")
+        self._lines.load(places, journal.count())
 
     def apply(self, states: DataFrame) -> list[str]:
-        """Bring the changed lines up to date, and return the periods that were rewritten."""
-        self._store.append(_APPLIED, states)
-        known = self._store.read(_APPLIED, LINE_STATE).join(states.select("id"), "id", "semi")
-        deciding = stage(newest(known, key=["id"], by=CHANGE_ORDER))
+        """Bring the changed lines up to date, and return the periods that were rewritten.
+
+        A line's new period is noted before the line moves, so an interrupted run loses track of
+        none. Running the same batch again finishes it.
+        """
+        version = F.struct(*CHANGE_ORDER)
+        known = self._lines.find(states).select("id", "periods", version.alias("known"))
+        noted = F.array_union(F.coalesce("periods", F.array()), F.array(_period(parse_date("date"))))
+        deciding = stage(
+            states.join(known, "id", "left")
+            .where(F.isnull("known") | (version >= F.col("known")))
+            .withColumns({"earlier_periods": F.col("periods"), "periods": noted})
+        )
+        self._lines.merge(deciding)
         arriving = _with_period(as_ledger(classify_actuals(live_lines(deciding), self._mapping)))
 
         changed = deciding.selectExpr("string(id) AS id", f"'{ACTUALS}' AS version")
+        earlier = deciding.select(F.explode("earlier_periods")).distinct().collect()
         stored = self.read()
-        leaving = lookup(stored, changed, ["id", "version"], "semi")
+        suspected = stored.where(F.col("period").isin([period for (period,) in earlier]))
+        leaving = lookup(suspected, changed, ["id", "version"], "semi")
         touched = leaving.select("period").union(arriving.select("period")).distinct()
         periods = sorted(row.period for row in touched.collect())
 
@@ -74,5 +92,9 @@ class MonthlyLedger:
         )
 
 
+def _period(day: Column) -> Column:
+    return F.coalesce(F.substring(day.cast("string"), 1, 7), F.lit("undated"))
+
+
 def _with_period(ledger: DataFrame) -> DataFrame:
-    return ledger.withColumn("period", F.expr("coalesce(left(string(date), 7), 'undated')"))
+    return ledger.withColumn("period", _period(F.col("date")))

@@ -31,10 +31,10 @@ class TableStore:
         """A store of its own inside this one."""
         return TableStore(self.spark, str(self.root / name))
 
-    def setting(self, name: str, choose: Callable[[], dict]) -> dict:
+    def setting(self, name: str, choose: Callable[[], dict] | None = None) -> dict:
         """A choice that is made once, on first use, and then holds for the life of the store."""
         file = self.root / "_settings" / f"{name}.json"
-        if not file.exists():
+        if choose and not file.exists():
             file.create(json.dumps(choose()))
         return json.loads(file.read_text())
 
@@ -59,8 +59,9 @@ class TableStore:
         self._overwrite(table, _file_sized(rows, partition_by), partition_by, "static")
         return self.spark.read.schema(rows.schema).parquet(str(self.root / table))
 
-    def append(self, table: str, rows: DataFrame) -> None:
-        rows.write.parquet(str(self.root / table), mode="append")
+    def append(self, table: str, rows: DataFrame, partition_by: str | None = None) -> None:
+        writer = _file_sized(rows, partition_by).write
+        writer.parquet(str(self.root / table), mode="append", partitionBy=partition_by)
 
     def replace_partitions(
         self, table: str, rows: DataFrame, partition_by: str, partitions: Collection[int | str]
@@ -77,8 +78,17 @@ class TableStore:
         )
         self._overwrite(table, watched, partition_by, "dynamic")
         # A dynamic overwrite passes over the partitions that it gets no rows for.
-        for emptied in set(partitions).difference(written.get["partitions"]):
-            self.replace(f"{table}/{partition_by}={emptied}", rows.drop(partition_by).limit(0))
+        emptied = set(partitions).difference(written.get["partitions"])
+        self.clear_partitions(table, partition_by, emptied)
+
+    def clear_partitions(
+        self, table: str, partition_by: str, partitions: Collection[int | str]
+    ) -> None:
+        """Leave no rows in those of these partitions that exist."""
+        folders = {f"{partition_by}={partition}" for partition in partitions}
+        for folder in folders.intersection((self.root / table).names()):
+            layout = dict(self.read(f"{table}/{folder}").dtypes)
+            self.replace(f"{table}/{folder}", self.empty(layout))
 
     def _overwrite(self, table: str, rows: DataFrame, partition_by: str | None, mode: str) -> None:
         writer = rows.write.option("partitionOverwriteMode", mode).option(_MARK_SUCCESS, True)

@@ -69,8 +69,8 @@ class ChangeTotals(StreamJob):
     """Totals that follow the change feed as lines are created, corrected, moved and deleted.
 
     A stored journal tells what each changed line contributed before, so that it can be taken
-    back. Each batch first saves its new totals under its own number and only then updates that
-    journal; a repeated batch finds its totals saved and does not adjust them twice.
+    back. Each batch first saves its new totals, in one of two tables that take turns, and only
+    then updates that journal; a repeated batch finds its totals saved and does not adjust them twice.
     """
 
     name = "change_totals"
@@ -82,14 +82,16 @@ class ChangeTotals(StreamJob):
         """Open the job's tables, starting them from the books' journal on first use."""
         super().__init__(store, books)
         self._journal = StoredJournal.open(self.state, books.journal)
-        if not self.state.has(_after_batches(0)):
+        if not (self.state.root / "opened").exists():
             opening = store.replace(self.name, _added_up(self._contribution(self._journal.read())))
             self.state.replace(_after_batches(0), opening)
+            (self.state.root / "opened").create()
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         states = stage(line_states(batch, self.books.accounts), self.store.spark)
         previous, current = _after_batches(batch_id), _after_batches(batch_id + 1)
-        if not self.state.has(current):
+        saved = self.state.root / current / f"_batch_{batch_id}"
+        if not saved.exists():
             before = self._journal.states_of(states)
             after = newest(before.unionByName(states), key=["id"], by=CHANGE_ORDER)
             adjusted = (
@@ -98,6 +100,7 @@ class ChangeTotals(StreamJob):
                 .union(self._contribution(live_lines(after)))
             )
             self.state.replace(current, _added_up(adjusted))
+            saved.create()
         self._journal.merge(states)
         self.store.replace(self.name, self.state.read(current, self._LAYOUT))
 
@@ -115,7 +118,7 @@ class ChangeTotals(StreamJob):
 
 
 def _after_batches(batches: int) -> str:
-    return f"totals/after_{batches}_batches"
+    return f"totals/after_{'odd' if batches % 2 else 'even'}_batches"
 
 
 def _added_up(parts: DataFrame) -> DataFrame:

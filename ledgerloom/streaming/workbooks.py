@@ -8,7 +8,6 @@ from ledgerloom.functions.dates import month_of
 from ledgerloom.functions.labels import blank_if_null
 from ledgerloom.functions.money import total
 from ledgerloom.mapping.labelling import label_by_number
-from ledgerloom.operators.ranking import newest
 from ledgerloom.plans.workbooks import PLAN_CELLS, REVISION_ORDER, PlanWorkbooks
 from ledgerloom.storage.keyed import KeyedTable, hash_bucket
 from ledgerloom.storage.quarantine import set_aside
@@ -16,14 +15,13 @@ from ledgerloom.storage.scratch import stage
 from ledgerloom.storage.store import TableStore
 from ledgerloom.streaming.job import StreamJob
 
-_REVISIONS = "usable_revisions"
 _REVISION = {"path": "string", "modified_at": "timestamp_ntz", "file_id": "bigint"}
 
 
 class WorkbookIntake(StreamJob):
     """Keeps the cells of each path's newest usable revision. Faulty files go to quarantine.
 
-    A log of the usable revisions seen decides which is newest, since one may have no cells at all.
+    A table of its own names each path's current revision, since that may have no cells at all.
     """
 
     name = "plan_cells"
@@ -33,12 +31,13 @@ class WorkbookIntake(StreamJob):
         super().__init__(store, books)
         bucket = hash_bucket(store, self.name, "path")
         self._cells = KeyedTable(store, self.name, PLAN_CELLS, ("path",), bucket)
+        self._current = KeyedTable(store, "current_revisions", _REVISION, ("path",), bucket)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         arrived = PlanWorkbooks(batch)
         set_aside(self.store, {f"arriving_workbooks/batch={batch_id}": arrived.rejected})
-        self.store.append(_REVISIONS, arrived.usable.select(*_REVISION))
-        current = newest(self.store.read(_REVISIONS, _REVISION), key=["path"], by=REVISION_ORDER)
+        self._current.keep_newest(arrived.usable, by=REVISION_ORDER)
+        current = self._current.find(arrived.usable)
         superseding = stage(current.join(arrived.usable, "file_id", "semi"))
         self._cells.replace_keys(superseding, arrived.cells(superseding))
 
@@ -48,7 +47,7 @@ class WorkbookIntake(StreamJob):
     def read(self) -> DataFrame:
         """The stored cells that have a statement, totalled by version, labels and month."""
         return (
-            label_by_number(self.cells(), self.books.mapping)
+            label_by_number(self.cells(), self.mapping)
             .where("statement IS NOT NULL")
             .groupBy("version", "statement", blank_if_null("category"), month_of())
             .agg(

@@ -2,6 +2,9 @@
 
 from datetime import date
 
+import pyarrow.parquet as pq
+import pytest
+
 from ledgerloom.books import Books
 from ledgerloom.changes.feed import line_states
 from ledgerloom.changes.journal import StoredJournal
@@ -9,6 +12,7 @@ from ledgerloom.changes.monthly_ledger import MonthlyLedger
 from ledgerloom.changes.queries import journal_upsert, ledger_incremental_refresh
 from ledgerloom.mapping.history import merge_edits
 from ledgerloom.sqlspec import load_specs
+from ledgerloom.storage import versioned
 from tests.support.compare import assert_matches_sql, assert_rows, rows_of
 from tests.support.tables import change, files_under, line, write_books
 from tests.support.worked_example import WORKED_EXAMPLE
@@ -77,6 +81,50 @@ def test_only_touched_months_are_rewritten_and_emptied_ones_are_cleared(spark, t
     assert june and june == files_under(store.root / "ledger_by_month/period=2023-06")
 
 
+def stored_rows(files) -> int:
+    return sum(pq.read_metadata(file).num_rows for file in files)
+
+
+@pytest.mark.parametrize("journal_rows", [1000, 10_000])
+def test_ten_changes_write_ten_rows_and_repeating_them_none(spark, tmp_path, store, journal_rows):
+    lines = [line(number, "60", 1) for number in range(journal_rows)]
+    changes = [change(n, "update", n * journal_rows // 10, day=1) for n in range(10)]
+    data_dir = write_books(tmp_path / "books", journal_lines=lines, journal_changes=changes)
+    StoredJournal.open(store, Books(spark, data_dir).journal)
+    loaded = files_under(store.root)
+
+    for _ in range(2):
+        assert journal_upsert(spark, data_dir, str(store.root)).count() == journal_rows
+        assert loaded.items() <= files_under(store.root).items()
+        assert stored_rows(files_under(store.root).keys() - loaded) == 10
+
+
+def test_compaction_changes_no_row(spark, awkward_dir, store, monkeypatch):
+    monkeypatch.setattr(versioned, "IDS_PER_RANGE", 500)
+    monkeypatch.setattr(versioned, "MAX_CHANGE_FILES", 0)
+    books = Books(spark, awkward_dir)
+    journal = StoredJournal.open(store, books.journal)
+    for batch in BATCHES:
+        journal.merge(line_states(books.changes.where(batch), books.accounts))
+    assert stored_rows(files_under(store.root / "journal_changes")) == 0
+    assert_matches_sql(journal.read(), SPECS["journal_upsert"], awkward_dir)
+
+
+def test_the_ledger_reads_no_other_month_and_a_repeat_grows_nothing(spark, tmp_path, store):
+    lines = [line(1, "70", -10, "2023-05-05"), line(2, "70", -10, "2023-06-06")]
+    changes = [change(1, "update", 1, day=1, date="2023-07-07")]
+    books = Books(spark, write_books(tmp_path / "a", journal_lines=lines, journal_changes=changes))
+    ledger = MonthlyLedger(store, books.mapping)
+    ledger.load(books.journal, books.plans())
+    june = files_under(store.root / "ledger_by_month/period=2023-06")
+    for file in june:
+        file.write_text("damaged for the test, so that reading it would fail")
+
+    for rewritten in (["2023-05", "2023-07"], ["2023-07"]):
+        assert ledger.apply(line_states(books.changes, books.accounts)) == rewritten
+        assert stored_rows(files_under(store.root).keys() - june) == 1 + 2 + 1
+
+
 def test_mapping_edits_can_be_merged_in_any_order_and_again(spark, awkward_dir, store):
     books = Books(spark, awkward_dir)
     edits = books.table("map_edits")
