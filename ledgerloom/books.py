@@ -1,6 +1,5 @@
 """The books in one data folder, and the DataFrames that most jobs start from."""
 
-from datetime import date
 from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,10 +12,7 @@ from ledgerloom.plans.sheets import label_cells, unpivot_periods
 from ledgerloom.schemas import BUDGET, FORECAST
 from ledgerloom.sources.tables import read_table, table_path
 from ledgerloom.sources.workbooks import read_workbook_folder
-from ledgerloom.storage.paths import SharedPath, fingerprint
-
-# The day on which the ready-made queries report unless told otherwise; None means today.
-EXTRACT_DATE = date(2025, 7, 1)
+from ledgerloom.storage.paths import SharedPath
 
 PLAN_SHEETS = {FORECAST: "forecast_sheet", BUDGET: "budget_sheet"}
 
@@ -46,11 +42,9 @@ class Books:
             return self.table(name)
         return self.spark.read.parquet(table_path(self.data_dir, name))
 
-    def fingerprint(self, *names: str) -> str | None:
-        """A value that changes with these tables' files; None if any was given as a DataFrame."""
-        if any(name in self._given for name in names):
-            return None
-        return fingerprint(self.spark, [table_path(self.data_dir, name) for name in names])
+    def location(self, name: str) -> str | None:
+        """Where an input table's files are; None if it was given as a DataFrame."""
+        return None if name in self._given else table_path(self.data_dir, name)
 
     @property
     def journal(self) -> DataFrame:

@@ -15,15 +15,19 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerloom.books import Books
 from ledgerloom.catalog import STREAM_JOBS, all_queries
 from ledgerloom.errors import InputError
+from ledgerloom.mapping.workbook import MAPPING_WORKSHEET
 from ledgerloom.plans.workbooks import PLAN_WORKSHEET
+from ledgerloom.refresh.inputs import Sources
 from ledgerloom.refresh.publish import RefreshOptions
 from ledgerloom.session import get_session
-from ledgerloom.sources.tables import check_folder
+from ledgerloom.sources.tables import checked_reads
 from ledgerloom.storage.database import Database
 from ledgerloom.storage.store import TableStore
 from ledgerloom.streaming.job import StreamJob, read_arrivals
 
 _DAY = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
+_PROPERTIES = {"type": Path, "help": "file of key=value lines, such as user and password"}
+_TABLE_NAMES = {"nargs": "+", "default": [], "metavar": "TABLE=NAME"}
 
 # The option behind each parameter that a command may have.
 _OPTIONS = {
@@ -32,18 +36,20 @@ _OPTIONS = {
     "strict": {"action": "store_true", "help": "stop if any input row is at fault"},
     "as_of": {**_DAY, "help": "day to report on (default: today)"},
     "sheet": {"default": PLAN_WORKSHEET, "help": "name of the worksheet (default: %(default)s)"},
-    "workbook_dir": {"help": "folder of the workbooks, if not the data folder"},
+    "workbook_dir": {"help": "folder of the mapping and plan workbooks"},
+    "mapping_sheet": {"default": MAPPING_WORKSHEET, "help": "the mapping's worksheet (%(default)s)"},
+    "export_dir": {"help": "take the journal and the templates from the ERP exports in this folder"},
+    "csv_dir": {"help": "take the journal from the CSV extracts in this folder"},
+    "json_dir": {"help": "take the journal from the JSON extracts in this folder"},
+    "erp_url": {"help": "take the journal and the templates from the database at this JDBC URL"},
+    "erp_properties": _PROPERTIES,
+    "erp_tables": {**_TABLE_NAMES, "help": "the ERP's names for journal_lines, account_templates"},
     "forecast_from": {**_DAY, "help": "leave earlier forecasts out of the statements"},
     "round_plans": {"action": "store_true", "help": "round plan amounts to cents"},
     "legacy_labels": {"action": "store_true", "help": "label actuals in the old spellings"},
-    "jdbc_url": {"required": True, "help": "JDBC URL of the database"},
-    "jdbc_properties": {"type": Path, "help": "file of key=value lines, such as user and password"},
-    "table_names": {
-        "nargs": "+",
-        "default": [],
-        "metavar": "TABLE=NAME",
-        "help": "other names for tables in the database",
-    },
+    "jdbc_url": {"help": "JDBC URL of the reporting database"},
+    "jdbc_properties": _PROPERTIES,
+    "table_names": {**_TABLE_NAMES, "help": "other names for tables in the reporting database"},
     "arrivals": {"required": True, "help": "folder in which new Parquet files land"},
     "every": {"help": "keep running with a batch every so often, such as '1 minute'"},
     "files_per_batch": {"type": int, "help": "most files to take in one batch"},
@@ -51,10 +57,17 @@ _OPTIONS = {
 
 _REFRESH_OPTIONS = [field.name for field in fields(RefreshOptions)]
 _DATABASE_OPTIONS = ["jdbc_url", "jdbc_properties", "table_names"]
+_FOLDER_OPTIONS = [field.name for field in fields(Sources) if field.name != "erp"]
+_ERP_OPTIONS = ["erp_url", "erp_properties", "erp_tables"]
 _STREAM_OPTIONS = ["target", "arrivals", "every", "files_per_batch"]
 
 # Parameters that take several options to fill.
-_COMPOUND = {"options": _REFRESH_OPTIONS, "database": _DATABASE_OPTIONS}
+_COMPOUND = {
+    "options": _REFRESH_OPTIONS,
+    "sources": [*_FOLDER_OPTIONS, *_ERP_OPTIONS],
+    "database": _DATABASE_OPTIONS,
+    "target_database": _DATABASE_OPTIONS,
+}
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
@@ -64,8 +77,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.getLogger("ledgerloom").setLevel(logging.INFO)
     spark = spark or get_session()
     try:
-        check_folder(spark, arguments.data_dir)
-        result = arguments.run(arguments.job, spark, arguments)
+        with checked_reads():
+            result = arguments.run(arguments.job, spark, arguments)
         if arguments.output is None:
             result.show(truncate=40)
         else:
@@ -107,11 +120,18 @@ def _parameters(query: Callable) -> list[str]:
 
 
 def _run_query(query: Callable, spark: SparkSession, arguments: Namespace) -> DataFrame:
+    def given(options: list[str]) -> list:
+        return [getattr(arguments, option) for option in options]
+
     def value(parameter: str):
         if parameter == "options":
-            return RefreshOptions(*[getattr(arguments, name) for name in _REFRESH_OPTIONS])
-        if parameter == "database":
-            return _database(spark, arguments)
+            return RefreshOptions(*given(_REFRESH_OPTIONS))
+        if parameter == "sources":
+            return Sources(*given(_FOLDER_OPTIONS), _database(spark, *given(_ERP_OPTIONS)))
+        if parameter == "database" and not arguments.jdbc_url:
+            raise InputError("This command needs --jdbc-url")
+        if parameter in ("database", "target_database"):
+            return _database(spark, *given(_DATABASE_OPTIONS))
         return getattr(arguments, parameter)
 
     return query(spark, arguments.data_dir, *map(value, _parameters(query)))
@@ -124,10 +144,13 @@ def _run_stream(kind: type[StreamJob], spark: SparkSession, arguments: Namespace
     return job.read()
 
 
-def _database(spark: SparkSession, arguments: Namespace) -> Database:
-    file = arguments.jdbc_properties
-    properties = _key_values(file.read_text(encoding="utf-8").splitlines() if file else [])
-    return Database(spark, arguments.jdbc_url, properties, _key_values(arguments.table_names))
+def _database(
+    spark: SparkSession, url: str | None, properties: Path | None, table_names: Sequence[str]
+) -> Database | None:
+    if not url:
+        return None
+    lines = properties.read_text(encoding="utf-8").splitlines() if properties else []
+    return Database(spark, url, _key_values(lines), _key_values(table_names))
 
 
 def _key_values(lines: Sequence[str]) -> dict[str, str]:

@@ -20,10 +20,14 @@ def load_dimension(
 
 
 def workbook_dimension(
-    spark: SparkSession, data_dir: str, target: str | None = None, strict: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    strict: bool = False,
+    mapping_sheet: str = workbook.MAPPING_WORKSHEET,
 ) -> DataFrame:
     """Load the mapping from the newest revision of its workbook; report the rows not used."""
-    mapping = workbook.read_mapping(Books(spark, data_dir).workbooks)
+    mapping = workbook.read_mapping(Books(spark, data_dir).workbooks, sheet=mapping_sheet)
     set_aside(TableStore(spark, target), {"mapping_workbook": mapping.rejected}, strict)
     return mapping.accepted
 

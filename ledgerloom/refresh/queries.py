@@ -1,16 +1,16 @@
 """Entry points that publish the reporting tables and return control totals of what they wrote."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.books import Books
+from ledgerloom.functions.dates import month_of
 from ledgerloom.functions.labels import blank_if_null
-from ledgerloom.refresh.inputs import from_files, from_tables
+from ledgerloom.mapping.workbook import MAPPING_WORKSHEET
+from ledgerloom.refresh.inputs import Sources, gather
 from ledgerloom.refresh.publish import RefreshOptions, refresh, refresh_database
 from ledgerloom.refresh.receipt import control_totals, read_published
-from ledgerloom.sources.tables import table_path
 from ledgerloom.storage.database import Database
-from ledgerloom.storage.paths import fingerprint
 from ledgerloom.storage.store import TableStore
 
 
@@ -21,32 +21,65 @@ def full_refresh(
     options: RefreshOptions = RefreshOptions(),
 ) -> DataFrame:
     """Rebuild and replace the six reporting tables; run it again to finish an interrupted run."""
-    store = TableStore(spark, target)
-    refresh(from_tables(Books(spark, data_dir)), store, options)
-    totals = control_totals(read_published(store), ["version"], undated_rows=F.count_if("undated"))
+    tables = _publish(Books(spark, data_dir), Sources(), target, None, options)
+    totals = control_totals(tables, ["version"], undated_rows=F.count_if("undated"))
     return totals.select("table_name", "version", "row_count", "undated_rows", "amount")
 
 
+def refresh_from_erp(
+    spark: SparkSession,
+    data_dir: str,
+    sources: Sources = Sources(),
+    target: str | None = None,
+    target_database: Database | None = None,
+    options: RefreshOptions = RefreshOptions(),
+) -> DataFrame:
+    """Refresh the six tables from any mix of sources, in a folder or in a database.
+
+    What `sources` does not name comes from `data_dir`. With a `target_database` the tables go
+    there, and only the rows at fault go to `target`.
+    """
+    tables = _publish(Books(spark, data_dir), sources, target, target_database, options)
+    more = {"undated_rows": F.count_if("undated"), "name_bytes": _name_bytes()}
+    return control_totals(tables, ["version", blank_if_null("category")], **more).select(
+        "table_name", "version", "category", "row_count", "undated_rows", "amount", "name_bytes"
+    )
+
+
 def full_refresh_from_files(
     spark: SparkSession,
     data_dir: str,
     target: str | None = None,
     options: RefreshOptions = RefreshOptions(),
     workbook_dir: str | None = None,
+    mapping_sheet: str = MAPPING_WORKSHEET,
 ) -> DataFrame:
     """Refresh the six tables from xlsx workbooks and the ERP's header-first exports.
 
     The exports are in `data_dir`. So are the workbooks, unless `workbook_dir` is given.
     """
-    store = TableStore(spark, target)
-    file_store = Books(spark, workbook_dir or data_dir)
-    inputs = from_files(
-        file_store.workbooks,
-        Books(spark, data_dir).exports,
-        fingerprint(spark, [file_store.workbook_location, table_path(data_dir, "erp_exports")]),
-    )
-    refresh(inputs, store, options)
-    return control_totals(read_published(store), ["version", blank_if_null("category")])
+    sources = Sources(workbook_dir or data_dir, mapping_sheet, export_dir=data_dir)
+    tables = _publish(Books(spark, data_dir), sources, target, None, options)
+    return control_totals(tables, ["version", blank_if_null("category")])
+
+
+def files_to_database(
+    spark: SparkSession,
+    data_dir: str,
+    database: Database | None = None,
+    target: str | None = None,
+    options: RefreshOptions = RefreshOptions(),
+    workbook_dir: str | None = None,
+    mapping_sheet: str = MAPPING_WORKSHEET,
+) -> DataFrame:
+    """Replace the six tables in a database from xlsx workbooks and the ERP's exports.
+
+    The inputs are as in `full_refresh_from_files`, and the rest as in `database_publish`.
+    """
+    sources = Sources(workbook_dir or data_dir, mapping_sheet, export_dir=data_dir)
+    database = database or Database.in_process(spark)
+    tables = _publish(Books(spark, data_dir), sources, target, database, options)
+    return control_totals(tables, ["version", "category", month_of()], name_bytes=_name_bytes())
 
 
 def database_publish(
@@ -61,13 +94,31 @@ def database_publish(
     Without a database, this makes a trial run into one that lives inside the process.
     """
     database = database or Database.in_process(spark)
-    inputs = from_tables(Books(spark, data_dir))
-    refresh_database(inputs, database, TableStore(spark, target), options)
-    name_bytes = F.expr("coalesce(sum(octet_length(name)), 0)")
-    return control_totals(read_published(database), ["version", "category"], name_bytes=name_bytes)
+    tables = _publish(Books(spark, data_dir), Sources(), target, database, options)
+    return control_totals(tables, ["version", "category"], name_bytes=_name_bytes())
 
 
 def accounts_publish(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Replace the accounts table with the ERP's account templates."""
     templates = Books(spark, data_dir).table("account_templates")
     return TableStore(spark, target).replace("accounts", templates)
+
+
+def _publish(
+    books: Books,
+    sources: Sources,
+    target: str | None,
+    database: Database | None,
+    options: RefreshOptions,
+) -> dict[str, DataFrame]:
+    """Refresh the database if there is one, or else the target folder, and read the tables back."""
+    store, inputs = TableStore(books.spark, target), gather(books, sources)
+    if database:
+        refresh_database(inputs, database, store, options)
+    else:
+        refresh(inputs, store, options)
+    return read_published(database or store)
+
+
+def _name_bytes() -> Column:
+    return F.expr("coalesce(sum(octet_length(name)), 0)")

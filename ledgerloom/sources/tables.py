@@ -1,13 +1,18 @@
 """The input tables, each a Parquet file or folder named `<table>.parquet` in one data folder."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom import schemas
 from ledgerloom.errors import LayoutError
-from ledgerloom.storage.paths import SharedPath
 
 INPUT_TABLES = {
     "journal_lines": schemas.JOURNAL_LINES,
+    "subsidiary_lines": schemas.JOURNAL_LINES,
     "journal_changes": schemas.JOURNAL_CHANGES,
     "erp_accounts": schemas.ERP_ACCOUNTS,
     "erp_exports": schemas.ERP_EXPORTS,
@@ -19,6 +24,8 @@ INPUT_TABLES = {
     "workbooks": schemas.WORKBOOKS,
 }
 
+_faults_seen: ContextVar[dict[str, dict[str, str]] | None] = ContextVar("faults", default=None)
+
 
 def table_path(data_dir: str, table: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{table}.parquet"
@@ -27,25 +34,51 @@ def table_path(data_dir: str, table: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read a table with its declared layout. A plan sheet brings its own period columns."""
     layout = INPUT_TABLES[table]
+    if (seen := _faults_seen.get()) is not None:
+        rows = spark.read.parquet(table_path(data_dir, table))
+        seen[table] = _faults(rows, layout)
+        return rows.drop(*seen[table], *_surplus(rows, layout))
     reader = spark.read if layout is schemas.PLAN_SHEET else spark.read.schema(schemas.ddl(layout))
     return reader.parquet(table_path(data_dir, table))
 
 
-def check_folder(spark: SparkSession, data_dir: str) -> None:
-    """Check every input table in the folder; `read_table` would read a lost column as nulls."""
-    for table, layout in INPUT_TABLES.items():
-        location = table_path(data_dir, table)
-        if SharedPath(spark, location).exists():
-            check_layout(spark.read.parquet(location), layout, table)
+@contextmanager
+def checked_reads() -> Iterator[None]:
+    """Raise LayoutError if a job in the block uses a column that is missing or of the wrong type.
+
+    Otherwise `read_table` reads a missing column as nulls. Unused tables and columns do not matter.
+    """
+    seen: dict[str, dict[str, str]] = {}
+    token = _faults_seen.set(seen)
+    try:
+        yield
+    except AnalysisException as error:
+        faulty = [_message(table, faults) for table, faults in seen.items() if faults]
+        if faulty and (error.getCondition() or "").startswith("UNRESOLVED"):
+            raise LayoutError("\n".join(faulty)) from error
+        raise
+    finally:
+        _faults_seen.reset(token)
 
 
 def check_layout(rows: DataFrame, layout: dict[str, str], table: str) -> None:
     """Raise LayoutError, naming every fault, unless `rows` has these columns with these types."""
+    if faults := _faults(rows, layout):
+        raise LayoutError(_message(table, faults))
+
+
+def _faults(rows: DataFrame, layout: dict[str, str]) -> dict[str, str]:
     found = dict(rows.dtypes)
-    faults = [
-        f"{name} is {found.get(name, 'missing')}, expected {kind}"
+    return {
+        name: f"{name} is {found.get(name, 'missing')}, expected {kind}"
         for name, kind in layout.items()
         if found.get(name) != kind
-    ]
-    if faults:
-        raise LayoutError(f"{table}: {'; '.join(faults)}")
+    }
+
+
+def _surplus(rows: DataFrame, layout: dict[str, str]) -> set[str]:
+    return set() if layout is schemas.PLAN_SHEET else set(rows.columns) - set(layout)
+
+
+def _message(table: str, faults: dict[str, str]) -> str:
+    return f"{table}: {'; '.join(faults.values())}"

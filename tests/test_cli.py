@@ -1,11 +1,22 @@
 """The command line."""
 
+from datetime import date
+from decimal import Decimal
+
 import pytest
 
 from ledgerloom.catalog import STREAM_JOBS, all_queries
 from ledgerloom.cli import main
+from ledgerloom.mapping.workbook import MAPPING_HEADERS
+from ledgerloom.refresh.receipt import read_published
+from ledgerloom.schemas import BALANCE_SHEET, CASH_FLOW, CUMULATIVE_DEBT, PROFIT_AND_LOSS
+from ledgerloom.sources.exports import JOURNAL_MODEL, TEMPLATE_MODEL
+from ledgerloom.sources.queries import account_template_scan, journal_scan
+from ledgerloom.storage.database import Database
 from tests.support.compare import rows_of
 from tests.support.tables import line, write_rows
+from tests.support.worked_example import WORKED_EXAMPLE
+from tests.support.xlsx import plan, workbook
 
 
 def test_help_lists_every_command(capsys):
@@ -58,3 +69,69 @@ def test_a_missing_table_or_a_blank_target_is_refused(spark, tmp_path, worked_di
     assert "journal_lines.parquet" in capsys.readouterr().err
     assert main(["accounts_publish", worked_dir, "--target", ""], spark) == 1
     assert "target location is empty" in capsys.readouterr().err
+
+
+def test_only_the_tables_and_columns_in_use_are_checked(spark, worked_dir, tmp_path, store, capsys):
+    for table in WORKED_EXAMPLE.keys() - {"journal_lines"}:
+        write_rows(tmp_path / f"{table}.parquet", table, WORKED_EXAMPLE[table])
+    journal_scan(spark, worked_dir).write.parquet(str(tmp_path / "journal_lines.parquet"))
+    spark.range(1).write.parquet(str(tmp_path / "erp_accounts.parquet"))
+
+    assert main(["full_refresh", str(tmp_path), "--target", str(store.root)], spark) == 0
+    assert main(["trial_balance", str(tmp_path)], spark) == 0
+    assert main(["unbalanced_entries", str(tmp_path)], spark) == 1
+    assert "journal_lines: move_id is missing" in capsys.readouterr().err
+
+
+def test_a_refresh_from_one_database_into_another(spark, worked_dir, store):
+    erp, reporting = Database.in_process(spark), Database.in_process(spark)
+    erp.replace("move_lines", journal_scan(spark, worked_dir).where("id <= 4"))
+    erp.replace("account_templates", account_template_scan(spark, worked_dir))
+    source = ["--erp-url", erp.url, "--erp-tables", "journal_lines=move_lines"]
+    target = ["--target", str(store.root), "--jdbc-url", reporting.url]
+
+    assert main(["refresh_from_erp", worked_dir, *source, *target], spark) == 0
+    assert [rows.count() for rows in read_published(reporting).values()] == [1, 10, 7, 3, 0, 0]
+    assert main(["refresh_from_erp", worked_dir, *source, *target, "--csv-dir", "also"], spark) == 1
+
+
+def test_workbooks_and_exports_reach_a_database_in_one_command(spark, tmp_path, store, capsys):
+    statements = {70: PROFIT_AND_LOSS, 51: CASH_FLOW, 16: CUMULATIVE_DEBT, 41: BALANCE_SHEET}
+    sheet = [list(MAPPING_HEADERS), *map(list, statements.items())]
+    (tmp_path / "files/unit").mkdir(parents=True)
+    (tmp_path / "files/Dimensions.xlsx").write_bytes(workbook({"Plan comptable": sheet}))
+    (tmp_path / "files/unit/budget.xlsx").write_bytes(plan(["2025-01-01"], ["a", None, 70, None, 9]))
+    (tmp_path / "files/unit/forecast.xlsx").write_bytes(plan([45689], ["b", None, 51, None, -7]))
+    balances = {"706000": "-100.0001", "411000": "120", "512000": "50", "164000": "-50", "9": "1"}
+    lines = [
+        [str(number), "2025-01-15", "Été ", "1", "Compte", code, "0", "0", balance]
+        for number, (code, balance) in enumerate(balances.items())
+    ]
+    exports = [(JOURNAL_MODEL, lines), (TEMPLATE_MODEL, [["1", "Banque", "bank", "1", "512"]])]
+    rows = [
+        {"export_id": export_id, "row_no": row_no, "model": model.name, "cells": cells}
+        for export_id, (model, records) in enumerate(exports)
+        for row_no, cells in enumerate([list(model.fields), *records])
+    ]
+    write_rows(tmp_path / "erp_exports.parquet", "erp_exports", rows)
+    database = Database.in_process(spark)
+    command = ["files_to_database", str(tmp_path), "--workbook-dir", str(tmp_path / "files")]
+    command += ["--jdbc-url", database.url, "--target", str(store.root), "--strict"]
+
+    assert main([*command, "--mapping-sheet", "Plan comptable"], spark) == 0
+    assert main(command, spark) == 1
+    assert "no_sheet" in capsys.readouterr().err
+
+    tables, booked = read_published(database), date(2025, 1, 15)
+    assert rows_of(tables.pop("accounts")) == [(1, "Banque", "bank", 1, "512")]
+    assert rows_of(tables.pop("ledger"), "id") == [(mark,) for mark in "01234ab"]
+    columns = ("date", "name", "budget", "actuals_forecast")
+    assert {table: rows_of(rows, *columns) for table, rows in tables.items()} == {
+        "profit_and_loss": [
+            (date(2025, 1, 1), "00-Budget", 9, None),
+            (booked, "Été ", None, Decimal("100.0001")),
+        ],
+        "cash_flow": [(booked, "Été ", None, -50), (date(2025, 2, 1), "00-Forecast", None, -7)],
+        "cumulative_debt": [(booked, "Été ", None, 50)],
+        "balance_sheet": [(booked, "Été ", None, -120)],
+    }
