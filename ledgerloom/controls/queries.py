@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.books import Books
 from ledgerloom.controls import (
+    accruals,
     coverage,
     integrity,
     postings,
@@ -98,6 +99,12 @@ def posting_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return postings.posting_outliers(Books(spark, data_dir).journal)
 
 
+def accrual_reversals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pair each accrual of both journals with its reversal, and list those never reversed."""
+    books, journals = Books(spark, data_dir), ("journal_lines", "subsidiary_lines")
+    return accruals.pair_reversals({name: books.table(name) for name in journals})
+
+
 def audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw a repeatable sample of lines in which every unit of money has the same chance."""
     return sampling.monetary_unit_sample(Books(spark, data_dir).journal)

@@ -4,8 +4,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerloom.books import EXTRACT_DATE, Books
+from ledgerloom.books import Books
 from ledgerloom.ledger.actuals import unusable_codes
+from ledgerloom.ledger.closing import close_years
 from ledgerloom.ledger.statements import split_measures, statement_lines, without_past_forecasts
 from ledgerloom.schemas import LEDGER, STATEMENT_TABLES
 from ledgerloom.storage.quarantine import set_aside
@@ -51,13 +52,18 @@ def balance_sheet(spark: SparkSession, data_dir: str, target: str | None = None)
     return _replace_statement(spark, data_dir, target, "balance_sheet")
 
 
-def forecast_cutoff(
-    spark: SparkSession, data_dir: str, as_of: date | None = EXTRACT_DATE
-) -> DataFrame:
+def forecast_cutoff(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """Build the four statements without the forecasts for periods already past."""
     return without_past_forecasts(statement_lines(Books(spark, data_dir).ledger()), as_of)
 
 
+def year_end_close(
+    spark: SparkSession, data_dir: str, target: str | None = None, as_of: date | None = None
+) -> DataFrame:
+    """Close each finished year: clear the result, carry the balances, and store the entries."""
+    return close_years(TableStore(spark, target), Books(spark, data_dir).actuals, as_of)
+
+
 def _replace_statement(
     spark: SparkSession, data_dir: str, target: str | None, table: str
 ) -> DataFrame:

@@ -4,28 +4,24 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerloom.books import EXTRACT_DATE, Books
+from ledgerloom.books import Books
 from ledgerloom.models import anomalies, categories, forecasting, seasons
 from ledgerloom.storage.store import TableStore
 
 
-def account_trend(
-    spark: SparkSession, data_dir: str, as_of: date | None = EXTRACT_DATE
-) -> DataFrame:
+def account_trend(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """Fit a straight line to every profit-and-loss account's monthly actuals."""
     return forecasting.account_trend(Books(spark, data_dir).actuals, as_of)
 
 
-def seasonal_forecast(
-    spark: SparkSession, data_dir: str, as_of: date | None = EXTRACT_DATE
-) -> DataFrame:
+def seasonal_forecast(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """Propose each category's monthly result for the year of `as_of`, from earlier years alone."""
     year = (as_of or date.today()).year
     return forecasting.seasonal_forecast(Books(spark, data_dir).actuals, year)
 
 
 def category_suggestions(
-    spark: SparkSession, data_dir: str, as_of: date | None = EXTRACT_DATE
+    spark: SparkSession, data_dir: str, as_of: date | None = None
 ) -> DataFrame:
     """Suggest categories for unmapped and new lines, learning from the years before `as_of`."""
     new_year = (as_of or date.today()).replace(month=1, day=1)

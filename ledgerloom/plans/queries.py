@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.books import Books
-from ledgerloom.plans import rephasing, sheets
+from ledgerloom.plans import drift, rephasing, sheets
 from ledgerloom.plans.revisions import PlanStore
 from ledgerloom.plans.workbooks import PlanWorkbooks
 from ledgerloom.schemas import BUDGET, FORECAST
@@ -59,6 +59,12 @@ def plan_revision_merge(spark: SparkSession, data_dir: str, target: str | None =
     return plan.read()
 
 
+def forecast_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how each unit's forecast of a month moved from one workbook revision to the next."""
+    submitted = PlanWorkbooks(Books(spark, data_dir).workbooks, [FORECAST])
+    return drift.revision_drift(submitted.cells(submitted.usable))
+
+
 def budget_rephasing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Re-spread each account's yearly budget so that its category follows the real season."""
     return rephasing.rephase_budget(Books(spark, data_dir).ledger(BUDGET))

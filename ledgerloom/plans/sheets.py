@@ -67,8 +67,11 @@ def normalize_plan(sheet: DataFrame, mapping: DataFrame, version: str) -> DataFr
 
 
 def round_plans(plans: DataFrame) -> DataFrame:
-    """Round `balance` to cents, half to even, and add the `rounding` that this applied."""
-    rounded = to_cents("balance")
+    """Round `balance` to cents, half to even, and add the `rounding` that this applied.
+
+    The balance gains a digit, since the largest amounts round up to a power of ten.
+    """
+    rounded = to_cents("balance", "decimal(19,4)")
     return plans.withColumns(
         {"balance": rounded, "rounding": (rounded - F.col("balance")).cast(MONEY)}
     )

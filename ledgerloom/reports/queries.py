@@ -4,8 +4,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerloom.books import EXTRACT_DATE, Books
-from ledgerloom.reports import accounts, activity, balances, cash, statements, variance
+from ledgerloom.books import Books
+from ledgerloom.reports import accounts, activity, balances, cash, settlement, statements, variance
 from ledgerloom.schemas import BUDGET, FORECAST
 from ledgerloom.storage.store import TableStore
 
@@ -46,16 +46,12 @@ def variance_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     return variance.largest_variances(Books(spark, data_dir).ledger(BUDGET))
 
 
-def full_year_outlook(
-    spark: SparkSession, data_dir: str, as_of: date | None = EXTRACT_DATE
-) -> DataFrame:
+def full_year_outlook(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """Estimate each year as actuals to date plus the remaining forecast, against budget."""
     return variance.full_year_outlook(Books(spark, data_dir).ledger(), as_of)
 
 
-def forecast_accuracy(
-    spark: SparkSession, data_dir: str, as_of: date | None = EXTRACT_DATE
-) -> DataFrame:
+def forecast_accuracy(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """Score how close budget and forecast came to the actuals in closed months."""
     return variance.plan_accuracy(Books(spark, data_dir).ledger(), as_of)
 
@@ -81,20 +77,21 @@ def expense_pareto(spark: SparkSession, data_dir: str) -> DataFrame:
     return accounts.expense_pareto(Books(spark, data_dir).actuals)
 
 
-def receivables_ageing(
-    spark: SparkSession, data_dir: str, as_of: date | None = EXTRACT_DATE
-) -> DataFrame:
+def receivables_ageing(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """Split what each customer still owes by age, payments settling the oldest charges first."""
     return accounts.receivables_ageing(Books(spark, data_dir).journal, as_of)
 
 
-def payables_ageing(
-    spark: SparkSession, data_dir: str, as_of: date | None = EXTRACT_DATE
-) -> DataFrame:
+def payables_ageing(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """Split what each supplier is still owed by age, payments settling the oldest bills first."""
     return accounts.payables_ageing(Books(spark, data_dir).journal, as_of)
 
 
+def payment_matching(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allocate customer and supplier payments to the invoices they settle, oldest first."""
+    return settlement.match_payments(Books(spark, data_dir).journal)
+
+
 def daily_cash_position(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give money in, money out and cash held per cash category and day."""
     return balances.daily_cash_position(Books(spark, data_dir).actuals)
@@ -115,9 +112,7 @@ def cash_by_counterpart(spark: SparkSession, data_dir: str) -> DataFrame:
     return cash.cash_by_counterpart(Books(spark, data_dir).actuals)
 
 
-def cash_projection(
-    spark: SparkSession, data_dir: str, as_of: date | None = EXTRACT_DATE
-) -> DataFrame:
+def cash_projection(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """Project cash month by month from the balance and the forecast, with interest."""
     return cash.cash_projection(Books(spark, data_dir).ledger(FORECAST), as_of)
 

@@ -1,13 +1,12 @@
 """Comparing a job's rows with expected ones, in any order."""
 
 from collections.abc import Iterable
+from pathlib import Path
 
 import duckdb
 import pytest
 from pyspark.sql import DataFrame
 
-from ledgerloom.sources.tables import INPUT_TABLES, table_path
-
 _SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
 
@@ -28,8 +27,8 @@ def assert_rows(result: DataFrame, expected: Iterable[tuple]) -> None:
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> int:
     """The same columns, types and rows as DuckDB gets from `sql`. Returns how many rows."""
     with duckdb.connect() as connection:
-        for table in INPUT_TABLES:
-            connection.read_parquet(table_path(data_dir, table)).create_view(table)
+        for file in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(file)).create_view(file.stem)
         expected = connection.sql(sql)
         kinds = [str(kind).lower() for kind in expected.types]
         columns = list(zip(expected.columns, [_SPARK_TYPES.get(kind, kind) for kind in kinds]))

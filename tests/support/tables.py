@@ -1,7 +1,7 @@
 """Small input tables, written as Parquet from plain dicts. Columns left out are null."""
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
 
@@ -11,6 +11,9 @@ import pyarrow.parquet as pq
 from ledgerloom.schemas import LABELS, MONEY, PLAN_SHEET
 from ledgerloom.sources.tables import INPUT_TABLES
 
+# The day on which the sample and generated books were extracted, and their SQL reports.
+AS_OF = date(2025, 7, 1)
+
 _ARROW_TYPES = {
     "bigint": pa.int64(),
     "double": pa.float64(),

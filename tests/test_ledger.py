@@ -56,9 +56,9 @@ def test_plans_match_exactly_and_keep_empty_cells(spark, worked_dir):
     ]
 
 
-@pytest.mark.parametrize("as_of, kept", [(date(2024, 1, 1), 4), (date(2024, 2, 1), 2), (None, 0)])
+@pytest.mark.parametrize("as_of, kept", [([date(2024, 1, 1)], 4), ([date(2024, 2, 1)], 2), ([], 0)])
 def test_the_cutoff_includes_its_day_and_defaults_to_today(spark, worked_dir, as_of, kept):
-    rows = dict(forecast_cutoff(spark, worked_dir, as_of).groupBy("version").count().collect())
+    rows = dict(forecast_cutoff(spark, worked_dir, *as_of).groupBy("version").count().collect())
     assert (rows["Actuals"], rows["Budget"], rows.get("Forecast", 0)) == (9, 2, kept)
 
 
@@ -69,6 +69,11 @@ def test_halves_go_to_the_even_cent(spark):
     assert rows_of(round_plans(rounded), "rounding") == [(0,)] * 4
 
 
+def test_the_largest_amount_rounds_up_to_a_power_of_ten(spark):
+    largest = spark.createDataFrame([(Decimal("-99999999999999.995"),)], "balance decimal(18,4)")
+    assert rows_of(round_plans(largest)) == [(-(10**14), Decimal("-0.005"))]
+
+
 def test_mapping_rows_that_are_not_used_are_reported(spark, tmp_path, store):
     sheet = mapping_sheet((625.9, "first", "kept?"), (None, "x"), (625, " "), (float("nan"), "x"))
     data_dir = write_books(tmp_path, account_map=sheet)

@@ -15,7 +15,7 @@ from ledgerloom.models.categories import suggest_categories
 from ledgerloom.models.forecasting import seasonal_forecast
 from ledgerloom.schemas import PROFIT_AND_LOSS
 from tests.support.compare import assert_rows, rows_of
-from tests.support.tables import line, read_rows, write_books
+from tests.support.tables import AS_OF, line, read_rows, write_books
 from tests.support.worked_example import WORKED_EXAMPLE
 
 NEW_YEAR = date(2025, 1, 1)
@@ -28,7 +28,8 @@ def books_with(folder, lines: list[dict]) -> str:
 class TestSeasonalForecast:
     @pytest.mark.parametrize("scale, limit", [("sf0.001", 1.25), ("sf0.01", 1.25), ("sf0.1", 1)])
     def test_error_against_repeating_last_year(self, spark, data_root, scale, limit):
-        rows = queries.seasonal_forecast(spark, str(data_root / scale)).where("month(month) <= 6")
+        forecast = queries.seasonal_forecast(spark, str(data_root / scale), AS_OF)
+        rows = forecast.where("month(month) <= 6")
         errors = rows.selectExpr("sum(abs(predicted - actual)) / sum(abs(last_year - actual))")
         assert errors.first()[0] < limit
 
@@ -38,12 +39,23 @@ class TestSeasonalForecast:
             for year in (2023, 2024)
             for month in range(1, 13)
         ]
-        forecast = queries.seasonal_forecast(spark, books_with(tmp_path, lines * 2000))
+        forecast = queries.seasonal_forecast(spark, books_with(tmp_path, lines * 2000), AS_OF)
         for row in forecast.collect():
             assert (row.actual, row.last_year) == (0, 3000 * row.month.month)
             assert row.predicted == pytest.approx(4500 * row.month.month, rel=0.01)
         assert forecast.count() == 12
 
+    @pytest.mark.parametrize("growth", [3, 0.25])
+    def test_a_large_business_keeps_its_growth_however_steep(self, spark, tmp_path, growth):
+        lines = [
+            line(year * 100 + month, "70", -16 * growth ** (year - 2022), f"{year}-{month:02d}-10")
+            for year in (2022, 2023, 2024)
+            for month in range(1, 13)
+        ]
+        data_dir = books_with(tmp_path, lines * 2000)
+        predicted = rows_of(queries.seasonal_forecast(spark, data_dir, AS_OF), "predicted")
+        assert predicted == [(pytest.approx(32_000 * growth**3, rel=0.02),)] * 12
+
     def test_the_forecast_year_does_not_leak_in(self, spark, awkward_dir):
         actuals = Books(spark, awkward_dir).actuals
         columns = ("category", "month", "predicted")
@@ -53,7 +65,7 @@ class TestSeasonalForecast:
 
     def test_a_history_without_amounts_predicts_zero(self, spark, tmp_path):
         data_dir = books_with(tmp_path, [line(1, "70", None), line(2, "60", 1, "2025-01-01")])
-        forecast = queries.seasonal_forecast(spark, data_dir)
+        forecast = queries.seasonal_forecast(spark, data_dir, AS_OF)
         assert rows_of(forecast, "category", "predicted") == [("Ventes", 0)] * 12
 
 
@@ -63,7 +75,8 @@ class TestCategorySuggestions:
         books = Books(spark, str(data_root / scale))
         training = books.actuals.distinct().where("category != '' AND year(date) < 2025")
         commonest = training.agg(F.mode("category")).first()[0]
-        known = queries.category_suggestions(spark, books.data_dir).where("known_category != ''")
+        suggested = queries.category_suggestions(spark, books.data_dir, AS_OF)
+        known = suggested.where("known_category != ''")
         wrong = known.where("suggested_category != known_category").count()
         assert wrong <= known.where(F.col("known_category") != commonest).count() / 2
 
@@ -85,7 +98,8 @@ class TestCategorySuggestions:
 
     def test_one_training_line_is_enough(self, spark, tmp_path):
         data_dir = books_with(tmp_path, [line(1, "70", None), line(2, None, None)])
-        assert rows_of(queries.category_suggestions(spark, data_dir)) == [(2, "", "Ventes", 1)]
+        suggested = queries.category_suggestions(spark, data_dir, AS_OF)
+        assert rows_of(suggested) == [(2, "", "Ventes", 1)]
 
 
 class TestSeasonClusters:

@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 
 from ledgerloom.books import Books
 from ledgerloom.catalog import all_queries
+from ledgerloom.controls.accruals import pair_reversals
 from ledgerloom.ledger.statements import statement_lines
+from ledgerloom.mapping.labelling import label_by_prefix
 from ledgerloom.operators import lookup as lookups
 from ledgerloom.operators.lookup import lookup
 from ledgerloom.reports.accounts import running_balance
+from ledgerloom.reports.settlement import match_payments
 from ledgerloom.schemas import BALANCE_SHEET
 from ledgerloom.sqlspec import load_specs
 from ledgerloom.storage.paths import SharedPath
@@ -56,7 +59,11 @@ def test_a_statement_is_filtered_in_the_scan_of_the_stored_ledger(spark, worked_
 
 
 @pytest.mark.parametrize(
-    "name", ["ledger", "expand_relation", "journal_export_scan", "posting_outliers", "refresh_diff"]
+    "name",
+    [
+        *("ledger", "expand_relation", "journal_export_scan", "posting_outliers", "refresh_diff"),
+        *("labels_as_dated", "label_trace"),
+    ],
 )
 def test_lookup_tables_too_large_to_broadcast_are_shuffled(
     session_with, awkward_dir, monkeypatch, capsys, name
@@ -78,6 +85,36 @@ def test_a_table_is_sized_before_compression(
     assert ("Broadcast" in plan) == broadcast
 
 
+def test_a_small_file_of_huge_values_is_not_broadcast(session_with, capsys):
+    session = session_with(NO_BROADCAST)
+    table = stage(session.range(0, 3600, 1, 1).selectExpr("id", "repeat('x', 100000) AS name"))
+    assert "Broadcast" not in executed_plan(lookup(session.range(5), table, "id"), capsys)
+
+
+def test_a_shuffled_mapping_spreads_a_hot_code(session_with, monkeypatch, worked_dir):
+    monkeypatch.setattr(lookups, "BROADCAST_LIMIT", 0)
+    session = session_with({**NO_BROADCAST, **NO_COALESCING, "spark.sql.shuffle.partitions": "16"})
+    code = "string(if(id % 3 = 0, 606110, 600000 + id)) AS account_code"
+    lines = session.range(0, 96_000, 1, 64).selectExpr(code)
+
+    labelled = label_by_prefix(lines, Books(session, worked_dir).mapping)
+
+    tasks = labelled.groupBy(F.spark_partition_id()).agg(F.count("category")).collect()
+    assert sum(rows for _, rows in tasks) == 96_000
+    assert max(rows for _, rows in tasks) <= 2 * 96_000 / 16
+
+
+def test_matching_stays_linear_when_every_line_has_one_account_and_amount(spark):
+    def journal(code: str) -> DataFrame:
+        balance = "CAST(if(id < 100000, -250, 250) AS decimal(18,4)) AS balance"
+        fixed = ["1L AS account_id", f"'{code}' AS account_code", "'2024-01-31' AS date"]
+        return spark.range(200_000).selectExpr("id", balance, *fixed)
+
+    reversals = pair_reversals({"books": journal("408000")}).groupBy(F.expr("reversal_id - id"))
+    payments = match_payments(journal("401000")).groupBy(F.expr("payment_id - invoice_id"))
+    assert reversals.count().collect() == payments.count().collect() == [(100_000, 100_000)]
+
+
 @pytest.mark.parametrize("hot_key", ["1", "NULL"])
 def test_a_shuffled_lookup_spreads_a_hot_key(session_with, monkeypatch, hot_key):
     monkeypatch.setattr(lookups, "BROADCAST_LIMIT", 0)
