@@ -27,8 +27,10 @@ from ledgerloom.llm.words import Words, mix
 from ledgerloom.storage.scratch import stage
 
 # Besides the whole word, its first bytes are features, so that other forms of a stem are known.
-_STEM_BYTES = (4, 5, 6)
+_STEM_BYTES = range(4, 9)
 _PSEUDO_COUNT = 1.0
+# Before any count is seen, about this many features are expected to tell the labels apart.
+_TELLING_FEATURES = 10
 _MIN_LOG_ODDS = 1.0
 _WORD_COST = 0.05
 _FOLDS = 4
@@ -183,7 +185,8 @@ def _log_odds(counts: np.ndarray, totals: np.ndarray, n_features: int) -> np.nda
     clean, toxic = np.log(counts / shares + _PSEUDO_COUNT)
     expected = np.maximum(counts.sum(axis=0), 1) * shares
     likelihood_ratio = (counts * np.log(np.maximum(counts, 1) / expected)).sum(axis=0)
-    weighted = (toxic - clean) / (1 + n_features * np.exp(-likelihood_ratio))
+    odds_of_chance = n_features / _TELLING_FEATURES * np.exp(-likelihood_ratio)
+    weighted = (toxic - clean) / (1 + odds_of_chance)
     return np.where(abs(weighted) >= _MIN_LOG_ODDS, weighted, 0.0)
 
 
