@@ -19,6 +19,8 @@ def slices(
         filled = np.cumsum(pc.binary_length(batch[column]).fill_null(0).to_numpy())
         for start, stop in pairwise([*np.flatnonzero(run_starts(filled // size)), len(batch)]):
             yield batch.slice(start, stop - start)
+    # Spark reuses Python processes, and this one's next task may need its memory for other things.
+    pa.default_memory_pool().release_unused()
 
 
 def unpack(values: pa.Array, dtype=np.uint8) -> tuple[np.ndarray, np.ndarray]:
