@@ -13,12 +13,12 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, PandasCogroupedOps
+from pyspark.sql import DataFrame, GroupedData, PandasCogroupedOps
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.arrays import columns_of, owners, ranges, slices, unpack, with_columns
 from ledgerloom.llm.corpus import KEY, KEY_SCHEMA, fetch, identified, keyed, screen, without
-from ledgerloom.llm.pigeonhole import Similarity, index_and_probes, suspects
+from ledgerloom.llm.pigeonhole import Similarity, allocate_probes, index_keys, suspects
 from ledgerloom.operators.components import connected_components
 from ledgerloom.operators.lookup import salted_join
 from ledgerloom.storage.scratch import stage, staged
@@ -43,25 +43,25 @@ class JaccardJoin:
         self._similarity, self._tile_shingles = similarity, tile_shingles
         self._rows = _with_representatives(docs, similarity)
         self._sets = _suspect_sets(docs, self._rows, similarity)
-        self._index, self._probes = index_and_probes(self._sets, similarity)
-
-        pivots = self._probes.groupBy("node").agg(F.min("pivot").alias("pivot"))
-        nodes = self._sets.select("node", "n_shingles").join(pivots, "node", "left")
-        nodes = stage(nodes.withColumn("pivot", F.least("node", "pivot")))
+        probes = allocate_probes(self._sets, similarity)
+        nodes = stage(probes.join(self._sets.select("node", "n_shingles"), "node"))
         self._joined = stage(connected_components(self._links_to_pivots(nodes)))
         # A node's home is its pivot's component if it is known to belong there, and otherwise
         # that component's fringe, which has the complementary (so negative) number.
-        labelled = stage(_labelled(nodes, "node", self._joined, "component"))
-        home = F.expr("if(component = home, home, ~home)")
-        placed = _labelled(labelled, "pivot", self._joined, "home")
-        self._homes = stage(placed.select("node", "n_shingles", home.alias("home")))
+        placed = (
+            salted_join(nodes, self._joined.toDF("pivot", "home"), "pivot", "left")
+            .join(self._joined, "node", "left")
+            .withColumn("home", F.coalesce("home", "pivot"))
+        )
+        home = "if(coalesce(component, node) = home, home, ~home) AS home"
+        self._homes = stage(placed.selectExpr("node", "n_shingles", "keys", home))
 
     def components(self) -> DataFrame:
         """Per row: its KEY, `n_shingles`, and `component_id`: the smallest doc_id it can reach."""
         # Nothing new can come from the inside of a component.
         tiles = self._tiles(self._meetings().where("prober != probed OR prober < 0"), self._sets)
         links = tiles.applyInArrow(partial(_span, self._similarity), "a long, b long")
-        labels = stage(connected_components(links.union(self._joined.select("node", "component"))))
+        labels = connected_components(links.union(self._joined))
         linked = stage(labels.join(self._sets.select("node", "representative"), "node"))
         smallest = linked.groupBy("component").agg(F.min("representative.doc_id").alias("smallest"))
         reached = salted_join(linked, smallest, "component").select("representative", "smallest")
@@ -85,38 +85,47 @@ class JaccardJoin:
 
     def _links_to_pivots(self, nodes: DataFrame) -> DataFrame:
         pivot_sets = self._sets.selectExpr("node AS pivot", "shingles AS pivot_shingles")
-        own_sets = nodes.where("pivot != node").join(self._sets.select("node", "shingles"), "node")
-        pairs = salted_join(own_sets, pivot_sets, "pivot")
+        followers = nodes.select("node", "pivot").where("pivot != node")
+        own_sets = self._sets.select("node", "shingles")
+        pairs = salted_join(followers, pivot_sets, "pivot").join(own_sets, "node")
         return pairs.mapInArrow(partial(_verify_pairs, self._similarity), "a long, b long")
 
     def _meetings(self) -> DataFrame:
         """The pairs of homes (prober, probed) that hold a pair of candidates."""
-        probes = self._probes.select("node", F.explode("keys").alias("key"))
-        probed, _ = screen(self._index, probes, "key")
-
-        def homes(entries: DataFrame, name: str) -> DataFrame:
-            return entries.join(self._homes, "node").selectExpr("key", f"home AS {name}").distinct()
-
-        return homes(probes, "prober").join(homes(probed, "probed"), "key").drop("key").distinct()
+        probes = self._homes.selectExpr("explode(keys) AS key", "home AS prober")
+        housed = self._sets.join(self._homes, "node").selectExpr("home AS node", "shingles")
+        entries, _ = screen(index_keys(housed, self._similarity), probes, "key")
+        probed = entries.selectExpr("key", "node AS probed")
+        return probes.distinct().join(probed.distinct(), "key").drop("key").distinct()
 
     def _tiles(self, meetings: DataFrame, sets: DataFrame) -> PandasCogroupedOps:
-        """Cut homes into parts, and group the sets of each two parts that meet side by side."""
-        n_parts = F.ceil(F.sum("n_shingles") / self._tile_shingles).alias("n_parts")
-        parts = stage(self._homes.groupBy("home").agg(n_parts))
-        part = F.pmod(F.xxhash64("node"), "n_parts").alias("part")
-        members = salted_join(self._homes, parts, "home").select("node", "home", part)
-        for side in ("prober", "probed"):
-            each_part = F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1)).alias(f"{side}_part")
-            meetings = meetings.join(parts.select(F.col("home").alias(side), each_part), side)
-        tiles = stage(meetings)
-
-        def grouped(side: str):
-            wanted = tiles.withColumns({"home": F.col(side), "part": F.col(f"{side}_part")})
-            rows = wanted.join(members, ["home", "part"]).join(sets, "node")
-            # Fresh column identities let Spark tell the two sides apart.
-            return rows.toDF(*rows.columns).groupBy(tiles.columns)
+        """Group the sets to be compared as (guests, hosts), both of bounded size.
 
-        return grouped("prober").cogroup(grouped("probed"))
+        Of two homes that meet, the smaller is the guest. All guests of a home are pooled, so a
+        large family is not sent out again for each stray document that comes near it.
+        """
+        sizes = self._homes.groupBy("home").agg(F.sum("n_shingles").alias("size"))
+        for end in ("prober", "probed"):
+            sized = sizes.selectExpr(f"home AS {end}", f"struct(size, home) AS sized_{end}")
+            meetings = meetings.join(sized, end)
+        ends = ["sized_prober", "sized_probed"]
+        host, guest = F.greatest(*ends).alias("host"), F.least(*ends).alias("guest")
+        visits = stage(meetings.select(host, guest).distinct())
+        plans = visits.groupBy("host").agg(
+            F.ceil(F.col("host.size") / self._tile_shingles).alias("host_parts"),
+            F.ceil(F.sum("guest.size") / self._tile_shingles).alias("guest_parts"),
+        )
+
+        def side(homes: DataFrame, own: str, other: str) -> GroupedData:
+            members = salted_join(self._homes, homes.selectExpr("*", f"{own}.home"), "home")
+            rows = members.drop("n_shingles", "keys").join(sets, "node")
+            return rows.selectExpr(
+                *(f"{name} AS {name}" for name in [*sets.columns, "home", "host"]),
+                f"pmod(xxhash64(node), {own}_parts) AS {own}_part",
+                f"explode(sequence(0, {other}_parts - 1)) AS {other}_part",
+            ).groupBy("host", "host_part", "guest_part")
+
+        return side(visits.join(plans, "host"), "guest", "host").cogroup(side(plans, "host", "guest"))
 
 
 def keep_one_per_component(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -155,12 +164,6 @@ def _suspect_sets(docs: DataFrame, rows: DataFrame, similarity: Similarity) -> D
     return stage(texts.mapInArrow(partial(_shingle, similarity), schema))
 
 
-def _labelled(rows: DataFrame, column: str, components: DataFrame, name: str) -> DataFrame:
-    """Add, as `name`, the component of the node in `column`. A node without one is its own."""
-    labels = components.selectExpr(f"node AS {column}", f"component AS {name}")
-    return salted_join(rows, labels, column, "left").withColumn(name, F.coalesce(name, column))
-
-
 def _digest(similarity: Similarity, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
         sets = similarity.sets(batch["text"])
@@ -189,21 +192,21 @@ def _verify_pairs(
         yield batch.select(["node", "pivot"]).rename_columns(["a", "b"]).filter(np.bool_(linked))
 
 
-def _partners(similarity: Similarity, probers: pa.Table, probed: pa.Table) -> Iterator[np.ndarray]:
-    """For each set on one side of a tile, the rows of the other side that it links with."""
-    shingles, offsets = unpack(probed["shingles"].combine_chunks(), np.uint64)
+def _partners(similarity: Similarity, guests: pa.Table, hosts: pa.Table) -> Iterator[np.ndarray]:
+    """For each guest in a tile, the rows of the hosts that it links with."""
+    shingles, offsets = unpack(hosts["shingles"].combine_chunks(), np.uint64)
     order, sizes = np.argsort(shingles), np.diff(offsets)
     shingles, holders = shingles[order], owners(offsets)[order]
-    for own in _sets_in(probers["shingles"]):
+    for own in _sets_in(guests["shingles"]):
         starts, stops = shingles.searchsorted(own), shingles.searchsorted(own, "right")
         common = np.bincount(holders[ranges(starts, stops - starts)], minlength=len(sizes))
         yield np.flatnonzero(similarity.links(common, len(own), sizes))
 
 
-def _span(similarity: Similarity, probers: pa.Table, probed: pa.Table) -> pa.Table:
-    """Link each prober with one member of each tree that it reaches, and merge those trees."""
-    trees, ends, other_ends = probed["node"].to_numpy().copy(), [], []
-    for node, partners in zip(probers["node"].to_pylist(), _partners(similarity, probers, probed)):
+def _span(similarity: Similarity, guests: pa.Table, hosts: pa.Table) -> pa.Table:
+    """Link each guest with one member of each tree of hosts that it reaches, and merge those."""
+    trees, ends, other_ends = hosts["node"].to_numpy().copy(), [], []
+    for node, partners in zip(guests["node"].to_pylist(), _partners(similarity, guests, hosts)):
         reached = np.unique(trees[partners])
         ends += [node] * len(reached)
         other_ends += reached.tolist()
@@ -212,13 +215,15 @@ def _span(similarity: Similarity, probers: pa.Table, probed: pa.Table) -> pa.Tab
     return pa.table({"a": np.int64(ends), "b": np.int64(other_ends)})
 
 
-def _count(similarity: Similarity, probers: pa.Table, probed: pa.Table) -> pa.Table:
-    """The documents that each set gains as partners. A pair counts where its larger set probes."""
-    nodes, sizes, weights = columns_of(probed, "node", "n_shingles", "n_docs")
-    own = columns_of(probers, "node", "n_shingles", "n_docs")
-    gains, own_gains = np.zeros(len(nodes), np.int64), []
-    for node, size, weight, rows in zip(*own, _partners(similarity, probers, probed)):
-        rows = rows[(sizes[rows] < size) | (sizes[rows] == size) & (nodes[rows] < node)]
+def _count(similarity: Similarity, guests: pa.Table, hosts: pa.Table) -> pa.Table:
+    """The documents that each set in a tile gains as partners."""
+    nodes, homes, weights = columns_of(hosts, "node", "home", "n_docs")
+    visitors = columns_of(guests, "node", "home", "n_docs")
+    gains, guest_gains = np.zeros(len(nodes), np.int64), []
+    for node, home, weight, rows in zip(*visitors, _partners(similarity, guests, hosts)):
+        # Two sets of one home meet twice, each as the other's guest.
+        rows = rows[(homes[rows] != home) | (nodes[rows] < node)]
         gains[rows] += weight
-        own_gains.append(weights[rows].sum())
-    return pa.table({"node": np.append(nodes, own[0]), "n_docs": np.append(gains, np.int64(own_gains))})
+        guest_gains.append(weights[rows].sum())
+    gains = np.append(gains, np.int64(guest_gains))
+    return pa.table({"node": np.append(nodes, visitors[0]), "n_docs": gains})

@@ -86,30 +86,32 @@ def suspects(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return in_doubt.groupBy("doc_id").agg(F.expr("min(greatest(segments - count, 0)) AS private"))
 
 
-def index_and_probes(sets: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
-    """From (node, shingles): the index (key, node), and the probes (node, keys, pivot).
+def index_keys(sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """From (node, shingles): the (node, key) under which each set is indexed."""
+    return _index(_entries(sets, similarity, False), _entries(sets, similarity, True))
 
-    Of two linked sets, the larger probes a key under which the other is indexed. `pivot` is the
-    smallest node under the probe's keys.
+
+def allocate_probes(sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """For each (node, shingles): the node, the `keys` that it must probe, and a `pivot`.
+
+    Of two linked sets, the larger probes one of the other's `index_keys`. The pivot is the node
+    that is the smallest in most of the set's shared segments, which a family tends to agree on.
     """
-    wholes = stage(sets.mapInArrow(partial(_list_entries, similarity, False), _ENTRIES))
-    deletions = sets.mapInArrow(partial(_list_entries, similarity, True), _ENTRIES)
+    wholes = stage(_entries(sets, similarity, False))
     # A deletion only matters if it leaves some set's whole segment.
-    deletions = stage(screen(deletions, wholes, "signature")[0])
-
-    # Whole segments are indexed under their signature, and deletions under its complement.
-    equal, larger = F.col("signature").alias("key"), F.bitwise_not("signature").alias("key")
-    index = wholes.select(equal, "node").union(deletions.select(larger, "node"))
-    lists = index.groupBy("key").agg(F.count("*").alias("length"), F.min("node").alias("pivot"))
+    deletions = stage(screen(_entries(sets, similarity, True), wholes, "signature")[0])
+    by_key = _index(wholes, deletions).groupBy("key")
+    lists = by_key.agg(F.count("*").alias("length"), F.min("node").alias("pivot"))
 
-    def reads(entries: DataFrame, key, unit: int) -> DataFrame:
+    def reads(entries: DataFrame, key: str, unit: int) -> DataFrame:
         own_band = entries.where("segment >= 0")
-        return own_band.select("node", "units", "segment", F.lit(unit).alias("unit"), key)
+        return own_band.selectExpr("node", "units", "segment", f"{unit} AS unit", f"{key} AS key")
 
-    wanted = reads(wholes, equal, 1).union(reads(wholes, larger, 2)).union(reads(deletions, equal, 2))
+    equal, longer = reads(wholes, "signature", 1), reads(wholes, "~signature", 2)
+    shorter = reads(deletions, "signature", 2)
     others = F.coalesce("length", F.lit(0)) - (F.col("unit") == 1).cast("int")
     priced = (
-        salted_join(wanted, lists, "key", "left")
+        salted_join(equal.union(longer).union(shorter), lists, "key", "left")
         .repartition("node")
         .groupBy("node", "units", "segment", "unit")
         .agg(
@@ -121,8 +123,22 @@ def index_and_probes(sets: DataFrame, similarity: Similarity) -> tuple[DataFrame
     # A segment's second unit cannot be had without its first, so it is never the cheaper.
     price = F.max("cost").over(Window.partitionBy("node", "segment").orderBy("unit"))
     turn = F.row_number().over(Window.partitionBy("node").orderBy("price", "unit", "segment"))
-    allocated = priced.withColumn("price", price).withColumn("turn", turn).where("turn <= units")
-    return index, stage(allocated.where("cost > 0").select("node", "keys", "pivot"))
+    in_turn = priced.withColumn("price", price).withColumn("turn", turn)
+    return in_turn.groupBy("node").agg(
+        F.expr("flatten(collect_list(keys) FILTER (WHERE turn <= units)) AS keys"),
+        F.expr("least(node, mode(pivot) FILTER (WHERE unit = 1 AND cost > 0)) AS pivot"),
+    )
+
+
+def _entries(sets: DataFrame, similarity: Similarity, deletions: bool) -> DataFrame:
+    return sets.mapInArrow(partial(_list_entries, similarity, deletions), _ENTRIES)
+
+
+def _index(wholes: DataFrame, deletions: DataFrame) -> DataFrame:
+    """Whole segments are indexed under their signature, and deletions under its complement."""
+    return wholes.selectExpr("node", "signature AS key").union(
+        deletions.selectExpr("node", "~signature AS key")
+    )
 
 
 def _sign(similarity: Similarity, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
