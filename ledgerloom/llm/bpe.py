@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from ledgerloom.llm.arrays import owners, pack, run_starts, slices, unpack, with_columns
 from ledgerloom.llm.corpus import KEY, KEY_SCHEMA, identified, keyed, screen
 from ledgerloom.llm.repeats import repeated, thinned
-from ledgerloom.llm.tokenizer import ID_TYPE, Encoder, broadcast_vocabulary, word_cuts
+from ledgerloom.llm.tokenizer import ID_TYPE, Decoder, Encoder, broadcast_vocabulary, word_cuts
 from ledgerloom.llm.words import mix
 from ledgerloom.operators.lookup import salted_join
 from ledgerloom.storage.scratch import stage
@@ -35,10 +35,14 @@ _GEAR = mix(np.arange(1, 257, dtype=np.uint64)).astype(np.uint16)
 
 
 def encode_documents(
-    docs: DataFrame, vocabulary: str | None = None, chunk_bytes: int = CHUNK_BYTES
+    docs: DataFrame,
+    vocabulary: str | None = None,
+    chunk_bytes: int = CHUNK_BYTES,
+    decode: bool = False,
 ) -> DataFrame:
     """Per row: doc_id, `ids` (little-endian unsigned 32-bit), `n_tokens` and `shared_bytes`, the
-    amount of its text whose ids came ready-made. `chunk_bytes` is a chunk's mean size.
+    amount of its text whose ids came ready-made. `chunk_bytes` is a chunk's mean size. `decode`
+    adds the text `decoded` from the ids, without the second Python process of `decode_ids`.
 
     The ids are those of the tokenizers library with no special tokens added; the text of one in a
     document becomes its id. A null or empty text has no ids. Every row is encoded, also one that
@@ -66,27 +70,22 @@ def encode_documents(
     )
     texts = sharing.join(ready_made, KEY, "left").unionByName(private, allowMissingColumns=True)
     schema = "doc_id long, ids binary, n_tokens long, shared_bytes long"
-    return texts.mapInArrow(partial(_assemble, words, chunk_bytes), schema)
+    assemble = partial(_assemble, words, chunk_bytes)
+    if decode:
+        schema += ", decoded string"
+        return texts.mapInArrow(lambda batches: _decode(words, assemble(batches)), schema)
+    return texts.mapInArrow(assemble, schema)
 
 
 def decode_ids(spark: SparkSession, ids: Column | str, vocabulary: str | None = None) -> Column:
-    """The text of a column of ids, special tokens included.
-
-    As in the tokenizers library, unknown ids are skipped and broken UTF-8 becomes U+FFFD. Null
-    decodes to the empty text.
-    """
+    """The text of a column of ids, as `Decoder` gives it."""
     words = broadcast_vocabulary(spark, vocabulary)
 
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokens = pa.array([*words.value["tokens"], b""], pa.binary())
+        decoder = Decoder(words.value["tokens"])
         for batch in batches:
-            texts = []
-            for part in slices([pa.record_batch({"ids": batch})], "ids"):
-                numbers, offsets = unpack(part["ids"], ID_TYPE)
-                data, starts = unpack(tokens.take(np.minimum(numbers, len(tokens) - 1)))
-                raw = pack(data, starts[offsets]).to_pylist()
-                texts.append(pa.array([text.decode(errors="replace") for text in raw], pa.string()))
-            yield pa.concat_arrays(texts)
+            parts = slices([pa.record_batch({"ids": batch})], "ids")
+            yield pa.concat_arrays([decoder.decode(part["ids"]) for part in parts])
 
     return F.arrow_udf(decode, "string")(ids)
 
@@ -167,6 +166,12 @@ def _assemble(
         )
 
 
+def _decode(words: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    decoder = Decoder(words.value["tokens"])
+    for batch in batches:
+        yield with_columns(batch, decoded=decoder.decode(batch["ids"]))
+
+
 def _repair(
     encoder: Encoder, ids: np.ndarray, data: np.ndarray, offsets: np.ndarray, cuts: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:

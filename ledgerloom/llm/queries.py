@@ -61,11 +61,11 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document and decode it again, with digests of both."""
-    return bpe.encode_documents(_read(spark, data_dir, "documents")).select(
+    return bpe.encode_documents(_read(spark, data_dir, "documents"), decode=True).select(
         "doc_id",
         "n_tokens",
         F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(bpe.decode_ids(spark, "ids"), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
         "shared_bytes",
     )
 

@@ -152,3 +152,17 @@ class Encoder:
             self._tokenizer.no_padding()
         ids = self._tokenizer.encode(word, add_special_tokens=False).ids
         return np.array(ids, ID_TYPE).tobytes()
+
+
+class Decoder:
+    """Decodes as the library does: unknown ids are skipped, and broken UTF-8 becomes U+FFFD."""
+
+    def __init__(self, tokens: list[bytes]):
+        self._tokens = pa.array([*tokens, b""], pa.binary())
+
+    def decode(self, sequences: pa.Array) -> pa.Array:
+        """The text of each sequence of ids, special tokens included. Null gives the empty text."""
+        ids, offsets = unpack(sequences, ID_TYPE)
+        data, starts = unpack(self._tokens.take(np.minimum(ids, len(self._tokens) - 1)))
+        texts = pack(data, starts[offsets]).to_pylist()
+        return pa.array([text.decode(errors="replace") for text in texts], pa.string())

@@ -43,8 +43,7 @@ def test_reused_chunks_give_exact_ids_that_decode_to_the_text(spark, library_tok
     texts = [f"{prose(n, n)} {shared} {n}" for n in range(2, 8) for shared in (passage, unspaced)]
     rows = with_odd_rows([*texts, prose(9, 60_000)])
 
-    encoded = encode_documents(corpus(spark, rows), chunk_bytes=chunk_bytes)
-    found = encoded.withColumn("decoded", decode_ids(spark, "ids")).collect()
+    found = encode_documents(corpus(spark, rows), chunk_bytes=chunk_bytes, decode=True).collect()
 
     expected = [(doc_id, ids_of(library_tokenizer, text), text or "") for doc_id, text in rows]
     assert Counter((row.doc_id, row.ids, row.decoded) for row in found) == Counter(expected)
