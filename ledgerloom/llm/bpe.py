@@ -16,7 +16,6 @@ from itertools import count
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,12 +24,15 @@ from ledgerloom.llm.arrays import owners, pack, run_starts, slices, unpack, with
 from ledgerloom.llm.corpus import KEY, KEY_SCHEMA, identified, keyed, screen
 from ledgerloom.llm.repeats import repeated, thinned
 from ledgerloom.llm.tokenizer import ID_TYPE, Decoder, Encoder, broadcast_vocabulary, word_cuts
-from ledgerloom.llm.words import mix
+from ledgerloom.llm.words import hash_halves, mix
 from ledgerloom.operators.lookup import salted_join
 from ledgerloom.storage.scratch import stage
 
 CHUNK_BYTES = 512
 
+# A chunk is known by the two halves of a 128-bit hash. The first is enough to suspect a repeat.
+_DIGEST = ["digest", "digest_rest"]
+_DIGEST_SCHEMA = "digest long, digest_rest long"
 _GEAR = mix(np.arange(1, 257, dtype=np.uint64)).astype(np.uint16)
 
 
@@ -50,21 +52,20 @@ def encode_documents(
     """
     words = broadcast_vocabulary(docs.sparkSession, vocabulary)
     digests = identified(docs).mapInArrow(partial(_digest, chunk_bytes), "doc_id long, digest long")
-    sharers = stage(repeated(digests).distinct())
-    sharing, private = screen(keyed(docs), sharers, "doc_id")
+    shared = stage(repeated(digests))
+    sharing, private = screen(keyed(docs), shared, "doc_id")
 
-    chunks = sharing.mapInArrow(
-        partial(_list_chunks, chunk_bytes), f"{KEY_SCHEMA}, number int, digest binary, text binary"
-    )
-    uses = stage(chunks.drop("text"))
+    listed = f"{KEY_SCHEMA}, number int, {_DIGEST_SCHEMA}, text binary"
+    chunks = sharing.mapInArrow(partial(_list_chunks, chunk_bytes), listed)
+    chunks, _ = screen(chunks, shared, "digest")
+    uses = stage(chunks.drop("text").distinct())
     encoded_once = (
-        chunks.groupBy("digest", "text")
-        .count()
-        .where("count > 1")
-        .mapInArrow(partial(_encode_chunks, words), "digest binary, ids binary")
+        chunks.select(*_DIGEST, "text")
+        .distinct()
+        .mapInArrow(partial(_encode_chunks, words), f"{_DIGEST_SCHEMA}, ids binary")
     )
     ready_made = (
-        salted_join(uses.distinct(), encoded_once, "digest")
+        salted_join(uses, encoded_once, _DIGEST)
         .groupBy(*KEY)
         .agg(F.collect_list(F.struct("number", "ids")).alias("ready"))
     )
@@ -99,11 +100,12 @@ def chunk_cuts(data: np.ndarray, offsets: np.ndarray, chunk_bytes: int) -> np.nd
     for span in (1, 2, 4, 8):
         rolling[span:] += rolling[:-span] << span
     cuts = np.flatnonzero(rolling[:-1] < 2**16 // chunk_bytes) + 1
-    text_starts = offsets[np.searchsorted(offsets, cuts, "right") - 1]
-    usable = (cuts >= text_starts + 16) & (data[cuts] & 0xC0 != 0x80)
-    cuts, text_starts = cuts[usable], text_starts[usable]
-    # Repetitive text could otherwise be cut after every repetition.
-    spaced = run_starts(text_starts) | (np.diff(cuts, prepend=0) > chunk_bytes // 16)
+    # Tiny chunks would recur by chance, at the ends of texts and all through repetitive ones.
+    shortest, texts = chunk_bytes // 8, np.searchsorted(offsets, cuts, "right") - 1
+    inside = (offsets[texts] + 16 + shortest <= cuts) & (cuts + shortest <= offsets[texts + 1])
+    usable = inside & (data[cuts] & 0xC0 != 0x80)
+    cuts = cuts[usable]
+    spaced = run_starts(texts[usable]) | (np.diff(cuts, prepend=0) >= shortest)
     return np.union1d(cuts[spaced], offsets)
 
 
@@ -117,7 +119,7 @@ def _chunks(texts: pa.Array, chunk_bytes: int) -> tuple[pa.Array, np.ndarray]:
 def _digest(chunk_bytes: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
         chunks, first = _chunks(batch["text"], chunk_bytes)
-        digests = np.fromiter(map(xxhash.xxh3_64_intdigest, chunks.to_pylist()), np.uint64)
+        digests, _ = hash_halves(chunks)
         yield with_columns(batch.select(["doc_id"]).take(owners(first)), digest=thinned(digests))
 
 
@@ -125,10 +127,12 @@ def _list_chunks(chunk_bytes: int, batches: Iterable[pa.RecordBatch]) -> Iterato
     for batch in slices(batches):
         chunks, first = _chunks(batch["text"], chunk_bytes)
         docs = owners(first)
+        digest, digest_rest = hash_halves(chunks)
         yield with_columns(
             batch.select(KEY).take(docs),
             number=(np.arange(len(docs)) - first[docs]).astype(np.int32),
-            digest=pa.array(map(xxhash.xxh3_128_digest, chunks.to_pylist()), pa.binary()),
+            digest=digest,
+            digest_rest=digest_rest,
             text=chunks,
         )
 
@@ -137,7 +141,7 @@ def _encode_chunks(words: Broadcast, batches: Iterable[pa.RecordBatch]) -> Itera
     encoder = None
     for batch in slices(batches):
         encoder = encoder or Encoder(**words.value)
-        yield with_columns(batch.select(["digest"]), ids=encoder.encode(batch["text"]))
+        yield with_columns(batch.select(_DIGEST), ids=encoder.encode(batch["text"]))
 
 
 def _assemble(

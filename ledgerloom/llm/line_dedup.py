@@ -13,12 +13,12 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.arrays import columns_of, run_starts, slices, with_columns
 from ledgerloom.llm.corpus import KEY, KEY_SCHEMA, annotate, identified
+from ledgerloom.llm.words import hash_halves
 from ledgerloom.storage.scratch import stage, staged
 
 _HASH = ["hash_high", "hash_low"]
@@ -88,13 +88,12 @@ def _hash_lines(min_chars: int, batches: Iterable[pa.RecordBatch]) -> Iterator[p
         keys = pc.ascii_trim_whitespace(lines.flatten())
         long_enough = np.flatnonzero(pc.utf8_length(keys).to_numpy() >= min_chars)
         texts = pc.list_parent_indices(lines).to_numpy()[long_enough]
-        raw_keys = keys.take(long_enough).cast(pa.large_binary()).to_pylist()
-        halves = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, raw_keys)), np.int64)
+        high, low = hash_halves(keys.take(long_enough))
         yield with_columns(
             batch.select(KEY).take(texts),
             position=(long_enough - lines.offsets.to_numpy()[texts]).astype(np.int32),
-            hash_high=halves[0::2],
-            hash_low=halves[1::2],
+            hash_high=high,
+            hash_low=low,
         )
 
 

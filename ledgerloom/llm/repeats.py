@@ -23,4 +23,4 @@ def repeated(rows: DataFrame) -> DataFrame:
     """The rows, with a `doc_id` and a `thinned` digest, that are not alone in their digest."""
     routed = rows.withColumn("_meeting", F.coalesce("digest", "doc_id"))
     counted = routed.withColumn("_met", F.count("*").over(Window.partitionBy("_meeting")))
-    return counted.where("_met > 1 OR _meeting = doc_id").drop("digest", "_meeting", "_met")
+    return counted.where("_met > 1 OR _meeting = doc_id").drop("_meeting", "_met")

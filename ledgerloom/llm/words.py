@@ -28,6 +28,13 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
+def hash_halves(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A 128-bit hash of each string or binary, as two signed 64-bit numbers."""
+    digests = map(xxhash.xxh3_128_digest, values.cast(pa.large_binary()).to_pylist())
+    halves = np.frombuffer(b"".join(digests), np.int64)
+    return halves[0::2], halves[1::2]
+
+
 class Words:
     """Byte ranges `starts` to `ends` in `data`. Text i has the words `first[i]:first[i + 1]`."""
 
