@@ -26,7 +26,7 @@ def identified(docs: DataFrame, *more: Column) -> DataFrame:
 
 
 def beside(rows: DataFrame, table: DataFrame) -> tuple[DataFrame, Column]:
-    """`table` as a single struct column, named so as to clash with none of `rows`, and that column."""
+    """`table` as one struct column, named unlike any of `rows`, and that column."""
     name = "_" * max(map(len, rows.columns)) + "other"
     return table.select(F.struct("*").alias(name)), F.col(name)
 

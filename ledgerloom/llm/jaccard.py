@@ -125,7 +125,8 @@ class JaccardJoin:
                 f"explode(sequence(0, {other}_parts - 1)) AS {other}_part",
             ).groupBy("host", "host_part", "guest_part")
 
-        return side(visits.join(plans, "host"), "guest", "host").cogroup(side(plans, "host", "guest"))
+        guests = side(visits.join(plans, "host"), "guest", "host")
+        return guests.cogroup(side(plans, "host", "guest"))
 
 
 def keep_one_per_component(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -156,7 +157,8 @@ def _suspect_sets(docs: DataFrame, rows: DataFrame, similarity: Similarity) -> D
     """
     is_representative = F.struct(*KEY) == F.col("representative")
     originals = identified(without(docs.select("doc_id", "text"), rows.where(~is_representative)))
-    in_doubt = rows.where(is_representative).distinct().join(suspects(originals, similarity), "doc_id")
+    representatives = rows.where(is_representative).distinct()
+    in_doubt = representatives.join(suspects(originals, similarity), "doc_id")
     node = F.shiftleft(F.least("private", F.lit(127)), 56) + F.monotonically_increasing_id()
     texts = fetch(docs, stage(in_doubt.withColumn("node", node)))
     texts = texts.select("node", "representative", "n_shingles", "text")

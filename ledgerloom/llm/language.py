@@ -66,7 +66,8 @@ def identify_languages(docs: DataFrame, model: list) -> DataFrame:
     automata = docs.sparkSession.sparkContext.broadcast(model)
     text = F.when(_has_letter("text"), F.col("text")).alias("text")
     texts = docs.select(F.col("doc_id").cast("long"), text)
-    return texts.mapInArrow(partial(_identify, automata), "doc_id long, lang_pred string, score double")
+    schema = "doc_id long, lang_pred string, score double"
+    return texts.mapInArrow(partial(_identify, automata), schema)
 
 
 def suffix_automaton(text: bytes) -> np.ndarray:

@@ -19,6 +19,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from ledgerloom.llm.arrays import columns_of, offsets_of, ranges, with_columns
 from ledgerloom.llm.corpus import bounded_sample
@@ -29,7 +30,9 @@ CODE_BITS = 64
 PART_VALUES = 2**19
 _SUBSTRING_BITS = (13, 13, 13, 13, 12)
 
-_MATCHES = "query_id long, vec_id long, score double, distance int"
+_MATCHES = pa.schema(
+    {"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64(), "distance": pa.int32()}
+)
 
 
 @dataclass(frozen=True)
@@ -71,7 +74,8 @@ class VectorIndex:
         tasks = dealt(self.rows, "shard", shards, "block", blocks).cogroup(
             dealt(queries, "block", blocks, "shard", shards)
         )
-        found = tasks.applyInArrow(partial(_search_shard, k, ceil(k / shards), radius), _MATCHES)
+        search = partial(_search_shard, k, ceil(k / shards), radius)
+        found = tasks.applyInArrow(search, from_arrow_schema(_MATCHES))
         nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
         ranked = found.withColumn("rank", F.row_number().over(nearest_first))
         return ranked.where(F.col("rank") <= k).select("query_id", "rank", *found.columns[1:])
@@ -184,25 +188,28 @@ def _with_codes(rows: DataFrame, centre: np.ndarray, rotation: np.ndarray) -> Da
 
 
 def _search_shard(k: int, at_least: int, radius: int, shard: pa.Table, block: pa.Table) -> pa.Table:
-    found = [[np.empty(0, kind)] for kind in (np.int64, np.int64, np.float64, np.int32)]
-    if len(shard):
-        shard, length = shard.sort_by("vec_id"), len(shard["embedding"][0])
-        ids, codes = columns_of(shard, "vec_id", "code")
-        query_ids, query_codes = columns_of(block, "vec_id", "code")
-        codes, vectors = codes.view(np.uint64), _matrix(shard, length)
-        index = MultiIndex(codes)
-        for query_id, code, query in zip(query_ids, query_codes.view(np.uint64), _matrix(block, length)):
-            for reach in range(min(radius, CODE_BITS), CODE_BITS + 1):
-                near = index.within(code, reach)
-                near = near[ids[near] != query_id]
-                if len(near) >= at_least:
-                    break
-            scores = np.einsum("ij,j->i", vectors[near], query)
-            cutoff = np.partition(scores, -k)[-k] if len(near) > k else -np.inf
-            leading = np.flatnonzero(scores >= cutoff)
-            best = leading[np.argsort(-scores[leading], kind="stable")[:k]]
-            distances = np.bitwise_count(codes[near[best]] ^ code)
-            matches = np.full(len(best), query_id), ids[near[best]], scores[best], distances
-            for column, values in zip(found, matches):
-                column.append(values)
-    return pa.table(list(map(np.concatenate, found)), ["query_id", "vec_id", "score", "distance"])
+    if not len(shard) or not len(block):
+        return _MATCHES.empty_table()
+    shard, length = shard.sort_by("vec_id"), len(shard["embedding"][0])
+    ids, codes = columns_of(shard, "vec_id", "code")
+    query_ids, query_codes = columns_of(block, "vec_id", "code")
+    codes, query_codes = codes.view(np.uint64), query_codes.view(np.uint64)
+    index, vectors, found = MultiIndex(codes), _matrix(shard, length), []
+    for query_id, code, query in zip(query_ids, query_codes, _matrix(block, length)):
+        for reach in range(min(radius, CODE_BITS), CODE_BITS + 1):
+            near = index.within(code, reach)
+            near = near[ids[near] != query_id]
+            if len(near) >= at_least:
+                break
+        scores = np.einsum("ij,j->i", vectors[near], query)
+        best = _highest(scores, k)
+        distances = np.bitwise_count(codes[near[best]] ^ code)
+        found.append((np.full(len(best), query_id), ids[near[best]], scores[best], distances))
+    return pa.table([np.concatenate(column) for column in zip(*found)], schema=_MATCHES)
+
+
+def _highest(scores: np.ndarray, k: int) -> np.ndarray:
+    """The positions of the `k` highest scores. Of equal ones, the first come first."""
+    cutoff = np.partition(scores, -k)[-k] if len(scores) > k else -np.inf
+    leading = np.flatnonzero(scores >= cutoff)
+    return leading[np.argsort(-scores[leading], kind="stable")[:k]]

@@ -91,7 +91,8 @@ def keep_good(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFram
     rejected = stage(assess(docs, rules).where("NOT kept").select("doc_id", "row_hash").distinct())
     suspects, cleared = screen(docs, rejected, "doc_id")
     rejections, rejection = beside(docs, rejected)
-    same_row = rejection["doc_id"].eqNullSafe(F.col("doc_id")) & (rejection["row_hash"] == _row_hash())
+    same_id = rejection["doc_id"].eqNullSafe(F.col("doc_id"))
+    same_row = same_id & (rejection["row_hash"] == _row_hash())
     return cleared.union(suspects.join(rejections, same_row, "left_anti"))
 
 
@@ -172,9 +173,9 @@ def thresholds(sketches: DataFrame, rules: QualityRules = QualityRules()) -> Dat
         .where((F.col("n_docs") >= rules.min_docs) | (F.col("basis") == "[]"))
     )
     groups = sketches.select("lang", "source").distinct()
-    choices = groups.select(_scopes()[0].alias("scope"), F.posexplode(_scopes()).alias("at", "basis"))
-    usable = lookup(choices, by_basis, "basis")
-    return usable.groupBy("scope").agg(F.min_by("fences", "at").alias("fences"))
+    bases = F.posexplode(_scopes()).alias("breadth", "basis")
+    usable = lookup(groups.select(_scopes()[0].alias("scope"), bases), by_basis, "basis")
+    return usable.groupBy("scope").agg(F.min_by("fences", "breadth").alias("fences"))
 
 
 def _scopes() -> Column:

@@ -1,4 +1,4 @@
-"""The corpus jobs, each over whole tables in a data folder: documents, labels, embeddings, pages."""
+"""The corpus jobs, over the whole of a folder's documents, labels, embeddings or pages."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F

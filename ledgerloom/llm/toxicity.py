@@ -166,7 +166,8 @@ def _fit_log_odds(sample: DataFrame, max_features: int) -> tuple[np.ndarray, ...
     clean, toxic = (F.expr(" + ".join(names)) for names in (cells[:_FOLDS], cells[_FOLDS:]))
     share = float(totals[1].sum() / totals.sum())
     chi_square = (toxic - share * (clean + toxic)) ** 2 / (clean + toxic)
-    top = counts.orderBy(chi_square.desc(), "feature").limit(max_features).toArrow()
+    recurring = counts.where(clean + toxic > 1)
+    top = recurring.orderBy(chi_square.desc(), "feature").limit(max_features).toArrow()
     found = np.reshape(columns_of(top, *cells), (2, _FOLDS, len(top)))
     all_found, all_totals = found.sum(1, keepdims=True), totals.sum(1, keepdims=True)
     by_fold = _log_odds(all_found - found, all_totals - totals, n_features)

@@ -4,7 +4,12 @@ import numpy as np
 from hypothesis import given
 from hypothesis import strategies as st
 
-from ledgerloom.llm.language import count_phrases, fit_languages, identify_languages, suffix_automaton
+from ledgerloom.llm.language import (
+    count_phrases,
+    fit_languages,
+    identify_languages,
+    suffix_automaton,
+)
 from tests.llm.corpora import bag, corpus, prose, with_odd_rows
 
 # Three languages made up for the test, each by its own spelling of the same letters.
@@ -29,11 +34,13 @@ def test_unseen_texts_get_the_language_of_most_of_their_words(spark):
     def written(lang: str, seed: int, n_words: int = 60) -> str:
         return prose(seed, n_words).translate(SPELLINGS[lang])
 
-    training = [(n, written(lang, n), lang) for n, lang in enumerate(["aa"] * 60 + ["bb", "cc"] * 9)]
+    unevenly_known = ["aa"] * 60 + ["bb", "cc"] * 9
+    training = [(n, written(lang, n), lang) for n, lang in enumerate(unevenly_known)]
     training += [(None, written("bb", 0), None), (90, None, "dd"), (91, "123", "dd"), training[0]]
     model = fit_languages(corpus(spark, training))
     mixed = f"{written('aa', 1, 2000)} {written('bb', 1, 20_000)}"
-    rows = with_odd_rows([written("aa", 100).upper(), written("bb", 101), written("cc", 102), mixed])
+    shouted = written("aa", 100).upper()
+    rows = with_odd_rows([shouted, written("bb", 101), written("cc", 102), mixed])
 
     found = identify_languages(corpus(spark, rows), model).collect()
 

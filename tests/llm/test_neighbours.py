@@ -20,7 +20,7 @@ def test_recall_and_scores_against_brute_force_over_several_shards(spark):
     draw = np.random.default_rng(0)
     matrix = np.float32(draw.normal(size=(1500, 24)) * draw.uniform(0.5, 2, (1500, 1)))
     matrix[1000:] = matrix[0]
-    vectors = spark.createDataFrame([(n, row.tolist(), "") for n, row in enumerate(matrix)], VECTORS)
+    vectors = spark.createDataFrame([(*row, "") for row in enumerate(matrix.tolist())], VECTORS)
     queries, index = vectors.where("vec_id % 5 = 0"), build_index(vectors)
 
     found = index.search(queries, 10, index.calibrate(10), part_values=24 * 200)

@@ -15,7 +15,8 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
     docs = original = corpus(spark, [*rows, rows[0]])
 
     texts |= nameless | quoting | {4: with_footer[4]}
-    expected = [texts | with_footer | copies, texts | copies, texts, texts | {31: f"y {prose(31, 90)}"}]
+    unquoted = {31: f"y {prose(31, 90)}"}
+    expected = [texts | with_footer | copies, texts | copies, texts, texts | unquoted]
     for (_, step), kept in zip(STAGES, expected):
         docs = stage(step(spark, docs, str(tmp_path)))
         found = bag(docs, "doc_id", "text", "n_chars")

@@ -12,10 +12,11 @@ def plain_counts(text: str | None) -> tuple:
     lines = [line for line in (text or "").split("\n") if words_of(line)]
     windows = list(zip(words, words[1:], words[2:]))
     seen = Counter(windows)
-    repeated = {i + step for i, window in enumerate(windows) if seen[window] > 1 for step in range(3)}
+    repeated = {i + n for i, window in enumerate(windows) if seen[window] > 1 for n in range(3)}
     symbols = len(re.findall("[#*$%&|<>]", text or ""))
     failed = len(words) < 50 or 100 * len(repeated) > 50 * len(words)
-    return len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), len(repeated), failed
+    dup_lines = len(lines) - len(set(lines))
+    return len(words), len("".join(words)), symbols, dup_lines, len(repeated), failed
 
 
 def test_counts_match_plain_python(spark):
@@ -23,7 +24,8 @@ def test_counts_match_plain_python(spark):
     tokens = ["a", "A", "b", "#", "<é>", "c\n", "\n", "\t"]
     texts = [" ".join(draw.choices(tokens, k=size)) for size in range(1, 90)]
     half = f"{prose(1, 25)} {prose(2, 50)} {prose(1, 25)}"
-    rows = with_odd_rows([*texts, half, prose(3, 49), prose(4, 50), prose(5, 40_000) + " ab" * 40_000])
+    very_long = prose(5, 40_000) + " ab" * 40_000
+    rows = with_odd_rows([*texts, half, prose(3, 49), prose(4, 50), very_long])
 
     found = bag(assess(corpus(spark, rows)), "doc_id", *COUNTS, "base_failed")
 

@@ -4,12 +4,15 @@ import numpy as np
 import pytest
 
 from ledgerloom.llm import queries
+from ledgerloom.llm.__main__ import main
 from ledgerloom.sqlspec import load_specs
 from tests.llm.corpora import bag
 from tests.support.compare import assert_matches_sql
 
 
-@pytest.mark.parametrize("name", ["shared_line_removal", "near_copy_components", "archive_round_trip"])
+@pytest.mark.parametrize(
+    "name", ["shared_line_removal", "near_copy_components", "archive_round_trip"]
+)
 def test_job_matches_its_sql(spark, sample_dir, name):
     assert_matches_sql(getattr(queries, name)(spark, sample_dir), load_specs()[name], sample_dir)
 
@@ -29,8 +32,8 @@ def test_toxicity_on_held_out_documents(spark, large_dir):
 
 def test_languages_of_held_out_documents(spark, sample_dir):
     docs = spark.read.parquet(f"{sample_dir}/documents.parquet")
-    held_out = queries.language_predictions(spark, sample_dir).where("held_out").join(docs, "doc_id")
-    assert held_out.selectExpr("avg(int(lang = lang_pred))").first()[0] >= 0.99
+    held_out = queries.language_predictions(spark, sample_dir).where("held_out")
+    assert held_out.join(docs, "doc_id").selectExpr("avg(int(lang = lang_pred))").first()[0] >= 0.99
 
 
 def test_neighbours_reach_the_recall(spark, large_dir):
@@ -43,3 +46,9 @@ def test_neighbours_reach_the_recall(spark, large_dir):
     found = set(bag(queries.nearest_neighbours(spark, large_dir), "query_id", "vec_id"))
     assert len(found) == len(exact)
     assert len(found & exact) >= 0.9 * len(exact)
+
+
+def test_the_command_line_writes_tightly_packed_pieces(spark, sample_dir, tmp_path):
+    main(["packed_pieces", sample_dir, str(tmp_path / "pieces")], spark)
+    pieces = spark.read.parquet(str(tmp_path / "pieces"))
+    assert pieces.selectExpr("sum(length) / count(DISTINCT sequence_id)").first()[0] > 0.99 * 1024

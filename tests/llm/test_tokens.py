@@ -30,14 +30,14 @@ def test_the_encoder_agrees_with_the_library(encoder, library_tokenizer, texts):
     assert found == [ids_of(library_tokenizer, text) for text in texts]
 
 
-def test_every_character_of_the_fast_path_is_classed_as_the_library_does(encoder, library_tokenizer):
+def test_the_fast_path_classes_every_character_as_the_library_does(encoder, library_tokenizer):
     texts = [f"a{c}a 1{c}1 .{c}. {c}  {c}'s" for c in map(chr, range(0x600))]
     found = encoder.encode(pa.array(texts)).to_pylist()
     assert found == [ids_of(library_tokenizer, text) for text in texts]
 
 
 @pytest.mark.parametrize("chunk_bytes", [8, 512])
-def test_reused_chunks_give_exact_ids_that_decode_to_the_text(spark, library_tokenizer, chunk_bytes):
+def test_reused_chunks_give_exact_ids_and_decode_back(spark, library_tokenizer, chunk_bytes):
     passage = prose(0, 3000)
     unspaced = prose(1, 2000).replace(" ", "") + " " * 700 + "it's <|endoftext|>\n\n" * 50
     texts = [f"{prose(n, n)} {shared} {n}" for n in range(2, 8) for shared in (passage, unspaced)]

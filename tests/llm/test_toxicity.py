@@ -20,7 +20,8 @@ def best_segments(scores: list[int], start: int, stop: int) -> list[tuple[int, i
     total, _, first, last = max(rated, default=(0, 0, 0, 0))
     if total <= 0:
         return []
-    return [*best_segments(scores, start, first), (first, last), *best_segments(scores, last + 1, stop)]
+    left, right = best_segments(scores, start, first), best_segments(scores, last + 1, stop)
+    return [*left, (first, last), *right]
 
 
 @given(st.lists(st.integers(-5, 5), max_size=25))
@@ -36,7 +37,8 @@ def test_passages_are_found_wherever_they_stand_and_copies_teach_nothing(spark):
     toxic += [f"{innocent} {prose(n, 1)} {INSULTS[0]}" for n in range(100)]
     training = list(enumerate(toxic + [prose(n, 80) for n in range(100, 500)] + [None, ""]))
     marks = [(n, int(n < len(toxic))) for n, _ in training] + [(0, 1), (1, None), (None, 1)]
-    model = fit_toxicity(corpus(spark, training + training[:9]), spark.createDataFrame(marks, LABELS))
+    labels = spark.createDataFrame(marks, LABELS)
+    model = fit_toxicity(corpus(spark, training + training[:9]), labels)
 
     first, second = "Jvyxxa, éh wxycqa", "ZQWORXESQUE jvyxxa"
     long_text = f"«{first}» {prose(1000, 30_000)} {second}!"

@@ -30,8 +30,8 @@ def test_pages_come_back_with_copies_as_revisits(spark, tmp_path):
     copied, tricky = "é" * 50, "WARC/1.1\r\n\r\n\x00" + prose(0, 100_000)
     pages = [(n, f"https://example.org/{n}", f"<p>{prose(n, 300)}</p>") for n in range(10, 300)]
     pages += [(-1, None, copied), (2, "http://x/é\r\nEvil: 1", copied), (None, "", copied)]
-    pages += [(3, "a", "x" * 99), (4, "a", "x" * 99), (5, "a", None), (6, "a", ""), (7, "a", tricky)]
-    pages += [pages[0], (2, None, copied)]
+    pages += [(3, "a", "x" * 99), (4, "a", "x" * 99), (5, "a", None), (6, "a", "")]
+    pages += [(7, "a", tricky), pages[0], (2, None, copied)]
     table = spark.createDataFrame([(*page, "other") for page in pages], PAGES).coalesce(2)
 
     write_archives(table, str(tmp_path / "out"), archive_bytes=150_000)
