@@ -54,7 +54,8 @@ class MonthlyLedger:
         """
         version = F.struct(*CHANGE_ORDER)
         known = self._lines.find(states).select("id", "periods", version.alias("known"))
-        noted = F.array_union(F.coalesce("periods", F.array()), F.array(_period(parse_date("date"))))
+        new_period = F.array(_period(parse_date("date")))
+        noted = F.array_union(F.coalesce("periods", new_period), new_period)
         deciding = stage(
             states.join(known, "id", "left")
             .where(F.isnull("known") | (version >= F.col("known")))

@@ -37,8 +37,8 @@ _OPTIONS = {
     "as_of": {**_DAY, "help": "day to report on (default: today)"},
     "sheet": {"default": PLAN_WORKSHEET, "help": "name of the worksheet (default: %(default)s)"},
     "workbook_dir": {"help": "folder of the mapping and plan workbooks"},
-    "mapping_sheet": {"default": MAPPING_WORKSHEET, "help": "the mapping's worksheet (%(default)s)"},
-    "export_dir": {"help": "take the journal and the templates from the ERP exports in this folder"},
+    "mapping_sheet": {"default": MAPPING_WORKSHEET, "help": "mapping worksheet (%(default)s)"},
+    "export_dir": {"help": "take the journal and templates from the ERP exports in this folder"},
     "csv_dir": {"help": "take the journal from the CSV extracts in this folder"},
     "json_dir": {"help": "take the journal from the JSON extracts in this folder"},
     "erp_url": {"help": "take the journal and the templates from the database at this JDBC URL"},

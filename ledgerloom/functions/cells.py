@@ -38,7 +38,8 @@ def cell_number(text: Column) -> Column:
     before_point = F.when(digits != "", F.length(digits) - F.length(fraction) + shift)
     zeros = _WHOLE_DIGITS - F.greatest(before_point, F.lit(-_DECIMALS))
     aligned = F.concat(F.repeat(F.lit("0"), F.when(zeros >= 0, zeros).cast("int")), digits)
-    fixed = F.overlay(F.rpad(aligned, _WHOLE_DIGITS + _DECIMALS, "0"), F.lit("."), _WHOLE_DIGITS + 1, 0)
+    cut = F.rpad(aligned, _WHOLE_DIGITS + _DECIMALS, "0")
+    fixed = F.overlay(cut, F.lit("."), _WHOLE_DIGITS + 1, 0)
     plain = F.when(text.rlike(_PLAIN_NUMBER), text).when(text.rlike(_NUMBER), F.concat(sign, fixed))
     return plain.try_cast(f"decimal(38,{_DECIMALS})")
 

@@ -21,8 +21,8 @@ def match_payments(journal: DataFrame) -> DataFrame:
     """
     is_customer = F.col("account_code").startswith(CUSTOMER_ACCOUNTS)
     is_supplier = F.col("account_code").startswith(SUPPLIER_ACCOUNTS)
-    lines = journal.where(is_customer | is_supplier).where("account_id IS NOT NULL AND balance != 0")
-    lines = lines.select(
+    usable = journal.where("account_id IS NOT NULL AND balance != 0")
+    lines = usable.where(is_customer | is_supplier).select(
         F.when(is_customer, "customer").otherwise("supplier").alias("side"),
         "account_id",
         "id",

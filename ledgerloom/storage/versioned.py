@@ -1,4 +1,4 @@
-"""A table whose writes cost what they change: new versions are appended, and resolved on reading."""
+"""A table whose writes cost what they change: versions are appended, and resolved on reading."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -61,7 +61,8 @@ class VersionedTable:
         # Files in which no row was ever changed are skipped by their statistics.
         changed = parts.where(F.isnotnull(self.order[0]))
         known = changed.groupBy("id").agg(F.max(version).alias("_known"))
-        newer = rows.join(known, "id", "left").where(F.isnull("_known") | (version > F.col("_known")))
+        is_newer = F.isnull("_known") | (version > F.col("_known"))
+        newer = rows.join(known, "id", "left").where(is_newer)
         self.store.append(self._changes, self._bucketed(newer), "bucket")
         self.compact([one for one in buckets if self._change_files(one) > MAX_CHANGE_FILES])
 
@@ -86,7 +87,8 @@ class VersionedTable:
 
     def _locate(self, ids: DataFrame) -> tuple[list[int], Column]:
         """The buckets that hold these ids, and a condition that prunes the files to them."""
-        buckets, low, high = ids.agg(F.collect_set(self._bucket()), F.min("id"), F.max("id")).first()
+        extent = ids.agg(F.collect_set(self._bucket()), F.min("id"), F.max("id"))
+        buckets, low, high = extent.first()
         return buckets, F.col("bucket").isin(*buckets) & F.col("id").between(low, high)
 
     def _bucket(self) -> Column:

@@ -70,7 +70,7 @@ class ChangeTotals(StreamJob):
 
     A stored journal tells what each changed line contributed before, so that it can be taken
     back. Each batch first saves its new totals, in one of two tables that take turns, and only
-    then updates that journal; a repeated batch finds its totals saved and does not adjust them twice.
+    then updates that journal; a repeated batch finds its totals saved and leaves them alone.
     """
 
     name = "change_totals"

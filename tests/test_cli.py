@@ -100,7 +100,7 @@ def test_workbooks_and_exports_reach_a_database_in_one_command(spark, tmp_path,
     sheet = [list(MAPPING_HEADERS), *map(list, statements.items())]
     (tmp_path / "files/unit").mkdir(parents=True)
     (tmp_path / "files/Dimensions.xlsx").write_bytes(workbook({"Plan comptable": sheet}))
-    (tmp_path / "files/unit/budget.xlsx").write_bytes(plan(["2025-01-01"], ["a", None, 70, None, 9]))
+    (tmp_path / "files/unit/budget.xlsx").write_bytes(plan([45658], ["a", None, 70, None, 9]))
     (tmp_path / "files/unit/forecast.xlsx").write_bytes(plan([45689], ["b", None, 51, None, -7]))
     balances = {"706000": "-100.0001", "411000": "120", "512000": "50", "164000": "-50", "9": "1"}
     lines = [

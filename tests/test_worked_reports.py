@@ -1,8 +1,7 @@
 """Reports and controls on a few lines, with results that were worked out by hand."""
 
 import json
-from datetime import date
-from decimal import Decimal
+from datetime import date, timedelta
 
 import pytest
 
@@ -56,7 +55,8 @@ def test_no_days_are_missing_from_october_1582(spark, books):
 def test_cash_earns_interest_until_it_is_overdrawn(spark, books):
     forecast = [{"account_number": 51, "p_2025_07_01": 1201, "p_2025_09_01": -500}]
     lines = [line(1, "51", 900), line(2, "51", 100, None), line(3, "51", 77, "2025-07-01")]
-    assert rows_of(reports.cash_projection(spark, books(*lines, forecast_sheet=forecast), AS_OF)) == [
+    data_dir = books(*lines, forecast_sheet=forecast)
+    assert rows_of(reports.cash_projection(spark, data_dir, AS_OF)) == [
         ("Banques", date(2025, 7, 1), 1000, -1201, 1, -200, True),
         ("Banques", date(2025, 8, 1), -200, 0, -1, -201, True),
         ("Banques", date(2025, 9, 1), -201, 500, -1, 298, False),
@@ -64,15 +64,14 @@ def test_cash_earns_interest_until_it_is_overdrawn(spark, books):
 
 
 @pytest.mark.parametrize(
-    "report, code, sign", [(reports.receivables_ageing, "411", 1), (reports.payables_ageing, "401", -1)]
+    "report, code, sign",
+    [(reports.receivables_ageing, "411", 1), (reports.payables_ageing, "401", -1)],
 )
 def test_payments_settle_the_oldest_charges(spark, books, report, code, sign):
-    # These are 30, 31, 90 and 91 days old, undated, paid in June, and not yet due to be counted.
-    days = ["2025-06-01", "2025-05-31", "2025-04-02", "2025-04-01", None, "2025-06-30", "2025-07-01"]
-    amounts = [10, 20, 30, 40, 50, -75, 999]
-    lines = [line(n, code, sign * amount, days[n]) for n, amount in enumerate(amounts)]
-    overpaid = line(9, code, -sign, account_id=2)
-    assert rows_of(report(spark, books(*lines, overpaid), AS_OF)) == [(1, 75, 10, 20, 30, 15)]
+    by_age = {0: 999, 1: -75, 30: 10, 31: 20, 90: 30, 91: 40}
+    lines = [line(age, code, sign * by_age[age], str(AS_OF - timedelta(age))) for age in by_age]
+    lines += [line(8, code, sign * 50, None), line(9, code, -sign, account_id=2)]
+    assert rows_of(report(spark, books(*lines), AS_OF)) == [(1, 75, 10, 20, 30, 15)]
 
 
 def test_payments_are_split_over_invoices(spark, books):
@@ -95,7 +94,8 @@ def test_payments_are_split_over_invoices(spark, books):
 def test_a_reversal_takes_the_oldest_accrual_before_it(spark, books):
     balances = [250, -250, -250, 250, 100, 250, 250, -250]
     lines = [on(day, day, "408", balance) for day, balance in enumerate(balances, start=1)]
-    data_dir = books(*lines, lines[1], subsidiary_lines=[on(None, 2, "486", 9), on(1, 1, "486", -9)])
+    prepaid = [on(None, 2, "486", 9), on(1, 1, "486", -9)]
+    data_dir = books(*lines, lines[1], subsidiary_lines=prepaid)
     assert rows_of(controls.accrual_reversals(spark, data_dir)) == [
         ("journal_lines", 2, 1, january(2), -250, 4, january(4), 2),
         ("journal_lines", 3, 1, january(3), -250, 6, january(6), 3),
@@ -106,7 +106,8 @@ def test_a_reversal_takes_the_oldest_accrual_before_it(spark, books):
 
 def test_closing_again_replaces_a_years_entries(spark, books, store):
     year_end_close(spark, books(line(1, "51", 999, "2022-01-01")), str(store.root), AS_OF)
-    sales = [line(1, "70", -100, "2022-03-01"), line(2, "70", -10, None), line(3, "70", -7, "2025-01-01")]
+    sales = [line(1, "70", -100, "2022-03-01"), line(2, "70", -10, None)]
+    sales.append(line(3, "70", -7, "2025-01-01"))
     others = [line(4, "51", 30, "2022-05-01", account_id=2), line(5, "51", -30, account_id=2)]
     year_end_close(spark, books(*sales, *others, line(6, "60", 110)), str(store.root), AS_OF)
     assert rows_of(store.read("closing_entries"), "year", "entry_kind", "account_id", "amount") == [
@@ -128,7 +129,7 @@ def test_drift_is_against_the_last_revision_that_had_the_month(spark, books):
         plan(["2024-01-01"], ["a", None, 60, None, "faulty"]),
         plan(["2024-01-01"], ["a", None, 61, None, 10], ["b", None, None, None, 3]),
     ]
-    files = [saved(9 - n, "unit/forecast.xlsx", n + 1, content) for n, content in enumerate(contents)]
+    files = [saved(9 - n, "unit/forecast.xlsx", n + 1, file) for n, file in enumerate(contents)]
     data_dir = books(workbooks=[*files, saved(1, "unit/budget.xlsx", 1, contents[0])])
     assert rows_of(forecast_drift(spark, data_dir).drop("path")) == [
         (january(1), 6, 9, 13, 15, -2, 22),
@@ -158,12 +159,14 @@ def test_the_sample_has_the_lines_under_its_points(spark, books):
 
 def test_an_outlier_is_over_ten_spreads_above_the_median(spark, books):
     lines = [line(n, "60", amount) for n, amount in enumerate([*range(1, 19), 60, -61])]
-    assert rows_of(controls.posting_outliers(spark, books(*lines * 2))) == [(19, 1, -61, 10, 5, 10.2)]
+    outliers = controls.posting_outliers(spark, books(*lines * 2))
+    assert rows_of(outliers) == [(19, 1, -61, 10, 5, 10.2)]
 
 
 def test_gaps_in_both_series(spark, books):
     lines = [line(line_id, "60", 1, move_id=entry) for line_id, entry in [(1, 7), (2, 7), (6, 9)]]
-    assert rows_of(controls.numbering_gaps(spark, books(*lines))) == [("entry", 8, 8), ("line", 3, 5)]
+    gaps = controls.numbering_gaps(spark, books(*lines))
+    assert rows_of(gaps) == [("entry", 8, 8), ("line", 3, 5)]
 
 
 def test_each_way_in_which_the_account_list_can_disagree(spark, books):
