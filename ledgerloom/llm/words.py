@@ -9,9 +9,6 @@ import xxhash
 
 from ledgerloom.llm.arrays import ranges, unpack
 
-# A regular expression's class for the characters that separate words.
-WHITE_SPACE = r"\x20\x09-\x0D"
-
 # The increment and the two multipliers of the SplitMix64 generator.
 _GOLDEN, _MIX_A, _MIX_B = 0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB
 
@@ -51,7 +48,7 @@ class Words:
 
     @classmethod
     def between_spaces(cls, texts: pa.Array) -> "Words":
-        """Runs of anything but WHITE_SPACE, with A to Z in lower case."""
+        """Runs of anything but ASCII white space, with A to Z in lower case."""
         return cls(pc.ascii_lower(texts), _NOT_SPACE)
 
     @classmethod
