@@ -66,13 +66,12 @@ def _from_prefixes(
     mapping, is_small = measured(mapping)
     added = [f"{expression} AS {name}" for name, expression in columns.items()]
     if is_small or rows.isStreaming:
-        side = F.broadcast(mapping) if is_small else mapping
-        return _join_prefixes(rows, side, as_dated).selectExpr("line.*", *added)
+        return _join_prefixes(rows, mapping, as_dated).selectExpr("line.*", *added)
     deciding = [code_stem().alias("account_code"), *(["date"] if as_dated else [])]
     keyed = rows.withColumn("_key", F.struct(*deciding))
     stems = keyed.select("_key").distinct().select("_key", "_key.*")
     answers = _join_prefixes(stems, mapping, as_dated).selectExpr("_key", *added)
-    return salted_join(keyed, answers, "_key").drop("_key")
+    return salted_join(keyed, answers.hint("merge"), "_key").drop("_key")
 
 
 def _join_prefixes(rows: DataFrame, mapping: DataFrame, as_dated: bool) -> DataFrame:

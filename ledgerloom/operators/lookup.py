@@ -27,22 +27,21 @@ def lookup(
 ) -> DataFrame:
     """An inner, left, semi or anti join: by broadcast if `table` is small, and salted if not."""
     table, is_small = measured(table)
-    if is_small:
-        return rows.join(F.broadcast(table), _names(on), how)
-    return salted_join(rows, table, on, how)
+    return rows.join(table, _names(on), how) if is_small else salted_join(rows, table, on, how)
 
 
 def measured(table: DataFrame) -> tuple[DataFrame, bool]:
-    """The table, staged if it is costly, and whether its values fit within BROADCAST_LIMIT.
+    """The table, marked to be broadcast or never to be, and whether it is within BROADCAST_LIMIT.
 
     The values are always measured, once per DataFrame. The optimizer's estimate is far too high
-    after filters and aggregations, and file sizes are too low by any factor for repetitive text.
+    after filters and aggregations, and too low by any factor for files of repetitive text.
     """
     kept = stage(table) if _estimated_bytes(table) > _RECOMPUTE_LIMIT else table
     if table not in _measured_bytes:
         row_bytes = F.octet_length(F.to_json(F.struct("*"))) + _HASH_ENTRY_BYTES
         _measured_bytes[table] = kept.agg(F.sum(row_bytes)).first()[0] or 0
-    return kept, _measured_bytes[table] <= BROADCAST_LIMIT
+    is_small = _measured_bytes[table] <= BROADCAST_LIMIT
+    return kept.hint("broadcast" if is_small else "merge"), is_small
 
 
 def salted_join(

@@ -22,7 +22,7 @@ def _shared_folder(spark: SparkSession) -> str:
         return folder
     if not context.master.startswith("local"):
         raise RuntimeError(f"Set {_SHARED_FOLDER_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="ledgerloom-"))
+    context.setCheckpointDir(str(TemporaryFolder(spark, tempfile.gettempdir())))
     return context.getCheckpointDir()
 
 

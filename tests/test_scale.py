@@ -85,10 +85,9 @@ def test_a_table_is_sized_before_compression(
     assert ("Broadcast" in plan) == broadcast
 
 
-def test_a_small_file_of_huge_values_is_not_broadcast(session_with, capsys):
-    session = session_with(NO_BROADCAST)
-    table = stage(session.range(0, 3600, 1, 1).selectExpr("id", "repeat('x', 100000) AS name"))
-    assert "Broadcast" not in executed_plan(lookup(session.range(5), table, "id"), capsys)
+def test_a_small_file_of_huge_values_is_not_broadcast(spark, capsys):
+    table = stage(spark.range(0, 3600, 1, 1).selectExpr("id", "repeat('x', 100000) AS name"))
+    assert "Broadcast" not in executed_plan(lookup(spark.range(5), table, "id", "left"), capsys)
 
 
 def test_a_shuffled_mapping_spreads_a_hot_code(session_with, monkeypatch, worked_dir):
