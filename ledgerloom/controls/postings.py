@@ -4,13 +4,21 @@ Journal rows that share an id are copies of one line. Each check selects the id
 needs and takes the distinct rows, which thins out the copies before the shuffle.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.dates import parse_date
 from ledgerloom.functions.labels import wording
 from ledgerloom.functions.money import ratio, total
-from ledgerloom.operators.cumulative import cumulate, lower_median, running_min, running_sum
+from ledgerloom.operators.cumulative import (
+    cumulate,
+    hot_keys,
+    lower_median,
+    running_min,
+    running_sum,
+)
 from ledgerloom.operators.lookup import lookup
 from ledgerloom.schemas import MONEY
 from ledgerloom.storage.scratch import stage
@@ -76,22 +84,40 @@ def duplicate_postings(journal: DataFrame, within_days: int = 3) -> DataFrame:
 def posting_outliers(journal: DataFrame, min_lines: int = 20, spreads: int = 10) -> DataFrame:
     """The lines more than `spreads` median absolute deviations above their account's median size.
 
-    Both medians are exact, and are taken from the number of lines of each size. Accounts with
-    fewer than `min_lines` lines, or whose lines are mostly of one size, are not judged.
+    Both medians are exact. Accounts with fewer than `min_lines` lines, or whose lines are mostly
+    of one size, are not judged. An ordinary account is worked through by one task, after a single
+    shuffle; only the few busy ones take the several passes that spread them over many.
     """
     judged = journal.where("account_id IS NOT NULL AND balance != 0")
-    lines = judged.select("id", "account_id", "balance", F.abs("balance").alias("size"))
-    sizes = stage(lines.distinct().groupBy("account_id", "size").agg(F.count("*").alias("lines")))
-    excess = (F.col("size") - F.col("usual_size")).cast(MONEY)
-
-    usual = lower_median(sizes, ["account_id"], "size", "lines").where(F.col("count") >= min_lines)
-    compared = lookup(sizes, usual.selectExpr("account_id", "size AS usual_size"), "account_id")
-    distances = compared.withColumn("spread", F.abs(excess))
-    norms = lower_median(distances, ["account_id", "usual_size"], "spread", "lines")
-    return (
-        lookup(lines, norms.where("spread > 0"), "account_id")
-        .where(excess > spreads * F.col("spread"))
-        .withColumn("score", ratio(excess, "spread"))
-        .select("id", "account_id", "balance", "usual_size", "spread", "score")
-        .distinct()
+    lines = judged.select("id", "account_id", "balance")
+    excess = (F.abs("balance") - F.col("usual_size")).cast(MONEY)
+
+    def with_norms(rows: DataFrame, to_median: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+        usual = to_median(rows.withColumn("usual_size", F.abs("balance")), "usual_size")
+        return to_median(usual.drop("count").withColumn("spread", F.abs(excess)), "spread")
+
+    busy_accounts = hot_keys(lines, "account_id")
+    is_busy = F.col("account_id").isin(busy_accounts)
+    normed = with_norms(lines.where(~is_busy).repartition("account_id").distinct(), _median_in_task)
+    if busy_accounts:
+        busy = stage(lines.where(is_busy).distinct())
+        normed = normed.unionByName(with_norms(busy, _median_in_slices))
+    is_outlier = (F.col("spread") > 0) & (excess > spreads * F.col("spread"))
+    return normed.where((F.col("count") >= min_lines) & is_outlier).select(
+        *lines.columns, "usual_size", "spread", ratio(excess, "spread").alias("score")
     )
+
+
+def _median_in_task(lines: DataFrame, column: str) -> DataFrame:
+    """Replace `column` by its lower median in the account, and add the account's `count`."""
+    in_order = Window.partitionBy("account_id").orderBy(column)
+    account = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ranks = {"place": F.row_number().over(in_order), "count": F.count("*").over(account)}
+    median = F.min(F.when(2 * F.col("place") >= F.col("count"), F.col(column))).over(account)
+    return lines.withColumns(ranks).withColumn(column, median).drop("place")
+
+
+def _median_in_slices(lines: DataFrame, column: str) -> DataFrame:
+    """The same, for accounts too large for one task."""
+    medians = stage(lower_median(lines, ["account_id"], column))
+    return lookup(lines.drop(column), medians, "account_id")

@@ -18,6 +18,7 @@ from pyspark.sql.types import ArrayType
 
 from ledgerloom.functions.money import or_zero
 from ledgerloom.session import shuffle_partitions
+from ledgerloom.storage.scratch import stage
 
 CUTS_PER_PARTITION = 16
 # Each cut is chosen from this many sampled rows, which makes the slices about equally long.
@@ -102,19 +103,23 @@ def cumulate(
     )
 
 
-def lower_median(
-    rows: DataFrame, by: Sequence[str], value: str, weight: Column | str | None = None
-) -> DataFrame:
-    """Per group, the exact median `value` and the `count` of rows, each counting `weight` times.
+def lower_median(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
+    """Per group, the exact median `value` and the `count` of rows.
 
     Of two middle values the lower is taken, so the median is always a value that occurs.
     """
-    weight = F.lit(1) if weight is None else weight
-    ranked = cumulate(rows, by, [value], _through=running_sum(weight), _count=group_sum(weight))
+    ranked = cumulate(rows, by, [value], _through=running_count(), _count=group_sum(F.lit(1)))
     upper_half = ranked.where("2 * _through >= _count")
     return upper_half.groupBy(*by).agg(F.min(value).alias(value), F.max("_count").alias("count"))
 
 
+def hot_keys(rows: DataFrame, key: str) -> list:
+    """The keys with over half a task's share of the rows: fewer than two per shuffle partition."""
+    counts = stage(rows.groupBy(key).count())
+    share = (counts.agg(F.sum("count")).first()[0] or 0) / shuffle_partitions(rows.sparkSession)
+    return [row[key] for row in counts.where(F.col("count") > share / 2).collect()]
+
+
 def _plain_window(
     rows: DataFrame, by: Sequence[str], order_by: Sequence[str], measures: dict[str, Measure]
 ) -> DataFrame:

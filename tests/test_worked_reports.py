@@ -157,8 +157,10 @@ def test_the_sample_has_the_lines_under_its_points(spark, books):
     assert rows_of(drawn, "id", "cumulative_amount", "hits") == [(1, 12_500, 1), (3, 87_500, 3)]
 
 
-def test_an_outlier_is_over_ten_spreads_above_the_median(spark, books):
+@pytest.mark.parametrize("other_accounts", [0, 1000], ids=["busy account", "ordinary account"])
+def test_an_outlier_is_over_ten_spreads_above_the_median(spark, books, other_accounts):
     lines = [line(n, "60", amount) for n, amount in enumerate([*range(1, 19), 60, -61])]
+    lines += [line(n, "60", 1, account_id=n) for n in range(100, 100 + other_accounts)]
     outliers = controls.posting_outliers(spark, books(*lines * 2))
     assert rows_of(outliers) == [(19, 1, -61, 10, 5, 10.2)]
 
