@@ -66,8 +66,9 @@ def place_pieces(
     """
     pieces = pieces.drop("sequence_id", "offset")
     first_id = F.pmod(F.xxhash64("*"), F.lit(shards)) * _SEQUENCES_PER_SHARD
-    dealt = pieces.withColumn("sequence_id", first_id).repartition("sequence_id")
-    ordered = dealt.sortWithinPartitions("sequence_id", F.desc("length"), *pieces.columns)
+    shard = F.expr(f"int(sequence_id div {_SEQUENCES_PER_SHARD})")
+    dealt = pieces.withColumn("sequence_id", first_id).repartitionById(shards, shard)
+    ordered = dealt.sortWithinPartitions(F.desc("length"), *pieces.columns)
     schema = StructType(list(ordered.schema)).add("offset", "long")
     return ordered.mapInArrow(partial(_place, capacity, open_bins), schema)
 
@@ -146,12 +147,8 @@ def _cut(
 def _place(
     capacity: int, open_bins: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    shard, bins = None, None
-    for batch in batches:
-        places = np.empty((len(batch), 2), np.int64)
+    bins = BestFit(capacity, open_bins)
+    for batch in filter(len, batches):
+        numbers, offsets = np.transpose([bins.place(n) for n in batch["length"].to_pylist()])
         first_ids = batch["sequence_id"].to_numpy()
-        for row, (first_id, length) in enumerate(zip(first_ids, batch["length"].to_pylist())):
-            if first_id != shard:
-                shard, bins = first_id, BestFit(capacity, open_bins)
-            places[row] = bins.place(length)
-        yield with_columns(batch, sequence_id=first_ids + places[:, 0], offset=places[:, 1])
+        yield with_columns(batch, sequence_id=first_ids + numbers, offset=offsets)
