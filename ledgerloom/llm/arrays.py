@@ -11,13 +11,11 @@ import pyarrow.compute as pc
 SLICE_BYTES = 2 * 1024 * 1024
 
 
-def slices(
-    batches: Iterable[pa.RecordBatch], column: str = "text", size: int = SLICE_BYTES
-) -> Iterator[pa.RecordBatch]:
-    """The same rows in non-empty batches with about `size` bytes of `column`. No row is cut."""
+def slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
+    """The same rows in non-empty batches with about SLICE_BYTES of `column`. No row is cut."""
     for batch in batches:
-        filled = np.cumsum(pc.binary_length(batch[column]).fill_null(0).to_numpy())
-        for start, stop in pairwise([*np.flatnonzero(run_starts(filled // size)), len(batch)]):
+        numbers = np.cumsum(pc.binary_length(batch[column]).fill_null(0).to_numpy()) // SLICE_BYTES
+        for start, stop in pairwise([*np.flatnonzero(run_starts(numbers)), len(batch)]):
             yield batch.slice(start, stop - start)
     # Spark reuses Python processes, and this one's next task may need its memory for other things.
     pa.default_memory_pool().release_unused()

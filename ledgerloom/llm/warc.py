@@ -91,7 +91,7 @@ def write_archives(
     The payload is the html in UTF-8; null is empty. Of pages with equal payloads of at least
     `revisit_bytes`, the one with the smallest page_id is a response and the others revisit it. A
     page without an id is always a response, one without a url is about:blank, and a repeated row
-    is written again. An archive holds up to about `archive_bytes` of html.
+    is written again. An archive holds up to about `archive_bytes` of records.
     """
     docs = pages.selectExpr("bigint(page_id) AS doc_id", "url", "coalesce(html, '') AS text")
     large = identified(docs, F.col("url")).where(F.octet_length("text") >= revisit_bytes)
@@ -125,16 +125,25 @@ def page_id_of(record_id: Column | str) -> Column:
 def _encode_files(
     date: str, archive_bytes: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches, size=archive_bytes):
-        pages = (page for part in slices([batch]) for page in part.to_pylist())
-        records = [_format_record(date, **page) for page in pages]
-        frames, dictionary = [], _train_dictionary(records)
-        if dictionary:
-            packed = zstandard.compress(dictionary.as_bytes())
-            frames.append(struct.pack("<II", _DICTIONARY_MAGIC, len(packed)) + packed)
-        compressor = zstandard.ZstdCompressor(dict_data=dictionary, write_checksum=True)
-        frames += map(compressor.compress, records)
-        yield pa.record_batch({"archive": [b"".join(frames)]})
+    records, size = [], 0
+    for page in (page for batch in slices(batches) for page in batch.to_pylist()):
+        records.append(_format_record(date, **page))
+        size += len(records[-1])
+        if size >= archive_bytes:
+            yield _archive(records)
+            records, size = [], 0
+    if records:
+        yield _archive(records)
+
+
+def _archive(records: list[bytes]) -> pa.RecordBatch:
+    frames, dictionary = [], _train_dictionary(records)
+    if dictionary:
+        packed = zstandard.compress(dictionary.as_bytes())
+        frames.append(struct.pack("<II", _DICTIONARY_MAGIC, len(packed)) + packed)
+    compressor = zstandard.ZstdCompressor(dict_data=dictionary, write_checksum=True)
+    frames += map(compressor.compress, records)
+    return pa.record_batch({"archive": [b"".join(frames)]})
 
 
 def _train_dictionary(records: list[bytes]) -> zstandard.ZstdCompressionDict | None:
