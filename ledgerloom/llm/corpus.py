@@ -1,6 +1,6 @@
 """Getting decisions back to the documents that they concern, while moving little text."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.storage.scratch import stage
@@ -14,6 +14,17 @@ KEY_SCHEMA = "doc_id long, text_hash int"
 _FILTER_WORDS = 2**18
 _FILTER_CAPACITY = 32 * _FILTER_WORDS
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Hand texts to Python 8 MB at a time, unless the session has a choice of its own.
+
+    Every task holds several copies of a batch outside the Java heap, where Spark does not count.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, "8m")
+
 
 def keyed(docs: DataFrame, *more: Column) -> DataFrame:
     """The KEY and text of each row, and any further columns."""
