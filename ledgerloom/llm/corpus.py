@@ -72,11 +72,13 @@ def annotate(docs: DataFrame, notes: DataFrame) -> tuple[DataFrame, Column]:
     """
     packed, note = beside(docs, notes)
     same = (F.col("doc_id") == note["doc_id"]) & (F.hash("text") == note["text_hash"])
+    # A merge join gives its rows in the same order every time that a task is run.
+    packed = packed.hint("merge")
     if notes.count() > _FILTER_CAPACITY:
-        return docs.join(packed.hint("merge"), same, "left"), note
+        return docs.join(packed, same, "left"), note
     likely, others = screen(docs, notes, "doc_id")
     no_note = F.lit(None).cast(packed.schema[0].dataType)
-    return likely.join(packed.hint("merge"), same, "left").union(others.select("*", no_note)), note
+    return likely.join(packed, same, "left").union(others.select("*", no_note)), note
 
 
 def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:

@@ -10,7 +10,8 @@ def thinned(digests: np.ndarray) -> pa.Array:
     """One batch's `digest` column, null from a value's third occurrence on.
 
     Those rows are known to repeat, and the first two are enough to tell other batches so. However
-    hot a digest is, it thus sends at most two rows of a batch to one task.
+    hot a digest is, it thus sends at most two rows of a batch to one task. A task that is run again
+    must see the same batches, as it does after a scan or a sort.
     """
     order = np.argsort(digests)
     in_order = digests[order]
