@@ -32,6 +32,7 @@ class WorkbookIntake(StreamJob):
         bucket = hash_bucket(store, self.name, "path")
         self._cells = KeyedTable(store, self.name, PLAN_CELLS, ("path",), bucket)
         self._current = KeyedTable(store, "current_revisions", _REVISION, ("path",), bucket)
+        self._first_mapping = self.mapping
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         arrived = PlanWorkbooks(batch)
@@ -47,7 +48,7 @@ class WorkbookIntake(StreamJob):
     def read(self) -> DataFrame:
         """The stored cells that have a statement, totalled by version, labels and month."""
         return (
-            label_by_number(self.cells(), self.mapping)
+            label_by_number(self.cells(), self._first_mapping)
             .where("statement IS NOT NULL")
             .groupBy("version", "statement", blank_if_null("category"), month_of())
             .agg(

@@ -190,3 +190,15 @@ def test_an_empty_revision_withdraws_a_plan_for_good(store, books):
     deliver(intake, [revision(3)])
     deliver(intake, [revision(2, ["a", None, 60, None, 6])])
     assert intake.cells().isEmpty()
+
+
+def test_intake_keeps_its_first_mapping_and_one_row_per_path(spark, tmp_path, worked_dir, store):
+    revision = saved(1, "unit/budget.xlsx", 1, plan(["2025-01-01"], ["a", None, 60, None, 5]))
+    deliver(WorkbookIntake(store, Books(spark, worked_dir)), [revision])
+
+    remapped = write_books(tmp_path / "later", account_map=mapping_sheet((60, "Bilan", "Stocks")))
+    intake = WorkbookIntake(store, Books(spark, remapped))
+    deliver(intake, [revision])
+
+    assert rows_of(intake.read(), "category", "amount") == [("Achats", 5)]
+    assert store.read("current_revisions").count() == 1
