@@ -2,14 +2,14 @@
 
 An archive may start with a skippable frame that holds a dictionary. Every record is then one
 frame of its own, compressed with it. Spark does all reading and writing of files, so any file
-system that it knows will do, and a task that is run twice leaves no stray archive.
+system that it knows will do, and a task that is run twice leaves no stray archive. Both stream, so
+a task's memory depends on the size of a record and not on that of an archive.
 """
 
 import base64
 import hashlib
 import re
-import struct
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from datetime import datetime, timezone
 from functools import partial
 from urllib.parse import quote
@@ -22,18 +22,19 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from ledgerloom.llm.arrays import SLICE_BYTES, slices
 from ledgerloom.llm.corpus import KEY, annotate, identified
+from ledgerloom.llm.frames import (
+    DICTIONARY_MAGIC,
+    SKIPPABLE_MAGICS,
+    Frame,
+    frames,
+    read_pieces,
+    skippable_frame,
+)
 from ledgerloom.operators.lookup import salted_join
 from ledgerloom.storage.paths import SharedPath
 from ledgerloom.storage.scratch import stage
 
-ARCHIVE_BYTES = 32 * 1024 * 1024
-MAX_RECORD_BYTES = 256 * 1024 * 1024
-
-# The magic numbers of a Zstandard frame, of the sixteen skippable frames, and of the one among
-# them that holds a WARC file's dictionary.
-_FRAME_MAGIC = 0xFD2FB528
-_SKIPPABLE_MAGICS = range(0x184D2A50, 0x184D2A60)
-_DICTIONARY_MAGIC = 0x184D2A5D
+ARCHIVE_BYTES = 1024 * 1024 * 1024
 
 # The versions, the mandatory fields and the profile of a revisit, as the WARC standard has them.
 _VERSIONS = ("WARC/1.0", "WARC/1.1")
@@ -42,7 +43,8 @@ _SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-diges
 
 _DICTIONARY_BYTES = 64 * 1024
 _DICTIONARY_SAMPLES = 512
-_READ_STEP = 4096
+# Records are compressed in runs of about this size. An archive's first run trains its dictionary.
+_RUN_BYTES = 4 * 1024 * 1024
 
 _RECORD = pa.schema(
     {
@@ -64,7 +66,7 @@ _RECORD = pa.schema(
 def read_archives(
     spark: SparkSession, folder: str, payloads: bool = True, strict: bool = True
 ) -> DataFrame:
-    """A row per record of the .warc.zst files in `folder`, each of which must be under 2 GB.
+    """A row per record of the .warc.zst files in `folder`. One task streams each file.
 
     The columns are path, offset (of the frame), record_type, record_id, date, target_uri,
     refers_to, payload_bytes, payload_digest (as algorithm:value), payload (if `payloads`) and
@@ -74,9 +76,8 @@ def read_archives(
     unless `strict`, gives a row with only path, offset and `error`, and reading goes on with the
     next frame.
     """
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.warc.zst").load(folder)
-    decode = partial(_decode_files, payloads, strict)
-    return files.select("path", "content").mapInArrow(decode, from_arrow_schema(_RECORD))
+    decode = partial(_decode_records, payloads, strict)
+    return read_pieces(spark, folder, "*.warc.zst").mapInArrow(decode, from_arrow_schema(_RECORD))
 
 
 def write_archives(
@@ -106,11 +107,14 @@ def write_archives(
 
     date = f"{(captured or datetime.now()).astimezone(timezone.utc):%Y-%m-%dT%H:%M:%SZ}"
     records = marked.select(*docs.columns, note["original"].alias("original"))
-    archives = records.mapInArrow(partial(_encode_files, date, archive_bytes), "archive binary")
+    run_bytes = min(archive_bytes, _RUN_BYTES)
+    runs_per_archive = archive_bytes // run_bytes
+    encode = partial(_encode_runs, date, run_bytes, runs_per_archive)
+    runs = records.mapInArrow(encode, "frames binary")
     # The text writer copies bytes as they are. Its line end is set to an empty skippable frame.
-    line_end = struct.pack("<II", _SKIPPABLE_MAGICS[0], 0).decode("ascii")
-    writer = archives.select(F.col("archive").cast("string")).write
-    writer.option("maxRecordsPerFile", 1).text(folder, compression="none", lineSep=line_end)
+    line_end = skippable_frame(SKIPPABLE_MAGICS[0]).decode("ascii")
+    writer = runs.selectExpr("string(frames)").write.option("maxRecordsPerFile", runs_per_archive)
+    writer.text(folder, compression="none", lineSep=line_end)
     written = SharedPath(pages.sparkSession, folder)
     for name in written.names():
         if name.endswith(".txt"):
@@ -122,28 +126,32 @@ def page_id_of(record_id: Column | str) -> Column:
     return F.regexp_extract(record_id, r"^<urn:page:(-?\d+):", 1).try_cast("long")
 
 
-def _encode_files(
-    date: str, archive_bytes: int, batches: Iterable[pa.RecordBatch]
+def _encode_runs(
+    date: str, run_bytes: int, runs_per_archive: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    records, size = [], 0
-    for page in (page for batch in slices(batches) for page in batch.to_pylist()):
-        records.append(_format_record(date, **page))
-        size += len(records[-1])
-        if size >= archive_bytes:
-            yield _archive(records)
-            records, size = [], 0
-    if records:
-        yield _archive(records)
-
-
-def _archive(records: list[bytes]) -> pa.RecordBatch:
-    frames, dictionary = [], _train_dictionary(records)
-    if dictionary:
-        packed = zstandard.compress(dictionary.as_bytes())
-        frames.append(struct.pack("<II", _DICTIONARY_MAGIC, len(packed)) + packed)
-    compressor = zstandard.ZstdCompressor(dict_data=dictionary, write_checksum=True)
-    frames += map(compressor.compress, records)
-    return pa.record_batch({"archive": [b"".join(frames)]})
+    pages = (page for batch in slices(batches) for page in batch.to_pylist())
+    records = (_format_record(date, **page) for page in pages)
+    for number, run in enumerate(_in_runs(records, len, run_bytes)):
+        opening = []
+        if number % runs_per_archive == 0:
+            dictionary = _train_dictionary(run)
+            compressor = zstandard.ZstdCompressor(dict_data=dictionary, write_checksum=True)
+            if dictionary:
+                packed = zstandard.compress(dictionary.as_bytes())
+                opening = [skippable_frame(DICTIONARY_MAGIC, packed)]
+        yield pa.record_batch({"frames": [b"".join([*opening, *map(compressor.compress, run)])]})
+
+
+def _in_runs(items: Iterable, size_of: Callable, run_bytes: int) -> Iterator[list]:
+    run, size = [], 0
+    for item in items:
+        run.append(item)
+        size += size_of(item)
+        if size >= run_bytes:
+            yield run
+            run, size = [], 0
+    if run:
+        yield run
 
 
 def _train_dictionary(records: list[bytes]) -> zstandard.ZstdCompressionDict | None:
@@ -187,65 +195,25 @@ def _format_head(first_line: str, fields: dict) -> bytes:
     return "\r\n".join([*lines, "", ""]).encode()
 
 
-def _decode_files(
+def _decode_records(
     payloads: bool, strict: bool, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for path, content in zip(batch["path"].to_pylist(), batch["content"]):
-            rows, size = [], 0
-            for row in _read_archive(content.as_py()):
-                if strict and "error" in row:
-                    raise ValueError(f"{path}, byte {row['offset']}: {row['error']}")
-                payload = row.get("payload") if payloads else None
-                rows.append(row | {"path": path, "payload": payload})
-                size += 1024 + len(payload or b"")
-                if size >= SLICE_BYTES:
-                    yield pa.RecordBatch.from_pylist(rows, _RECORD)
-                    rows, size = [], 0
-            yield pa.RecordBatch.from_pylist(rows, _RECORD)
-
-
-def _read_archive(content: bytes) -> Iterator[dict]:
-    decompressor, position = zstandard.ZstdDecompressor(), 0
-    while (start := position) < len(content):
-        try:
-            magic, size = struct.unpack_from("<II", content, start)
-            if magic not in _SKIPPABLE_MAGICS:
-                record, position = _read_frame(decompressor, content, start)
-                yield {"offset": start} | _parse_record(record)
-            elif (position := start + 8 + size) > len(content):
-                raise ValueError("a skippable frame is cut short")
-            elif magic == _DICTIONARY_MAGIC:
-                if start:
-                    raise ValueError("a dictionary may only open the archive")
-                decompressor = _with_dictionary(content[8:position])
-        except (ValueError, struct.error, zstandard.ZstdError) as fault:
-            yield {"offset": start, "error": str(fault)}
-            if position == start:
-                following = content.find(struct.pack("<I", _FRAME_MAGIC), start + 1)
-                position = len(content) if following < 0 else following
-
-
-def _with_dictionary(stored: bytes) -> zstandard.ZstdDecompressor:
-    if stored.startswith(struct.pack("<I", _FRAME_MAGIC)):
-        stored, _ = _read_frame(zstandard.ZstdDecompressor(), stored, 0)
-    return zstandard.ZstdDecompressor(dict_data=zstandard.ZstdCompressionDict(stored))
-
-
-def _read_frame(
-    decompressor: zstandard.ZstdDecompressor, content: bytes, position: int
-) -> tuple[bytes, int]:
-    """The content of the frame at `position`, and where the frame ends."""
-    stream, record = decompressor.decompressobj(), bytearray()
-    while not stream.eof:
-        step = content[position : position + _READ_STEP]
-        if not step:
-            raise ValueError("a frame is cut short")
-        record += stream.decompress(step)
-        position += len(step)
-        if len(record) > MAX_RECORD_BYTES:
-            raise ValueError(f"a record has more than {MAX_RECORD_BYTES} bytes")
-    return bytes(record), position - len(stream.unused_data)
+    def as_row(frame: Frame) -> dict:
+        row = {"path": frame.path, "offset": frame.offset} | _checked(frame)
+        if strict and "error" in row:
+            raise ValueError(f"{frame.path}, byte {frame.offset}: {row['error']}")
+        return row | {"payload": row.get("payload") if payloads else None}
+
+    rows = map(as_row, frames(batches))
+    for run in _in_runs(rows, lambda row: 1024 + len(row["payload"] or b""), SLICE_BYTES):
+        yield pa.RecordBatch.from_pylist(run, _RECORD)
+
+
+def _checked(frame: Frame) -> dict:
+    try:
+        return {"error": frame.error} if frame.error else _parse_record(frame.content)
+    except ValueError as fault:
+        return {"error": str(fault)}
 
 
 def _parse_record(record: bytes) -> dict:

@@ -1,12 +1,15 @@
 import base64
 import hashlib
+import random
 import struct
 from collections import Counter
+from itertools import accumulate
 
 import pytest
 import zstandard
 from pyspark.errors import PythonException
 
+from ledgerloom.llm import warc
 from ledgerloom.llm.warc import page_id_of, read_archives, write_archives
 from tests.llm.corpora import bag, prose
 
@@ -26,7 +29,8 @@ def record(block: bytes = b"hello", version: str = "WARC/1.0", **changes: str |
     return "\r\n".join([version, *lines, "", ""]).encode() + block + b"\r\n\r\n"
 
 
-def test_pages_come_back_with_copies_as_revisits(spark, tmp_path):
+def test_pages_come_back_with_copies_as_revisits(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(warc, "_RUN_BYTES", 50_000)
     copied, tricky = "é" * 50, "WARC/1.1\r\n\r\n\x00" + prose(0, 100_000)
     pages = [(n, f"https://example.org/{n}", f"<p>{prose(n, 300)}</p>") for n in range(10, 300)]
     pages += [(-1, None, copied), (2, "http://x/é\r\nEvil: 1", copied), (None, "", copied)]
@@ -74,7 +78,8 @@ def test_faults_are_reported_and_cost_only_their_own_record(spark, tmp_path):
         "does not match the frame": zstandard.compress(record() * 2),
         "warc-block-digest": zstandard.compress(record(WARC_Block_Digest="sha1:AAAA")),
         "only open the archive": struct.pack("<II", 0x184D2A5D, 0),
-        "zstd": b"no frame at all",
+        "zstd": b"no frame at all" * 1000,
+        "skippable frame is cut short": struct.pack("<II", 0x184D2A50, 2**31),
         "cut short": good[:-3],
     }
     (tmp_path / "a.warc.zst").write_bytes(b"".join(good + fault for fault in faults.values()))
@@ -87,6 +92,23 @@ def test_faults_are_reported_and_cost_only_their_own_record(spark, tmp_path):
         read_archives(spark, str(tmp_path)).collect()
 
 
+def test_archives_stream_whole_whatever_bytes_their_frames_hold(spark, tmp_path, fragmented):
+    draw, magic = random.Random(0), struct.pack("<I", 0xFD2FB528)
+    # Random bytes are stored as they are, so these frames have the magic number inside them.
+    fillers = [magic, magic * 2, magic[:3], b"\n", b"\r\n"]
+    blocks = [draw.randbytes(30_000) + filler + draw.randbytes(99) for filler in fillers * 40]
+    skipped = struct.pack("<II", 0x184D2A51, 12) + magic * 3
+    frames = [zstandard.compress(record(block)) + skipped for block in blocks]
+    assert frames[0].count(magic) == 5
+    for name in "abc":
+        (tmp_path / f"{name}.warc.zst").write_bytes(b"".join(frames))
+    (tmp_path / "empty.warc.zst").touch()
+
+    found = bag(read_archives(spark, str(tmp_path)).coalesce(1), "offset", "payload")
+
+    assert found == dict.fromkeys(zip(accumulate(map(len, frames), initial=0), blocks), 3)
+
+
 def test_no_pages_give_no_records(spark, tmp_path):
     write_archives(spark.createDataFrame([], PAGES), str(tmp_path / "out"))
     assert read_archives(spark, str(tmp_path / "out")).count() == 0
