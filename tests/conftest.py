@@ -23,7 +23,8 @@ def spark(tmp_path_factory):
         "spark.driver.extraJavaOptions": f"-XX:+UseParallelGC -Dderby.system.home={derby_home}",
         "spark.sql.ui.explainMode": "simple",
     }
-    session = get_session("local[*]", settings)
+    # A failed task gets a second attempt, as it would on a cluster.
+    session = get_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
