@@ -13,7 +13,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.corpus import prefer_small_batches
+from ledgerloom.llm.corpus import configure_python_tasks
 from ledgerloom.llm.jaccard import keep_one_per_component
 from ledgerloom.llm.line_dedup import drop_shared_lines
 from ledgerloom.llm.packing import pack_documents
@@ -32,25 +32,25 @@ def drop_junk(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut the lines that five or more documents share from all but the newest of them."""
-    prefer_small_batches(spark)
+    configure_python_tasks(spark)
     return _recounted(drop_shared_lines(docs))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the oldest document of each group of copies and near copies."""
-    prefer_small_batches(spark)
+    configure_python_tasks(spark)
     return keep_one_per_component(docs, Similarity(shingle_words=5, percent=80))
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut the long lines and the passages of fifty words that have occurred before."""
-    prefer_small_batches(spark)
+    configure_python_tasks(spark)
     return _recounted(drop_repeats(docs))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenise the documents and place their pieces, ids included, in training sequences."""
-    prefer_small_batches(spark)
+    configure_python_tasks(spark)
     return pack_documents(docs).withColumn("ids_crc32", F.crc32("ids"))
 
 

@@ -14,16 +14,25 @@ KEY_SCHEMA = "doc_id long, text_hash int"
 _FILTER_WORDS = 2**18
 _FILTER_CAPACITY = 32 * _FILTER_WORDS
 
-_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_PYTHON_TASK_SETTINGS = {
+    # Every task holds several copies of a batch outside the Java heap, where Spark does not count.
+    # And an answer that fits the socket's buffer lets Python go straight back to reading.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "2m",
+    # A batch takes seconds. A task whose exchange with Python has stalled would wait for ever,
+    # where one that fails is simply run again.
+    "spark.sql.execution.pyspark.udf.idleTimeoutSeconds": "120",
+    "spark.sql.execution.pyspark.udf.killOnIdleTimeout": "true",
+}
 
 
-def prefer_small_batches(spark: SparkSession) -> None:
-    """Hand texts to Python 8 MB at a time, unless the session has a choice of its own.
+def configure_python_tasks(spark: SparkSession) -> None:
+    """Hand texts to Python 2 MB at a time, and give up on a task that is silent for two minutes.
 
-    Every task holds several copies of a batch outside the Java heap, where Spark does not count.
+    Where the session has a choice of its own, that stays.
     """
-    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
-        spark.conf.set(_BATCH_BYTES_SETTING, "8m")
+    for name, value in _PYTHON_TASK_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
 
 
 def keyed(docs: DataFrame, *more: Column) -> DataFrame:

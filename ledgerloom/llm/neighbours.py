@@ -26,8 +26,9 @@ from ledgerloom.llm.corpus import bounded_sample
 from ledgerloom.storage.scratch import stage
 
 CODE_BITS = 64
-# Components in a shard or block. Tables work best with about as many entries as a shard has rows.
+# The most components and rows in a shard or block. Tables work best with an entry for each row.
 PART_VALUES = 2**19
+_PART_ROWS = 2**13
 _SUBSTRING_BITS = (13, 13, 13, 13, 12)
 
 _MATCHES = pa.schema(
@@ -63,7 +64,7 @@ class VectorIndex:
         return ceil(exact.agg(F.percentile("distance", recall)).first()[0] or 0)
 
     def _search(self, queries: DataFrame, k: int, radius: int, part_values: int) -> DataFrame:
-        part_rows = max(part_values // max(len(self.centre), 1), 4 * k)
+        part_rows = max(min(part_values // max(len(self.centre), 1), _PART_ROWS), 4 * k)
         shards, blocks = (max(ceil(side.count() / part_rows), 1) for side in (self.rows, queries))
 
         def dealt(rows: DataFrame, own: str, parts: int, other: str, copies: int):

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.llm import bpe, language, line_dedup, packing, quality, toxicity, warc
-from ledgerloom.llm.corpus import annotate, prefer_small_batches
+from ledgerloom.llm.corpus import annotate, configure_python_tasks
 from ledgerloom.llm.jaccard import JaccardJoin
 from ledgerloom.llm.neighbours import build_index
 from ledgerloom.llm.pigeonhole import Similarity
@@ -103,7 +103,7 @@ def archive_round_trip(spark: SparkSession, data_dir: str, target: str | None =
 
 
 def _read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    prefer_small_batches(spark)
+    configure_python_tasks(spark)
     return spark.read.parquet(table_path(data_dir, table))
 
 
