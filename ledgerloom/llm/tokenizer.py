@@ -8,7 +8,6 @@ know different versions of Unicode.
 
 import json
 import os
-from itertools import repeat
 from pathlib import Path
 
 import numpy as np
@@ -20,6 +19,7 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from ledgerloom.llm.arrays import offsets_of, pack, unpack
+from ledgerloom.llm.word_cache import WordCache
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 
@@ -32,8 +32,6 @@ _SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]
 _OTHER_SCRIPTS = r"[^\x00-\x{052F}]"
 _SEPARATOR = ""
 _LONG_WORD_BYTES = 256
-_REMEMBERED_WORDS = 750_000
-_REMEMBERED_BYTES = 32 * 1024 * 1024
 
 
 def broadcast_vocabulary(spark: SparkSession, path: str | None = None) -> Broadcast:
@@ -103,34 +101,21 @@ class Encoder:
             mergeable_ranks={token: number for number, token in enumerate(tokens) if token},
             special_tokens={_SEPARATOR: len(tokens)},
         )
-        self._places: dict[bytes, int] = {}
-        self._word_ids = pa.array([], pa.binary())
+        self._cache = WordCache()
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each text. A null text has none."""
         data, offsets = unpack(texts)
         cuts = word_cuts(data, offsets)
-        ids, word_offsets = unpack(self._encode_words(pack(data, cuts)), ID_TYPE)
+        ids, word_offsets = unpack(self._cache.get(pack(data, cuts), self._encode_new), ID_TYPE)
         return pack(ids, word_offsets[np.searchsorted(cuts, offsets)])
 
     def byte_offsets(self, ids: np.ndarray) -> np.ndarray:
         """Where each token starts in the text that the ids stand for, then where that ends."""
         return offsets_of(self._token_sizes.take(ids))
 
-    def _encode_words(self, words: pa.Array) -> pa.Array:
-        if len(self._places) > _REMEMBERED_WORDS or self._word_ids.nbytes > _REMEMBERED_BYTES:
-            self._places, self._word_ids = {}, pa.array([], pa.binary())
-        numbered = words.dictionary_encode()
-        distinct = numbered.dictionary.to_numpy(zero_copy_only=False)
-        places = np.fromiter(map(self._places.get, distinct, repeat(-1)), np.int64, len(distinct))
-        new = np.flatnonzero(places < 0)
-        places[new] = len(self._word_ids) + np.arange(len(new))
-        self._places.update(zip(distinct[new], places[new].tolist()))
-        new_ids = self._encode_new(numbered.dictionary.take(new).cast(pa.string()))
-        self._word_ids = pa.concat_arrays([self._word_ids, new_ids])
-        return self._word_ids.take(places).take(numbered.indices)
-
     def _encode_new(self, words: pa.Array) -> pa.Array:
+        words = words.cast(pa.string())
         is_long = pc.greater(pc.binary_length(words), _LONG_WORD_BYTES)
         unusual = pc.or_(is_long, pc.match_substring_regex(words, _OTHER_SCRIPTS))
         for token in self._added:

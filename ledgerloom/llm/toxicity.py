@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.llm.arrays import columns_of, owners, run_starts, slices, with_columns
 from ledgerloom.llm.corpus import bounded_sample
-from ledgerloom.llm.words import Words, mix
+from ledgerloom.llm.words import Words, hash_bytes, mix
 from ledgerloom.storage.scratch import stage
 
 # Besides the whole word, its first bytes are features, so that other forms of a stem are known.
@@ -205,7 +205,7 @@ def _features(words: Words) -> tuple[np.ndarray, np.ndarray]:
     example[numbers] = np.arange(len(numbers))
     starts, sizes = words.starts[example], (words.ends - words.starts)[example]
     stems = [
-        np.where(sizes > size, ~words.hash_bytes(starts, np.minimum(sizes, size)), distinct)
+        np.where(sizes > size, ~hash_bytes(words.data, starts, np.minimum(sizes, size)), distinct)
         for size in _STEM_BYTES
     ]
     return numbers, np.column_stack([distinct, *stems]).view(np.int64)

@@ -32,6 +32,21 @@ def hash_halves(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return halves[0::2], halves[1::2]
 
 
+def hash_bytes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Hash ranges of `data`, eight bytes at a time."""
+    padded = np.append(data, np.zeros(8, np.uint8))
+    eights = np.ndarray(len(data) + 1, "<u8", padded, strides=(1,))
+    hashes = lengths.astype(np.uint64) * _GOLDEN
+    rest = slice(None)
+    for done in range(0, _LONG_WORD_BYTES, 8):
+        mask = _LOW_BYTES[np.minimum(lengths[rest] - done, 8)]
+        hashes[rest] = mix(hashes[rest] ^ (eights[starts[rest] + done] & mask))
+        rest = np.flatnonzero(lengths > done + 8)
+    for word in rest:
+        hashes[word] = xxhash.xxh3_64_intdigest(padded[starts[word] :][: lengths[word]])
+    return hashes
+
+
 class Words:
     """Byte ranges `starts` to `ends` in `data`. Text i has the words `first[i]:first[i + 1]`."""
 
@@ -59,21 +74,7 @@ class Words:
 
     @cached_property
     def hashes(self) -> np.ndarray:
-        return self.hash_bytes(self.starts, self.ends - self.starts)
-
-    def hash_bytes(self, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """Hash ranges of `data`, eight bytes at a time."""
-        padded = np.append(self.data, np.zeros(8, np.uint8))
-        eights = np.ndarray(len(self.data) + 1, "<u8", padded, strides=(1,))
-        hashes = lengths.astype(np.uint64) * _GOLDEN
-        rest = slice(None)
-        for done in range(0, _LONG_WORD_BYTES, 8):
-            mask = _LOW_BYTES[np.minimum(lengths[rest] - done, 8)]
-            hashes[rest] = mix(hashes[rest] ^ (eights[starts[rest] + done] & mask))
-            rest = np.flatnonzero(lengths > done + 8)
-        for word in rest:
-            hashes[word] = xxhash.xxh3_64_intdigest(padded[starts[word] :][: lengths[word]])
-        return hashes
+        return hash_bytes(self.data, self.starts, self.ends - self.starts)
 
     def windows(self, width: int) -> tuple[np.ndarray, np.ndarray]:
         """The first word of every run of `width` words in one text, and their number by text."""

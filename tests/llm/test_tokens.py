@@ -3,12 +3,14 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from ledgerloom.llm.bpe import decode_ids, encode_documents
 from ledgerloom.llm.tokenizer import ID_TYPE, Encoder, broadcast_vocabulary
+from ledgerloom.llm.word_cache import WordCache
 from tests.llm.corpora import corpus, prose, with_odd_rows
 
 FRAGMENTS = [*" \n\t\r\x1c\x85\xa0 　'sé1.日", "  ", "'ll", "the", "<|endoftext|>"]
@@ -36,6 +38,27 @@ def test_the_fast_path_classes_every_character_as_the_library_does(encoder, libr
     assert found == [ids_of(library_tokenizer, text) for text in texts]
 
 
+@settings(deadline=None)
+@given(st.lists(st.lists(st.binary(max_size=2) | st.binary(max_size=40))))
+def test_the_word_cache_is_exact_when_slots_clash_and_when_it_overflows(batches):
+    cache = WordCache(slots=3, max_bytes=100)
+    for words in batches:
+        found = cache.get(pa.array(words, pa.binary()), pc.binary_reverse)
+        assert found.to_pylist() == [word[::-1] for word in words]
+
+
+def test_the_word_cache_works_out_each_word_once():
+    cache, asked = WordCache(), []
+
+    def work_out(words: pa.Array) -> pa.Array:
+        asked.extend(words.to_pylist())
+        return words
+
+    for words in ([b"a", b"b", b"a"], [b"b", b"c", b"a"]):
+        cache.get(pa.array(words), work_out)
+    assert asked == [b"a", b"b", b"c"]
+
+
 @pytest.mark.parametrize("chunk_bytes", [8, 512])
 def test_reused_chunks_give_exact_ids_and_decode_back(spark, library_tokenizer, chunk_bytes):
     passage = prose(0, 3000)
