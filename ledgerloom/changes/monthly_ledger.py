@@ -1,8 +1,9 @@
 """A line-level ledger stored by month, so that a change rewrites only the months it touches."""
 
 from collections.abc import Collection
+from math import ceil
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.changes.feed import CHANGE_ORDER, LINE_STATE, NEVER_CHANGED, live_lines
@@ -13,9 +14,14 @@ from ledgerloom.ledger.statements import as_ledger, build_ledger
 from ledgerloom.operators.lookup import lookup
 from ledgerloom.schemas import ACTUALS, JOURNAL_FIELDS, LEDGER
 from ledgerloom.storage.scratch import stage
-from ledgerloom.storage.store import TableStore
+from ledgerloom.storage.store import TableStore, file_sized
 from ledgerloom.storage.versioned import VersionedTable
 
+# About as many ledger lines as a task can sort without spilling.
+LINES_PER_TASK = 500_000
+_ID_CELLS = 1024
+_MANY_COPIES = 10_000
+
 _TABLE = "ledger_by_month"
 _WHEREABOUTS = {
     **{name: LINE_STATE[name] for name in ("id", *CHANGE_ORDER)},
@@ -40,11 +46,16 @@ class MonthlyLedger:
 
     def load(self, journal: DataFrame, plans: DataFrame) -> None:
         """Start over from an extract, in which a repeated line counts once."""
-        actuals = classify_actuals(journal.select(*JOURNAL_FIELDS).distinct(), self._mapping)
-        ledger = self._store.replace(_TABLE, _with_period(build_ledger(actuals, plans)), "period")
+        size = journal.count()
+        dated = journal.select(*JOURNAL_FIELDS, _period(parse_date("date")).alias("period"))
+        # The labels are added after the shuffle, so that it need not carry them.
+        actuals = classify_actuals(_distinct_lines(dated, size), self._mapping)
+        planned = file_sized(_with_period(plans), "period").drop("period")
+        rows = _in_file_order(_with_period(build_ledger(actuals, planned)))
+        ledger = self._store.replace(_TABLE, rows, "period", arranged=True)
         lines = ledger.where(F.col("version") == ACTUALS)
         places = lines.selectExpr("bigint(id) AS id", *NEVER_CHANGED, "array(period) AS periods")
-        self._lines.load(places, journal.count())
+        self._lines.load(places, size)
 
     def apply(self, states: DataFrame) -> list[str]:
         """Bring the changed lines up to date, and return the periods that were rewritten.
@@ -64,17 +75,20 @@ class MonthlyLedger:
         self._lines.merge(deciding)
         arriving = _with_period(as_ledger(classify_actuals(live_lines(deciding), self._mapping)))
 
-        changed = deciding.selectExpr("string(id) AS id", f"'{ACTUALS}' AS version")
+        changed = deciding.selectExpr("string(id) AS id", "explode(periods) AS period")
         earlier = deciding.select(F.explode("earlier_periods")).distinct().collect()
-        stored = self.read()
-        suspected = stored.where(F.col("period").isin([period for (period,) in earlier]))
-        leaving = lookup(suspected, changed, ["id", "version"], "semi")
+        stored, is_line = self.read(), F.col("version").eqNullSafe(ACTUALS)
+        suspected = stored.where(is_line & F.col("period").isin([period for (period,) in earlier]))
+        leaving = lookup(suspected, changed, ["id", "period"], "semi")
         touched = leaving.select("period").union(arriving.select("period")).distinct()
         periods = sorted(row.period for row in touched.collect())
 
-        affected = stored.where(F.col("period").isin(periods))
-        kept = lookup(affected, changed, ["id", "version"], "anti")
-        self._store.replace_partitions(_TABLE, arriving.unionByName(kept), "period", periods)
+        is_touched = F.col("period").isin(periods)
+        affected = stored.where(is_touched)
+        lines = _replace_lines(affected.where(is_line), changed.where(is_touched), arriving)
+        planned = file_sized(affected.where(~is_line), "period")
+        rows = _in_file_order(lines.unionByName(planned))
+        self._store.replace_partitions(_TABLE, rows, "period", periods, arranged=True)
         return periods
 
     def read(self) -> DataFrame:
@@ -93,6 +107,52 @@ class MonthlyLedger:
         )
 
 
+def _arranged(lines: DataFrame, size: int) -> DataFrame:
+    """Share `size` lines evenly among tasks, in ranges of period and id.
+
+    A line's rows meet in one task, and a task holds few periods. So this one shuffle serves both
+    to match lines and to write them.
+    """
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    return lines.repartitionByRange(max(ceil(size / LINES_PER_TASK), cores), "period", "id")
+
+
+def _distinct_lines(lines: DataFrame, size: int) -> DataFrame:
+    """The lines without their copies, arranged.
+
+    A line with very many copies would crowd its task. It shows in a count of hashed ids, and its
+    copies are then dropped beforehand, by the tasks that read them.
+    """
+    cell = F.pmod(F.xxhash64("id"), F.lit(_ID_CELLS))
+    counts = lines.groupBy(cell).count().collect()
+    if crowded := [number for number, rows in counts if rows > size / _ID_CELLS + _MANY_COPIES]:
+        lines = lines.where(~cell.isin(crowded)).union(lines.where(cell.isin(crowded)).distinct())
+    return _arranged(lines, size).distinct()
+
+
+def _replace_lines(stored: DataFrame, outdated: DataFrame, arriving: DataFrame) -> DataFrame:
+    """The stored lines whose period and id are not `outdated`, and the arriving ones, arranged.
+
+    An anti join that is too large for a broadcast would cost the stored lines a second shuffle.
+    """
+    marks = outdated.where("id IS NOT NULL").withColumn("_outdated", F.lit(True))
+    lines = stored.withColumn("_new", F.lit(False)).unionByName(
+        arriving.withColumn("_new", F.lit(True))
+    )
+    rows = lines.unionByName(marks, allowMissingColumns=True)
+    return (
+        _arranged(rows, rows.count())
+        .withColumn("_marks", F.count("_outdated").over(Window.partitionBy("period", "id")))
+        .where("_new OR _marks = 0")
+        .select(*stored.columns)
+    )
+
+
+def _in_file_order(rows: DataFrame) -> DataFrame:
+    """Keep an account's rows together: their labels then compress, also when next shuffled."""
+    return rows.sortWithinPartitions("period", "version", "account_code")
+
+
 def _period(day: Column) -> Column:
     return F.coalesce(F.substring(day.cast("string"), 1, 7), F.lit("undated"))
 

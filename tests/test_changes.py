@@ -6,11 +6,13 @@ import pyarrow.parquet as pq
 import pytest
 
 from ledgerloom.books import Books
+from ledgerloom.changes import monthly_ledger
 from ledgerloom.changes.feed import line_states
 from ledgerloom.changes.journal import StoredJournal
 from ledgerloom.changes.monthly_ledger import MonthlyLedger
 from ledgerloom.changes.queries import journal_upsert, ledger_incremental_refresh
 from ledgerloom.mapping.history import merge_edits
+from ledgerloom.operators import lookup
 from ledgerloom.sqlspec import load_specs
 from ledgerloom.storage import versioned
 from tests.support.compare import assert_matches_sql, assert_rows, rows_of
@@ -125,6 +127,62 @@ def test_the_ledger_reads_no_other_month_and_a_repeat_grows_nothing(spark, tmp_p
         assert stored_rows(files_under(store.root).keys() - june) == 1 + 2 + 1
 
 
+def shuffles_after_scans(plan: str, column: str) -> list[int]:
+    """For each scan of `column` in a printed plan, how many shuffles its rows go through."""
+    path, counts = [], []
+    for text in plan.splitlines():
+        node = text.lstrip(" :+-")
+        depth = len(text) - len(node)
+        path = [*(step for step in path if step[0] < depth), (depth, node)]
+        if node.startswith("FileScan") and f"{column}#" in node:
+            counts.append(sum(above.startswith("Exchange") for _, above in path))
+    return counts
+
+
+@pytest.mark.parametrize("write", [0, 1], ids=["load", "rewrite"])
+def test_a_write_of_the_ledger_shuffles_each_row_once(
+    spark, tmp_path, store, monkeypatch, capsys, write
+):
+    # Room to broadcast the mapping, but not the changed ids.
+    monkeypatch.setattr(lookup, "BROADCAST_LIMIT", 5000)
+    lines = [line(number, "70", -10, "2024-02-03") for number in range(1000)] * 2
+    changes = [change(n, "update", n, day=1, date="2024-03-01") for n in range(1, 1000, 2)]
+    tables = {**WORKED_EXAMPLE, "journal_lines": lines, "journal_changes": changes}
+    data_dir = write_books(tmp_path / "books", **tables)
+    plans, overwrite = [], store._overwrite
+
+    def explain_and_overwrite(table, rows, *options):
+        if table == "ledger_by_month":
+            rows.explain()
+            plans.append(capsys.readouterr().out)
+        overwrite(table, rows, *options)
+
+    monkeypatch.setattr(store, "_overwrite", explain_and_overwrite)
+    books = Books(spark, data_dir)
+    ledger = MonthlyLedger(store, books.mapping)
+    ledger.load(books.journal, books.plans())
+    rewritten = ledger.apply(line_states(books.changes, books.accounts))
+
+    assert_matches_sql(ledger.totals(rewritten), SPECS["ledger_incremental_refresh"], data_dir)
+    assert set(shuffles_after_scans(plans[write], "debit")) == {1}
+
+
+def test_a_much_repeated_line_reaches_its_task_once(spark, tmp_path, store, monkeypatch):
+    lines = [line(number, "70", -10) for number in range(100)] + [line(7, "70", -10)] * 30_000
+    books = Books(spark, write_books(tmp_path / "books", journal_lines=lines))
+    shuffled, arranged = [], monthly_ledger._arranged
+
+    def count_and_arrange(rows, size):
+        shuffled.append(rows.count())
+        return arranged(rows, size)
+
+    monkeypatch.setattr(monthly_ledger, "_arranged", count_and_arrange)
+    ledger = MonthlyLedger(store, books.mapping)
+    ledger.load(books.journal, books.plans())
+    assert shuffled == [100]
+    assert_rows(ledger.read().select("id"), [(str(number),) for number in range(100)])
+
+
 def test_mapping_edits_can_be_merged_in_any_order_and_again(spark, awkward_dir, store):
     books = Books(spark, awkward_dir)
     edits = books.table("map_edits")
