@@ -1,8 +1,10 @@
 """A line-level ledger stored by month, so that a change rewrites only the months it touches."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
+from itertools import accumulate
 from math import ceil
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -46,16 +48,16 @@ class MonthlyLedger:
 
     def load(self, journal: DataFrame, plans: DataFrame) -> None:
         """Start over from an extract, in which a repeated line counts once."""
-        size = journal.count()
-        dated = journal.select(*JOURNAL_FIELDS, _period(parse_date("date")).alias("period"))
+        dated = journal.select(*JOURNAL_FIELDS, _line_period().alias("period"))
+        sizes, crowded = _count_lines(dated)
         # The labels are added after the shuffle, so that it need not carry them.
-        actuals = classify_actuals(_distinct_lines(dated, size), self._mapping)
+        actuals = classify_actuals(_distinct_lines(dated, sizes, crowded), self._mapping)
         planned = file_sized(_with_period(plans), "period").drop("period")
         rows = _in_file_order(_with_period(build_ledger(actuals, planned)))
         ledger = self._store.replace(_TABLE, rows, "period", arranged=True)
         lines = ledger.where(F.col("version") == ACTUALS)
         places = lines.selectExpr("bigint(id) AS id", *NEVER_CHANGED, "array(period) AS periods")
-        self._lines.load(places, size)
+        self._lines.load(places, sum(sizes.values()))
 
     def apply(self, states: DataFrame) -> list[str]:
         """Bring the changed lines up to date, and return the periods that were rewritten.
@@ -65,23 +67,25 @@ class MonthlyLedger:
         """
         version = F.struct(*CHANGE_ORDER)
         known = self._lines.find(states).select("id", "periods", version.alias("known"))
-        new_period = F.array(_period(parse_date("date")))
+        new_period = F.array(_line_period())
         noted = F.array_union(F.coalesce("periods", new_period), new_period)
         deciding = stage(
             states.join(known, "id", "left")
             .where(F.isnull("known") | (version >= F.col("known")))
             .withColumns({"earlier_periods": F.col("periods"), "periods": noted})
         )
-        self._lines.merge(deciding)
+        self._lines.merge(deciding, found=deciding.select("id", "known.*"))
         arriving = _with_period(as_ledger(classify_actuals(live_lines(deciding), self._mapping)))
 
         changed = deciding.selectExpr("string(id) AS id", "explode(periods) AS period")
-        earlier = deciding.select(F.explode("earlier_periods")).distinct().collect()
+        earlier, receiving = _periods_concerned(deciding)
         stored, is_line = self.read(), F.col("version").eqNullSafe(ACTUALS)
-        suspected = stored.where(is_line & F.col("period").isin([period for (period,) in earlier]))
-        leaving = lookup(suspected, changed, ["id", "period"], "semi")
-        touched = leaving.select("period").union(arriving.select("period")).distinct()
-        periods = sorted(row.period for row in touched.collect())
+        # A period that receives a line is rewritten anyway, so only the others are searched.
+        in_doubt = F.col("period").isin(earlier - receiving)
+        suspected = stored.where(is_line & in_doubt)
+        leaving = lookup(suspected, changed.where(in_doubt), ["id", "period"], "semi")
+        losing = {row.period for row in leaving.select("period").distinct().collect()}
+        periods = sorted(receiving | losing)
 
         is_touched = F.col("period").isin(periods)
         affected = stored.where(is_touched)
@@ -107,42 +111,81 @@ class MonthlyLedger:
         )
 
 
-def _arranged(lines: DataFrame, size: int) -> DataFrame:
-    """Share `size` lines evenly among tasks, in ranges of period and id.
+def _periods_concerned(deciding: DataFrame) -> tuple[set[str], set[str]]:
+    """The periods that the changed lines have been in, and those that the live ones go to."""
+    moves = deciding.select(
+        F.explode_outer("earlier_periods").alias("earlier"),
+        F.when(~F.col("deleted"), _line_period()).alias("receiving"),
+    )
+    earlier, receiving = moves.agg(F.collect_set("earlier"), F.collect_set("receiving")).first()
+    return set(earlier), set(receiving)
+
+
+def _arranged(lines: DataFrame, sizes: Mapping[str, int]) -> DataFrame:
+    """Share the lines evenly among tasks, numbered in `_task`, given how many each period has.
+
+    The periods are laid end to end and cut into equal shares; a line's id picks its place in its
+    period. Unlike a range partitioning, this need not read the lines first for a sample.
 
     A line's rows meet in one task, and a task holds few periods. So this one shuffle serves both
-    to match lines and to write them.
+    to match lines, with `_task` among the keys, and to write them.
     """
-    cores = lines.sparkSession.sparkContext.defaultParallelism
-    return lines.repartitionByRange(max(ceil(size / LINES_PER_TASK), cores), "period", "id")
+    spark, size, periods = lines.sparkSession, sum(sizes.values()), sorted(sizes)
+    tasks = max(ceil(size / LINES_PER_TASK), spark.sparkContext.defaultParallelism)
+    lengths = [sizes[period] for period in periods]
+    starts = [0, *accumulate(lengths)][:-1]
+    spans = spark.createDataFrame(
+        pa.table({"period": periods, "_start": starts, "_length": lengths}),
+        "period string, _start bigint, _length bigint",
+    )
+    place = F.col("_start") + F.pmod(F.xxhash64("id"), "_length")
+    return (
+        lines.join(F.broadcast(spans), "period", "left")
+        .select(*lines.columns, (place * tasks / max(size, 1)).cast("int").alias("_task"))
+        .repartitionById(tasks, "_task")
+    )
+
 
+def _count_lines(lines: DataFrame) -> tuple[dict[str, int], set[int]]:
+    """How many lines each period has, and the cells of hashed ids that are crowded with copies.
 
-def _distinct_lines(lines: DataFrame, size: int) -> DataFrame:
+    A crowded cell counts as a usual one, since its copies are dropped before the shuffle.
+    """
+    usual = F.ceil(F.sum("count").over(Window.partitionBy("period")) / _ID_CELLS)
+    cells = lines.groupBy("period", _id_cell().alias("cell")).count().withColumn("usual", usual)
+    is_crowded = F.col("count") > F.col("usual") + _MANY_COPIES
+    size = F.sum(F.when(is_crowded, F.col("usual")).otherwise(F.col("count")))
+    crowded = F.collect_list(F.when(is_crowded, F.col("cell")))
+    rows = cells.groupBy("period").agg(size.alias("size"), crowded.alias("crowded")).collect()
+    return {row.period: row.size for row in rows}, {cell for row in rows for cell in row.crowded}
+
+
+def _distinct_lines(lines: DataFrame, sizes: Mapping[str, int], crowded: set[int]) -> DataFrame:
     """The lines without their copies, arranged.
 
-    A line with very many copies would crowd its task. It shows in a count of hashed ids, and its
-    copies are then dropped beforehand, by the tasks that read them.
+    A line with very many copies would crowd its task. So the copies in `crowded` cells are
+    dropped beforehand, by the tasks that read them.
     """
-    cell = F.pmod(F.xxhash64("id"), F.lit(_ID_CELLS))
-    counts = lines.groupBy(cell).count().collect()
-    if crowded := [number for number, rows in counts if rows > size / _ID_CELLS + _MANY_COPIES]:
-        lines = lines.where(~cell.isin(crowded)).union(lines.where(cell.isin(crowded)).distinct())
-    return _arranged(lines, size).distinct()
+    if crowded:
+        is_crowded = _id_cell().isin(crowded)
+        lines = lines.where(~is_crowded).union(lines.where(is_crowded).distinct())
+    return _arranged(lines, sizes).drop("period").distinct().drop("_task")
 
 
 def _replace_lines(stored: DataFrame, outdated: DataFrame, arriving: DataFrame) -> DataFrame:
     """The stored lines whose period and id are not `outdated`, and the arriving ones, arranged.
 
     An anti join that is too large for a broadcast would cost the stored lines a second shuffle.
+    So the outdated keys travel with the lines, as marks: rows whose `_new` is null.
     """
-    marks = outdated.where("id IS NOT NULL").withColumn("_outdated", F.lit(True))
     lines = stored.withColumn("_new", F.lit(False)).unionByName(
         arriving.withColumn("_new", F.lit(True))
     )
-    rows = lines.unionByName(marks, allowMissingColumns=True)
+    rows = lines.unionByName(outdated.where("id IS NOT NULL"), allowMissingColumns=True)
+    same_line = Window.partitionBy("id", "period", "_task")
     return (
-        _arranged(rows, rows.count())
-        .withColumn("_marks", F.count("_outdated").over(Window.partitionBy("period", "id")))
+        _arranged(rows, dict(rows.groupBy("period").count().collect()))
+        .withColumn("_marks", F.count("*").over(same_line) - F.count("_new").over(same_line))
         .where("_new OR _marks = 0")
         .select(*stored.columns)
     )
@@ -153,9 +196,18 @@ def _in_file_order(rows: DataFrame) -> DataFrame:
     return rows.sortWithinPartitions("period", "version", "account_code")
 
 
+def _id_cell() -> Column:
+    return F.pmod(F.xxhash64("id"), F.lit(_ID_CELLS))
+
+
 def _period(day: Column) -> Column:
     return F.coalesce(F.substring(day.cast("string"), 1, 7), F.lit("undated"))
 
 
+def _line_period() -> Column:
+    """A journal line's period, cut from its date's text, so that no day need be formatted."""
+    return _period(F.when(parse_date("date").isNotNull(), F.col("date")))
+
+
 def _with_period(ledger: DataFrame) -> DataFrame:
     return ledger.withColumn("period", _period(F.col("date")))

@@ -50,16 +50,20 @@ class VersionedTable:
         return unchanged.unionByName(newest(changes, ["id"], self.order))
 
     def find(self, ids: DataFrame) -> DataFrame:
-        """The current rows with these ids."""
-        return lookup(self.read(self._locate(ids)[1]), ids.select("id").distinct(), "id", "semi")
+        """The current rows with these ids, given as a stored table with one row per id."""
+        return lookup(self.read(self._locate(ids)[1]), ids.select("id"), "id", "semi")
 
-    def merge(self, rows: DataFrame) -> None:
-        """Take over those of `rows`, a stored table with one row per id, that are newer."""
+    def merge(self, rows: DataFrame, found: DataFrame | None = None) -> None:
+        """Take over those of `rows`, a stored table with one row per id, that are newer.
+
+        A caller that has kept what `find` gave for these rows passes it as `found`, with `id` and
+        the `order` columns at least. The table is then not read again.
+        """
         buckets, among = self._locate(rows)
         version = F.struct(*self.order)
-        parts = self._part(self.name, among).union(self._part(self._changes, among))
-        # Files in which no row was ever changed are skipped by their statistics.
-        changed = parts.where(F.isnotnull(self.order[0]))
+        if found is None:
+            found = self._part(self.name, among).union(self._part(self._changes, among))
+        changed = found.where(F.isnotnull(self.order[0]))
         known = changed.groupBy("id").agg(F.max(version).alias("_known"))
         is_newer = F.isnull("_known") | (version > F.col("_known"))
         newer = rows.join(known, "id", "left").where(is_newer)

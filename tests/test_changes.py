@@ -4,6 +4,7 @@ from datetime import date
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerloom.books import Books
 from ledgerloom.changes import monthly_ledger
@@ -16,6 +17,7 @@ from ledgerloom.operators import lookup
 from ledgerloom.sqlspec import load_specs
 from ledgerloom.storage import versioned
 from tests.support.compare import assert_matches_sql, assert_rows, rows_of
+from tests.support.metrics import rows_read
 from tests.support.tables import change, files_under, line, write_books
 from tests.support.worked_example import WORKED_EXAMPLE
 
@@ -183,6 +185,59 @@ def test_a_much_repeated_line_reaches_its_task_once(spark, tmp_path, store, monk
     assert_rows(ledger.read().select("id"), [(str(number),) for number in range(100)])
 
 
+def test_the_ledger_is_loaded_and_updated_in_three_passes_each(spark, tmp_path, store):
+    lines = [line(number, "70", -10, f"2024-0{number % 2 + 1}-03") for number in range(5000)]
+    changes = [
+        change(1, "update", 0, day=1, date="2024-02-04"),
+        change(2, "update", 4999, day=1, date="2024-01-04"),
+    ]
+    books = Books(spark, write_books(tmp_path / "a", journal_lines=lines, journal_changes=changes))
+    ledger, states = MonthlyLedger(store, books.mapping), line_states(books.changes, books.accounts)
+
+    # One pass counts the lines, one writes them, and one is for their whereabouts.
+    assert rows_read(spark, lambda: ledger.load(books.journal, books.plans())) // len(lines) == 3
+    assert rows_read(spark, lambda: ledger.apply(states)) // len(lines) == 3
+
+
+def test_a_busy_month_and_a_much_repeated_line_leave_the_tasks_even(spark, monkeypatch):
+    monkeypatch.setattr(monthly_ledger, "LINES_PER_TASK", 5000)
+    lines = spark.range(150_000).selectExpr("least(id, 100001) AS id")
+    dated = lines.selectExpr("id", "if(id % 2 = 0, '2024-01', '2023-0' || id % 10) AS period")
+
+    distinct = monthly_ledger._distinct_lines(dated, *monthly_ledger._count_lines(dated))
+
+    tasks = [rows for _, rows in distinct.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(tasks) == 100_002
+    assert len(tasks) >= 20
+    assert max(tasks) < 1.2 * sum(tasks) / len(tasks)
+
+
+def test_the_ledger_takes_null_keys_copies_and_changes_without_a_time(spark, tmp_path, store):
+    def apply(name: str, *changes: dict) -> list[str]:
+        feed = Books(spark, write_books(tmp_path / name, journal_changes=changes))
+        return ledger.apply(line_states(feed.changes, feed.accounts))
+
+    lines = [
+        *[line(None, None, 1, "2023-05-05"), line(1, "70", None, None)] * 2,
+        *[line(None, "", 2, "2023-05-06"), line(2, "70", 3, "2023-06-06"), line(2, "70", 4, "")],
+    ]
+    books = Books(spark, write_books(tmp_path / "books", journal_lines=lines))
+    ledger = MonthlyLedger(store, books.mapping)
+    ledger.load(books.journal, books.plans())
+    untimed = change(1, "update", 1, day=1, date="2023-05-07", balance=5, changed_at=None)
+    unnumbered = change(None, "update", 1, day=9, date="2023-07-07", balance=6)
+
+    assert apply("none") == []
+    assert apply("untimed", untimed, change(2, "delete", None, day=1)) == ["2023-05", "undated"]
+    assert apply("deleted", *[change(3, "delete", 2, day=1)] * 2) == ["2023-06", "undated"]
+    assert apply("unnumbered", unnumbered) == ["2023-05", "2023-07"]
+    assert apply("late", untimed, change(4, "delete", 1, day=8), change(5, None, 9, day=1)) == []
+    assert_rows(
+        ledger.read().select("id", "period", "balance"),
+        [(None, "2023-05", -1), (None, "2023-05", -2), ("1", "2023-07", -6)],
+    )
+
+
 def test_mapping_edits_can_be_merged_in_any_order_and_again(spark, awkward_dir, store):
     books = Books(spark, awkward_dir)
     edits = books.table("map_edits")
