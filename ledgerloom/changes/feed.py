stream_change_totals: read the stored journal once per batch

Symptom: Every batch of changes scanned the stored journal three times.
Evidence: The lookup of the changed lines ran once to take them back and once to count them anew, and the merge scanned the journal again for their versions: about 780,000 rows each time.
Fix: Look the lines up once per batch, keep the seven columns that matter in a scratch table, and use that for the totals and the merge.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1387 -> 878 s, shuffle 4.78 -> 4.51 GB, spill 0.00 -> 0.00 GB, read 4.65 -> 2.30 GB, longest task 19 -> 11 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 7400 -> 5218 s, shuffle 78.50 -> 41.86 GB, spill 0.00 -> 0.00 GB, read 31.03 -> 16.35 GB, longest task 22 -> 24 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 1207 -> 1153 s, shuffle 4.74 -> 4.48 GB, spill 0.00 -> 0.00 GB, read 4.60 -> 2.29 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -1,5 +1,7 @@
 """The change feed. A change carries the whole line, so only each line's last change matters."""
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,6 +33,6 @@ def line_states(changes: DataFrame, accounts: DataFrame) -> DataFrame:
     return deciding.withColumns(added).select(*LINE_STATE)
 
 
-def live_lines(states: DataFrame) -> DataFrame:
-    """The states that are not deletions, as journal lines."""
-    return states.where("NOT deleted").select(*JOURNAL_LINES)
+def live_lines(states: DataFrame, columns: Collection[str] = JOURNAL_LINES) -> DataFrame:
+    """The states that are not deletions, as journal lines with these columns."""
+    return states.where("NOT deleted").select(*columns)

@@ -26,9 +26,12 @@ class StoredJournal:
             table.load(lines.selectExpr("*", *NEVER_CHANGED, "false AS deleted"), extract.count())
         return cls(table)
 
-    def merge(self, states: DataFrame) -> None:
-        """Take over the line states that are newer than those stored."""
-        self._table.merge(states)
+    def merge(self, states: DataFrame, found: DataFrame | None = None) -> None:
+        """Take over the line states that are newer than those stored.
+
+        `found` is what `states_of` gave for them, if the caller has kept that. It saves a read.
+        """
+        self._table.merge(states, found)
 
     def states_of(self, ids: DataFrame) -> DataFrame:
         """The stored states, deletions included, of the lines with these ids."""

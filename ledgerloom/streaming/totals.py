@@ -77,6 +77,8 @@ class ChangeTotals(StreamJob):
     reads = "journal_changes"
 
     _LAYOUT = {**_FIGURE, "line_count": "bigint", "amount": TOTAL}
+    # The columns of a line that decide its contribution.
+    _COUNTED = ("date", "account_code", "balance")
 
     def __init__(self, store: TableStore, books: Books):
         """Open the job's tables, starting them from the books' journal on first use."""
@@ -89,19 +91,21 @@ class ChangeTotals(StreamJob):
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         states = stage(line_states(batch, self.books.accounts), self.store.spark)
+        needed = ("id", *self._COUNTED, *CHANGE_ORDER, "deleted")
+        # One read of the journal serves to take lines back, to count them anew and to merge.
+        before = stage(self._journal.states_of(states).select(*needed))
         previous, current = _after_batches(batch_id), _after_batches(batch_id + 1)
         saved = self.state.root / current / f"_batch_{batch_id}"
         if not saved.exists():
-            before = self._journal.states_of(states)
-            after = newest(before.unionByName(states), key=["id"], by=CHANGE_ORDER)
+            after = newest(before.unionByName(states.select(*needed)), key=["id"], by=CHANGE_ORDER)
             adjusted = (
                 self.state.read(previous, self._LAYOUT)
-                .union(self._contribution(live_lines(before), sign=-1))
-                .union(self._contribution(live_lines(after)))
+                .union(self._contribution(live_lines(before, self._COUNTED), sign=-1))
+                .union(self._contribution(live_lines(after, self._COUNTED)))
             )
             self.state.replace(current, _added_up(adjusted))
             saved.create()
-        self._journal.merge(states)
+        self._journal.merge(states, found=before)
         self.store.replace(self.name, self.state.read(current, self._LAYOUT))
 
     def read(self) -> DataFrame:

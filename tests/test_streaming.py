@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from ledgerloom.books import Books
+from ledgerloom.changes.journal import StoredJournal
 from ledgerloom.changes.queries import journal_upsert
 from ledgerloom.functions.dates import month_of
 from ledgerloom.functions.labels import in_statement
@@ -25,6 +26,7 @@ from ledgerloom.streaming.totals import ChangeTotals, MonthlyTotals
 from ledgerloom.streaming.workbooks import WorkbookIntake
 from tests.support import plain_workbooks as plain
 from tests.support.compare import assert_rows, rows_of
+from tests.support.metrics import rows_read
 from tests.support.tables import (
     change,
     files_under,
@@ -108,6 +110,50 @@ def test_a_total_left_without_lines_is_removed(spark, tmp_path, store):
     assert job.read().isEmpty()
 
 
+def test_a_batch_of_changes_reads_the_stored_journal_once(spark, tmp_path, store):
+    lines = [line(number, "60", 1) for number in range(5000)]
+    job = ChangeTotals(store, Books(spark, write_books(tmp_path / "books", journal_lines=lines)))
+    changes = [change(1, "delete", 0, day=1), change(2, "delete", 4999, day=1)]
+
+    assert rows_read(spark, lambda: deliver(job, changes)) // len(lines) == 1
+    assert rows_of(job.read(), "line_count", "amount") == [(4998, -4998)]
+
+
+def test_change_totals_take_null_keys_copies_and_changes_without_a_time(spark, tmp_path, store):
+    lines = [
+        *[line(None, None, 1), line(1, "60", None, None)] * 2,
+        *[line(None, "", 2), line(2, "60", 3), line(2, "60", 4, "")],
+    ]
+    job = ChangeTotals(store, Books(spark, write_books(tmp_path / "books", journal_lines=lines)))
+    untimed = change(1, "update", 1, day=1, balance=5, changed_at=None)
+    unnumbered = change(None, "update", 1, day=9, balance=6)
+    without_id = ("", "", date(2024, 1, 1), 2, -3)
+
+    deliver(job, [untimed, change(2, "delete", None, day=1), *[change(3, "delete", 2, day=1)] * 2])
+    assert rows_of(job.read()) == [("", "", None, 1, -5), without_id]
+    deliver(job, [unnumbered, change(4, None, 9, day=1)])
+    stored = job.state.read("journal_changes").count()
+    deliver(job, [untimed, unnumbered, change(5, "delete", 1, day=8)])
+    assert rows_of(job.read()) == [("", "", None, 1, -6), without_id]
+    assert job.state.read("journal_changes").count() == stored
+
+
+def test_a_stop_between_the_totals_and_the_journal_loses_no_change(
+    spark, tmp_path, store, monkeypatch
+):
+    def crash(*arguments, **options):
+        raise RuntimeError("crash made up for the test")
+
+    books = Books(spark, write_books(tmp_path / "books", journal_lines=[line(1, "60", 5)]))
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made up"):
+        patch.setattr(StoredJournal, "merge", crash)
+        deliver(ChangeTotals(store, books), [change(1, "update", 1, day=1, balance=7)])
+
+    job = ChangeTotals(store, books)
+    deliver(job, [change(2, "update", 1, day=2, balance=9)])
+    assert rows_of(job.read()) == [("", "", None, 1, -9)]
+
+
 def test_a_line_is_taken_back_under_the_labels_it_was_counted_under(spark, tmp_path, store):
     tables = {**WORKED_EXAMPLE, "journal_lines": [line(1, "60", 5), line(2, "60", 7)]}
     ChangeTotals(store, Books(spark, write_books(tmp_path / "first", **tables)))
